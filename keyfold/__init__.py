@@ -19,3 +19,20 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions and classes by value.
+
+    Python code that runs in Spark tasks (``mapInPandas``, stateful stream
+    functions, data sources, row sinks) is then sent with the task, so
+    executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

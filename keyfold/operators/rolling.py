@@ -58,11 +58,17 @@ PCNT = "_rp"
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``kind`` is ``sum``, ``min`` or ``max``."""
+    """One running aggregate: ``kind`` is ``sum``, ``min`` or ``max``.
+
+    With ``exclusive`` the aggregate covers only the rows before the current
+    one (null for a key's first row).  An exclusive ``max`` over a struct
+    that starts with the order columns is the previous row (a lag).
+    """
 
     name: str
     kind: str
     expr: Column
+    exclusive: bool = False
 
 
 def _agg(kind: str, c: Column) -> Column:
@@ -144,9 +150,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_before = w_rows.rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.select(
         "*", F.row_number().over(w_rows).alias(LSEQ),
-        *[_agg(a.kind, a.expr).over(w_run).alias(f"_l_{a.name}") for a in aggs])
+        *[_agg(a.kind, a.expr).over(w_before if a.exclusive else w_run).alias(f"_l_{a.name}")
+          for a in aggs])
     totals = local.groupBy(KEY, BUCKET).agg(
         F.count(F.lit(1)).alias("_tc"),
         *[_agg(a.kind, a.expr).alias(f"_t_{a.name}") for a in aggs])

@@ -1,0 +1,62 @@
+"""Running student reduce on a stream, one output row per input row.
+
+Spark rejects analytic windows on streams, so the fold keeps one
+accumulator per key in checkpointed state with ``applyInPandasWithState``
+(append mode, no timeout).  The state is the last emitted row of the key
+and its position, so it is linear in the key's text while the emitted rows
+grow with it.  Within a micro-batch a key's rows are merged partition by
+partition: each partition's rows keep their offset order and the partitions
+are interleaved by producer time, so timestamp-ordered input gives the same
+rows as the batch job.
+"""
+
+from __future__ import annotations
+
+import heapq
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from keyfold.operators.rolling import fold_students
+
+OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, key_age int, seq bigint, "
+                 "id int, name string, password string, age int")
+STATE_SCHEMA = "seq long, id int, name string, password string, age int"
+_FIELDS = ("id", "name", "password", "age")
+
+
+def _arrival_order(rows: pd.DataFrame) -> list[dict]:
+    per_partition = [g.sort_values("offset").to_dict("records")
+                     for _, g in rows.groupby("partition", sort=True)]
+    return list(heapq.merge(*per_partition,
+                            key=lambda r: (r["timestamp"], r["partition"], r["offset"])))
+
+
+def _fold_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks), ignore_index=True)
+    if state.exists:
+        seq, id_, name, password, age = state.get
+        acc = {"id": id_, "name": name, "password": password, "age": age}
+    else:
+        seq, acc = 0, None
+    out = []
+    for r in _arrival_order(rows):
+        x = {f: (None if pd.isna(r[f]) else r[f]) for f in _FIELDS}
+        x["id"], x["age"] = int(x["id"]), int(x["age"])
+        acc = x if acc is None else fold_students(acc, x)
+        seq += 1
+        out.append({"topic": r["topic"], "partition": int(r["partition"]), "offset": int(r["offset"]),
+                    "key_age": int(key[0]), "seq": seq, **acc})
+    state.update((seq, acc["id"], acc["name"], acc["password"], acc["age"]))
+    yield pd.DataFrame(out, columns=["topic", "partition", "offset", "key_age", "seq", *_FIELDS])
+
+
+def rolling_reduce_stream(decoded: DataFrame) -> DataFrame:
+    """Streaming decoded students -> one reduced row per message."""
+    return (decoded.select("topic", "partition", "offset", "timestamp", *_FIELDS)
+            .withColumn("key_age", decoded["age"])
+            .groupBy("key_age")
+            .applyInPandasWithState(_fold_key, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
