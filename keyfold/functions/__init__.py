@@ -15,6 +15,8 @@ from keyfold.functions.json_records import (
     encode_metric_json,
     encode_student_json,
     json_string_literal,
+    only_decoded,
+    only_rejected,
 )
 
 __all__ = [
@@ -27,6 +29,8 @@ __all__ = [
     "json_string_literal",
     "map_text",
     "metric_line",
+    "only_decoded",
+    "only_rejected",
     "student_line",
     "utf8_text",
     "wrap_int32",

@@ -159,6 +159,28 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
                   "_fields_raw", "_tags"))
 
 
+def only_decoded(decoded: DataFrame, columns) -> DataFrame:
+    """Keep the rows that decoded (``reason`` null), projected to ``columns``.
+
+    Written as a conditional flat map (``inline`` over a zero- or one-element
+    array) rather than a filter: a filter on ``reason`` would be pushed below
+    the decoding projection and parse every message a second time.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    row = F.struct(*cols)
+    kept = F.filter(F.array(F.struct(row.alias("r"), F.col("reason").alias("reason"))),
+                    lambda e: e["reason"].isNull())
+    return decoded.select(F.inline(F.transform(kept, lambda e: e["r"])))
+
+
+def only_rejected(decoded: DataFrame, columns) -> DataFrame:
+    """Keep the rows that did not decode, projected to ``columns``."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    kept = F.filter(F.array(F.struct(F.struct(*cols).alias("r"), F.col("reason").alias("reason"))),
+                    lambda e: e["reason"].isNotNull())
+    return decoded.select(F.inline(F.transform(kept, lambda e: e["r"])))
+
+
 # JSON short escapes for control characters; the rest use \u00xx (lower case).
 _SHORT_ESCAPES = {0x08: "\\b", 0x0C: "\\f", 0x0A: "\\n", 0x0D: "\\r", 0x09: "\\t"}
 

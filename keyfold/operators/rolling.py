@@ -98,40 +98,57 @@ def _ordering_number(df: DataFrame, name_or_col) -> Column:
 def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
                    growth_bytes: Column | None = None,
-                   bucket_bytes: int = DEFAULT_BUCKET_BYTES) -> tuple[DataFrame, int]:
+                   bucket_bytes: int = DEFAULT_BUCKET_BYTES,
+                   stats_input: DataFrame | None = None,
+                   stats_fraction: float = 1.0) -> tuple[DataFrame, int]:
     """Add the key struct ``_rk`` and an order-preserving bucket id ``_rb``.
 
     Returns the frame and the total number of buckets (an upper bound on the
     size of the per-bucket prefix table).  The per-key statistics are
     checkpointed so the size check and the join read the same small result.
 
+    The statistics only steer the balance, never the result: any bucket id
+    that does not decrease along the order gives the same output.  So they
+    may come from ``stats_input``, a sample of the input holding the fraction
+    ``stats_fraction`` of its rows (counts are scaled back up).  A key absent
+    from the sample gets one bucket, and ids are clamped to ``[0, n)`` so a
+    key's first row always falls in bucket 0.
+
     ``growth_bytes`` is for outputs that grow with the position in the key
     (a running concatenation): row ``n`` then emits about ``n`` times that
     many bytes, a key of ``c`` rows about ``c*c/2`` times, and the key gets
     enough buckets to keep each near ``bucket_bytes`` of output.
     """
-    keyed = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)) \
-              .withColumn("_rv", order_value.cast("double"))
+    def keyed(frame: DataFrame) -> DataFrame:
+        key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+        return frame.withColumn(KEY, key).withColumn("_rv", order_value.cast("double"))
+
+    source = keyed(stats_input if stats_input is not None else df)
     growth = F.avg(growth_bytes) if growth_bytes is not None else F.lit(0.0)
-    stats = (keyed.groupBy(KEY)
-             .agg(F.count(F.lit(1)).alias("_rn"), F.min("_rv").alias("_rlo"),
+    rows = F.count(F.lit(1)) / F.lit(float(stats_fraction))
+    stats = (source.groupBy(KEY)
+             .agg(rows.alias("_rn"), F.min("_rv").alias("_rlo"),
                   F.max("_rv").alias("_rhi"), growth.alias("_rg"))
              .withColumn("_rnb", F.greatest(
                  F.lit(1), F.ceil(F.col("_rn") / F.lit(bucket_rows)),
                  F.ceil(F.col("_rn") * F.col("_rn") * F.coalesce(F.col("_rg"), F.lit(0.0))
                         / F.lit(2.0 * bucket_bytes))).cast("bigint"))
              .select(KEY, "_rlo", "_rhi", "_rnb"))
+    from keyfold.session import work_dir
+    work_dir(df.sparkSession)
     stats = stats.checkpoint(eager=True)
     summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rnb").alias("buckets")).first()
     n_keys, n_buckets = int(summary["keys"] or 0), int(summary["buckets"] or 0)
     side = F.broadcast(stats) if n_keys <= BROADCAST_ROWS else stats
     span = F.col("_rhi") - F.col("_rlo") + F.lit(1.0)
-    bucket = F.when(F.col("_rnb") <= 1, F.lit(0)).otherwise(
-        F.floor((F.col("_rv") - F.col("_rlo")) / span * F.col("_rnb"))).cast("bigint")
-    out = (keyed.join(side, KEY)
+    raw = F.floor((F.col("_rv") - F.col("_rlo")) / span * F.col("_rnb"))
+    bucket = F.when(F.col("_rnb").isNull() | (F.col("_rnb") <= 1), F.lit(0)).otherwise(
+        F.least(F.greatest(raw, F.lit(0)), F.col("_rnb") - 1)).cast("bigint")
+    out = (keyed(df).join(side, KEY, "left")
            .withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
            .drop("_rv", "_rlo", "_rhi", "_rnb"))
-    return out, n_buckets
+    # A key missing from a sample still has one bucket.
+    return out, n_buckets + (0 if stats_input is None else n_keys + 1)
 
 
 def _order_cols(order: Sequence) -> list[Column]:
@@ -139,15 +156,19 @@ def _order_cols(order: Sequence) -> list[Column]:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[Running],
-            seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+            seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS,
+            stats_input: DataFrame | None = None, stats_fraction: float = 1.0) -> DataFrame:
     """Add ``seq`` (1-based position in the key) and one column per aggregate.
 
     ``order`` must be unique within a key for a deterministic result; its
-    first column drives the bucketing.
+    first column drives the bucketing.  ``stats_input`` / ``stats_fraction``
+    optionally give a sample for the bucket statistics (see
+    ``assign_buckets``).
     """
     aggs = list(aggs)
     order_cols = _order_cols(order)
-    bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows)
+    bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
+                                         stats_input=stats_input, stats_fraction=stats_fraction)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = w_rows.rowsBetween(Window.unboundedPreceding, -1)
@@ -155,7 +176,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
         "*", F.row_number().over(w_rows).alias(LSEQ),
         *[_agg(a.kind, a.expr).over(w_before if a.exclusive else w_run).alias(f"_l_{a.name}")
           for a in aggs])
-    totals = local.groupBy(KEY, BUCKET).agg(
+    # Totals come straight from the bucketed input: a partial (map-side)
+    # aggregate whose shuffle carries one row per bucket and task.
+    totals = bucketed.groupBy(KEY, BUCKET).agg(
         F.count(F.lit(1)).alias("_tc"),
         *[_agg(a.kind, a.expr).alias(f"_t_{a.name}") for a in aggs])
     w_prev = (Window.partitionBy(KEY).orderBy(BUCKET)
@@ -230,7 +253,8 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
                    int_fields: Sequence[str] = ("id", "age"),
                    name_field: str = "name", text_fields: Sequence[str] = ("password",),
                    seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                   bucket_bytes: int = DEFAULT_BUCKET_BYTES) -> DataFrame:
+                   bucket_bytes: int = DEFAULT_BUCKET_BYTES,
+                   stats_input: DataFrame | None = None, stats_fraction: float = 1.0) -> DataFrame:
     """Running reduce of the student record, one output per input row.
 
     For every later row ``x`` of a key the accumulator ``a`` becomes:
@@ -248,7 +272,8 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
     growth = sum((F.coalesce(F.length(F.col(t)), F.lit(4)) for t in text_all),
                  F.lit(len(NAME_SEPARATOR)))
     bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
-                                         growth_bytes=growth, bucket_bytes=bucket_bytes)
+                                         growth_bytes=growth, bucket_bytes=bucket_bytes,
+                                         stats_input=stats_input, stats_fraction=stats_fraction)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_recent = w_rows.rowsBetween(-_HORIZON, Window.currentRow)

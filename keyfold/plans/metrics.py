@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions import decode_metrics, encode_metric_json, java_trim, metric_line
+from keyfold.functions import (
+    decode_metrics,
+    encode_metric_json,
+    java_trim,
+    metric_line,
+    only_decoded,
+    only_rejected,
+)
 from keyfold.operators import rolling
 from keyfold.operators.joins import join_small
 from keyfold.session import fresh_dir, read_table
@@ -29,22 +36,37 @@ def metric_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_metrics(read_table(spark, tables_dir, "metric_topic"))
 
 
-def decoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded points with ``host_ip``, ``cluster`` and ``kind`` added."""
-    m = metric_messages(spark, tables_dir).where(F.col("reason").isNull())
-    return m.select(*MESSAGE_KEY, "timestamp", *POINT,
-                    F.col("tags").getItem("host_ip").alias("host_ip"),
+def points_of(topic: DataFrame) -> DataFrame:
+    """Decoded points of topic rows with ``host_ip``, ``cluster`` and ``kind``."""
+    m = only_decoded(decode_metrics(topic), [*MESSAGE_KEY, "timestamp", *POINT])
+    return m.select("*", F.col("tags").getItem("host_ip").alias("host_ip"),
                     F.col("tags").getItem("cluster").alias("cluster"),
                     F.lower(java_trim("name")).alias("kind"))
 
 
+def decoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded points with ``host_ip``, ``cluster`` and ``kind`` added."""
+    return points_of(read_table(spark, tables_dir, "metric_topic"))
+
+
+# Fraction of messages decoded to size the buckets of the running operators;
+# it steers only the balance of the work, never the rows.
+STATS_SAMPLE = 0.02
+
+
+def decoded_metrics_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded points and a sample of them (drawn before decoding) from one read."""
+    raw = read_table(spark, tables_dir, "metric_topic")
+    return points_of(raw), points_of(raw.sample(fraction=STATS_SAMPLE, seed=7))
+
+
 def decode_metric_messages(spark: SparkSession, tables_dir: str,
                            reject_dir: str | None = None) -> DataFrame:
     """Decoded points; undecodable messages are written aside with their
     topic, partition, offset and reason."""
     path = reject_dir or fresh_dir(spark, "metric-rejects")
-    (metric_messages(spark, tables_dir).where(F.col("reason").isNotNull())
-     .select(*MESSAGE_KEY, "text", "reason").write.mode("append").parquet(path))
+    only_rejected(metric_messages(spark, tables_dir), [*MESSAGE_KEY, "text", "reason"]) \
+        .write.mode("append").parquet(path)
     return decoded_metrics(spark, tables_dir).select(*MESSAGE_KEY, *POINT)
 
 
@@ -249,26 +271,31 @@ def window_stats(rows: DataFrame, size: str) -> DataFrame:
 
 def metric_running_max_by_host(spark: SparkSession, tables_dir: str,
                                bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    rows = explode_fields(decoded_metrics(spark, tables_dir)).where(F.col("host_ip").isNotNull())
-    out = rolling.running(rows, ["host_ip", "name", "field"], POINT_ORDER, [
+    points, sample = decoded_metrics_pair(spark, tables_dir)
+
+    def rows_of(p):
+        return explode_fields(p).where(F.col("host_ip").isNotNull())
+    out = rolling.running(rows_of(points), ["host_ip", "name", "field"], POINT_ORDER, [
         rolling.Running("running_max", "max", F.col("value")),
         rolling.Running("running_count", "sum", F.when(F.col("value").isNotNull(), 1).otherwise(0)
                         .cast("bigint")),
-    ], bucket_rows=bucket_rows)
+    ], bucket_rows=bucket_rows, stats_input=rows_of(sample), stats_fraction=STATS_SAMPLE)
     return out.select(*MESSAGE_KEY, "field", "host_ip", "name", "value", "running_max",
                       "running_count")
 
 
 def metric_max_by_point(spark: SparkSession, tables_dir: str,
                         bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    used = F.col("fields").getItem("used_percent")
-    mem = (decoded_metrics(spark, tables_dir)
-           .where((F.col("kind") == "mem") & F.col("host_ip").isNotNull())
-           .withColumn("used_percent", used))
+    points, sample = decoded_metrics_pair(spark, tables_dir)
+
+    def mem_of(p):
+        return (p.where((F.col("kind") == "mem") & F.col("host_ip").isNotNull())
+                .withColumn("used_percent", F.col("fields").getItem("used_percent")))
     held = rolling.max_by_row(F.col("used_percent"), POINT_ORDER,
                               ["topic", "partition", "offset", "used_percent"])
-    out = rolling.running(mem, ["host_ip"], POINT_ORDER, [rolling.Running("_held", "min", held)],
-                          bucket_rows=bucket_rows)
+    out = rolling.running(mem_of(points), ["host_ip"], POINT_ORDER,
+                          [rolling.Running("_held", "min", held)], bucket_rows=bucket_rows,
+                          stats_input=mem_of(sample), stats_fraction=STATS_SAMPLE)
     return out.select(*MESSAGE_KEY, "host_ip", F.col("_held.topic").alias("held_topic"),
                       F.col("_held.partition").alias("held_partition"),
                       F.col("_held.offset").alias("held_offset"),
@@ -278,12 +305,17 @@ def metric_max_by_point(spark: SparkSession, tables_dir: str,
 def rolling_count_by_host(spark: SparkSession, tables_dir: str,
                           bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Running point count per host and over all hosts, in one global order."""
-    points = decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull()) \
-        .select(*MESSAGE_KEY, "host_ip", "timestamp_ms")
-    per_host = rolling.running(points, ["host_ip"], POINT_ORDER, [], seq="host_points",
-                               bucket_rows=bucket_rows)
+    points, sample = decoded_metrics_pair(spark, tables_dir)
+
+    def hosts_of(p):
+        return p.where(F.col("host_ip").isNotNull()).select(*MESSAGE_KEY, "host_ip", "timestamp_ms")
+    hosts_sample = hosts_of(sample)
+    per_host = rolling.running(hosts_of(points), ["host_ip"], POINT_ORDER, [], seq="host_points",
+                               bucket_rows=bucket_rows, stats_input=hosts_sample,
+                               stats_fraction=STATS_SAMPLE)
     overall = rolling.running(per_host, [], POINT_ORDER, [], seq="all_points",
-                              bucket_rows=bucket_rows)
+                              bucket_rows=bucket_rows, stats_input=hosts_sample,
+                              stats_fraction=STATS_SAMPLE)
     return overall.select(*MESSAGE_KEY, "host_ip", "host_points", "all_points")
 
 

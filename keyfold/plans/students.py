@@ -16,6 +16,8 @@ from keyfold.functions import (
     decode_students,
     encode_student_json,
     java_trim,
+    only_decoded,
+    only_rejected,
     student_line,
 )
 from keyfold.operators import rolling, transforms
@@ -35,7 +37,7 @@ def student_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_students(spark: SparkSession, tables_dir: str, with_time: bool = False) -> DataFrame:
     """The typed student rows of the topic, one per decodable message."""
     cols = MESSAGE_KEY + (["timestamp"] if with_time else []) + STUDENT
-    return student_messages(spark, tables_dir).where(F.col("reason").isNull()).select(*cols)
+    return only_decoded(student_messages(spark, tables_dir), cols)
 
 
 def decode_student_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +65,7 @@ def decode_student_messages_strict(spark: SparkSession, tables_dir: str) -> Data
 
 
 def bad_student_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (student_messages(spark, tables_dir).where(F.col("reason").isNotNull())
-            .select(*MESSAGE_KEY, "text", "reason"))
+    return only_rejected(student_messages(spark, tables_dir), [*MESSAGE_KEY, "text", "reason"])
 
 
 def quarantine_bad_student_messages(spark: SparkSession, tables_dir: str,
@@ -215,15 +216,35 @@ def find_sink_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ROLL_OUT = ["topic", "partition", "offset", "key_age", "seq"]
 
 
+# Fraction of messages decoded to size the per-key buckets of the running
+# operators.  Only the balance of the work depends on it, never the rows.
+STATS_SAMPLE = 0.02
+
+
+def _keyed_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded students keyed by age, and a sample of them for bucket sizing.
+
+    Both come from one read of the topic; the sample is drawn before
+    decoding so that sizing the buckets decodes only a small share of it.
+    """
+    raw = read_table(spark, tables_dir, "student_topic")
+    cols = [*MESSAGE_KEY, "timestamp", *STUDENT]
+
+    def keyed(frame):
+        return only_decoded(decode_students(frame), cols).withColumn("key_age", F.col("age"))
+    return keyed(raw), keyed(raw.sample(fraction=STATS_SAMPLE, seed=7))
+
+
 def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decoded_students(spark, tables_dir, with_time=True).withColumn("key_age", F.col("age"))
+    return _keyed_pair(spark, tables_dir)[0]
 
 
 def rolling_reduce_students(spark: SparkSession, tables_dir: str,
                             bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The running student reduce per age key, one output row per message."""
-    out = rolling.rolling_reduce(_keyed(spark, tables_dir), ["key_age"], ARRIVAL,
-                                 bucket_rows=bucket_rows)
+    rows, sample = _keyed_pair(spark, tables_dir)
+    out = rolling.rolling_reduce(rows, ["key_age"], ARRIVAL, bucket_rows=bucket_rows,
+                                 stats_input=sample, stats_fraction=STATS_SAMPLE)
     return out.select(*_ROLL_OUT, *STUDENT)
 
 
@@ -242,8 +263,9 @@ def _first_fields(fields):
 def _rolling_with_first(spark, tables_dir, agg: rolling.Running, value_field: str,
                         bucket_rows: int):
     others = [f for f in STUDENT if f != value_field]
-    out = rolling.running(_keyed(spark, tables_dir), ["key_age"], ARRIVAL,
-                          [agg, _first_fields(others)], bucket_rows=bucket_rows)
+    rows, sample = _keyed_pair(spark, tables_dir)
+    out = rolling.running(rows, ["key_age"], ARRIVAL, [agg, _first_fields(others)],
+                          bucket_rows=bucket_rows, stats_input=sample, stats_fraction=STATS_SAMPLE)
     cols = {f: F.col(f"_first.{f}") for f in others}
     cols[value_field] = F.col(agg.name)
     return out.select(*_ROLL_OUT, *[cols[f].alias(f) for f in STUDENT])
@@ -275,8 +297,9 @@ _HELD = ["partition", "offset", *STUDENT]
 
 
 def _rolling_held(spark, tables_dir, held_expr, bucket_rows):
-    out = rolling.running(_keyed(spark, tables_dir), ["key_age"], ARRIVAL,
-                          [rolling.Running("_held", "min", held_expr)], bucket_rows=bucket_rows)
+    rows, sample = _keyed_pair(spark, tables_dir)
+    out = rolling.running(rows, ["key_age"], ARRIVAL, [rolling.Running("_held", "min", held_expr)],
+                          bucket_rows=bucket_rows, stats_input=sample, stats_fraction=STATS_SAMPLE)
     return out.select(*_ROLL_OUT, F.col("_held.partition").alias("held_partition"),
                       F.col("_held.offset").alias("held_offset"),
                       *[F.col(f"_held.{f}").alias(f) for f in STUDENT])

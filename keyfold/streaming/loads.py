@@ -12,10 +12,10 @@ from __future__ import annotations
 from typing import Callable, Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions import decode_metrics, decode_students, student_line
+from keyfold.functions import decode_metrics, decode_students, only_decoded, student_line
 from keyfold.sinks.text import tagged
 from keyfold.streaming.runner import batch_path, run_batches
 
@@ -75,8 +75,7 @@ def fan_out_students(source: DataFrame, chain_dir: str, load_dir: str, decoded_d
     table load and the decoded feed of the (separately checkpointed)
     running reduce."""
     def work(batch: DataFrame, batch_id: int) -> None:
-        decoded = (decode_students(batch).where(F.col("reason").isNull())
-                   .select(*MESSAGE_KEY, "timestamp", *STUDENT)
+        decoded = (only_decoded(decode_students(batch), [*MESSAGE_KEY, "timestamp", *STUDENT])
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             chain(decoded.drop("timestamp")).write.mode("overwrite") \
@@ -92,8 +91,8 @@ def fan_out_students(source: DataFrame, chain_dir: str, load_dir: str, decoded_d
 def tap_students(source: DataFrame, main_dir: str, log_dir: str, checkpoint: str) -> None:
     """Forward decoded students unchanged and log each as a text line."""
     def work(batch: DataFrame, batch_id: int) -> None:
-        decoded = (decode_students(batch).where(F.col("reason").isNull())
-                   .select(*MESSAGE_KEY, *STUDENT).persist(StorageLevel.MEMORY_AND_DISK))
+        decoded = (only_decoded(decode_students(batch), [*MESSAGE_KEY, *STUDENT])
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             decoded.write.mode("overwrite").parquet(batch_path(main_dir, batch_id))
             decoded.select(student_line().alias("value")).write.mode("overwrite") \
@@ -134,11 +133,6 @@ def print_lines(source: DataFrame, rows_dir: str, text_dir: str, checkpoint: str
 def write_through(source: DataFrame, writer_factory, checkpoint: str) -> None:
     """Hand every decoded student to a user-defined row sink
     (``open``/``process``/``close``), once per task and micro-batch."""
-    decoded = (decode_students(source).where(F.col("reason").isNull())
-               .select(*MESSAGE_KEY, *STUDENT))
+    decoded = only_decoded(decode_students(source), [*MESSAGE_KEY, *STUDENT])
     (decoded.writeStream.foreach(writer_factory).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
