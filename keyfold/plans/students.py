@@ -337,3 +337,23 @@ def rolling_reduce_custom(spark: SparkSession, tables_dir: str, reducer=None) ->
         _keyed(spark, tables_dir), ["key_age"], ARRIVAL, reducer or rolling.fold_students,
         STUDENT, ROLLING_REDUCE_SCHEMA)
     return out.select(*_ROLL_OUT, *STUDENT)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what some of these jobs return; the tests compare with it.
+# ---------------------------------------------------------------------------
+
+FIND_SINK_DUPLICATES_SQL = """
+SELECT CAST(id AS INTEGER) AS id, name, password, CAST(age AS INTEGER) AS age,
+       COUNT(*) AS occurrences
+FROM student_sink GROUP BY id, name, password, age HAVING COUNT(*) > 1
+"""
+
+NORMALIZE_STUDENT_TABLE_SQL = r"""
+SELECT CAST(COALESCE(id, 0) AS INTEGER) AS id,
+       regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name,
+       regexp_replace(password, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS password,
+       CAST(COALESCE(age, 0) AS INTEGER) AS age
+FROM student_table
+"""

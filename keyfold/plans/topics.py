@@ -206,3 +206,120 @@ def publish_host_samples_as_metrics(spark: SparkSession, tables_dir: str,
         .withColumn("topic", F.lit(topic))
     return write_topic_files(spark, messages, out_dir, label="host-sample-metrics") \
         .select("sample_id", "key", "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what some of these jobs return; the tests compare with it.
+# ---------------------------------------------------------------------------
+
+_DISTINCT_COMMITS = """
+    SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM offset_commits
+"""
+
+LATEST_COMMITTED_OFFSETS_SQL = f"""
+WITH d AS ({_DISTINCT_COMMITS}),
+s AS (
+    SELECT *, LAG(committed_offset) OVER (
+        PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset) AS prev
+    FROM d),
+g AS (
+    SELECT group_id, topic, "partition", COUNT(*) AS commits,
+           CAST(SUM(CASE WHEN committed_offset < prev THEN 1 ELSE 0 END) AS BIGINT) AS resets
+    FROM s GROUP BY group_id, topic, "partition"),
+l AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn
+        FROM d) WHERE rn = 1)
+SELECT g.group_id, g.topic, g."partition", l.committed_offset, l.commit_time, g.commits, g.resets
+FROM g JOIN l ON g.group_id = l.group_id AND g.topic = l.topic AND g."partition" = l."partition"
+"""
+
+OFFSET_RESETS_SQL = f"""
+WITH d AS ({_DISTINCT_COMMITS}),
+s AS (
+    SELECT *,
+        LAG(committed_offset) OVER w AS previous_offset,
+        LAG(commit_time) OVER w AS previous_time
+    FROM d
+    WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset))
+SELECT group_id, topic, "partition", commit_time, committed_offset, previous_offset, previous_time,
+       previous_offset - committed_offset AS rewound
+FROM s WHERE committed_offset < previous_offset
+"""
+
+_TOPIC_ROWS = """
+    SELECT key, value, topic, "partition", "offset", "timestamp" FROM student_topic
+    UNION ALL
+    SELECT key, value, topic, "partition", "offset", "timestamp" FROM metric_topic
+"""
+
+TOPIC_PARTITION_STATS_SQL = f"""
+WITH r AS ({_TOPIC_ROWS}),
+w AS (
+    SELECT *, MAX("timestamp") OVER (
+        PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM r)
+SELECT topic, "partition", COUNT(*) AS messages, MIN("offset") AS min_offset,
+       MAX("offset") AS max_offset, MAX("offset") - MIN("offset") + 1 - COUNT(*) AS missing_offsets,
+       COUNT(*) FILTER (WHERE value IS NULL) AS null_values,
+       COUNT(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       MIN("timestamp") AS min_timestamp, MAX("timestamp") AS max_timestamp,
+       COUNT(*) FILTER (WHERE "timestamp" < seen) AS regressions
+FROM w GROUP BY topic, "partition"
+"""
+
+CONSUMER_LAG_BY_PARTITION_SQL = f"""
+WITH d AS ({_DISTINCT_COMMITS}),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn
+        FROM d) WHERE rn = 1),
+r AS ({_TOPIC_ROWS}),
+ends AS (SELECT topic, "partition", MAX("offset") + 1 AS end_offset, COUNT(*) AS n
+         FROM r GROUP BY topic, "partition"),
+g AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+t AS (
+    SELECT g.group_id, e.topic, e."partition", e.end_offset, e.n, l.committed_offset
+    FROM g JOIN ends e ON g.topic = e.topic
+    LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic
+                      AND l."partition" = e."partition")
+SELECT group_id, topic, "partition", end_offset, committed_offset,
+       end_offset - committed_offset AS lag,
+       CASE WHEN committed_offset IS NULL THEN n ELSE (
+           SELECT COUNT(*) FROM r WHERE r.topic = t.topic AND r."partition" = t."partition"
+                                    AND r."offset" >= t.committed_offset) END AS pending
+FROM t
+"""
+
+DEDUPE_STUDENT_REDELIVERIES_SQL = """
+SELECT a.topic, a."partition", a."offset", a.key, a.value, a."timestamp"
+FROM student_topic a
+WHERE a.value IS NULL OR NOT EXISTS (
+    SELECT 1 FROM student_topic b
+    WHERE b.topic = a.topic AND b."partition" = a."partition" AND b."offset" < a."offset"
+      AND b.value = a.value AND b.key IS NOT DISTINCT FROM a.key
+      AND abs(epoch_us(a."timestamp") - epoch_us(b."timestamp")) <= 600000000)
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = f"""
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset
+           FROM offset_commits WHERE group_id = 'metric-group' AND topic = 'student1'),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn
+        FROM d) WHERE rn = 1),
+b AS (SELECT "partition", MIN("offset") AS lo, MAX("offset") + 1 AS hi
+      FROM student_topic WHERE topic = 'student1' GROUP BY "partition"),
+p AS (SELECT b."partition",
+             CASE WHEN l.committed_offset BETWEEN b.lo AND b.hi THEN l.committed_offset
+                  ELSE b.hi END AS start_offset
+      FROM b LEFT JOIN latest l ON l."partition" = b."partition")
+SELECT s.topic, s."partition", s."offset", s.value, s."timestamp"
+FROM student_topic s JOIN p ON s."partition" = p."partition"
+WHERE s.topic = 'student1' AND s."offset" >= p.start_offset
+"""
