@@ -80,3 +80,67 @@ def decode_student(value: bytes | None):
         v = fields.get(key)
         return None if v is None else _scalar_text(v)
     return (None, id_, text_of("name"), text_of("password"), age)
+
+
+_NUMERIC = re.compile(r"\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*")
+
+
+def _as_double(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str) and _NUMERIC.fullmatch(v):
+        return float(v)
+    return None
+
+
+def _object(v):
+    return isinstance(v, list) and all(isinstance(p, tuple) for p in v)
+
+
+def decode_metric(value: bytes | None):
+    """(reason, name, timestamp_ms, fields, tags); reason None when it decodes."""
+    bad = (None, None, None, None)
+    if value is None:
+        return ("null", *bad)
+    text = value.decode("utf-8", "replace")
+    if text.strip() == "":
+        return ("empty", *bad)
+    try:
+        doc = _parse_one(text)
+    except ValueError:
+        return ("malformed", *bad)
+    if not _object(doc):
+        return ("not_object", *bad)
+    found = {}
+    for k, v in doc:
+        lk = k.lower()
+        if lk in ("name", "timestamp", "fields", "tags"):
+            if lk in found:
+                return ("repeated_field", *bad)
+            found[lk] = v
+    ts = found.get("timestamp")
+    if ts is None:
+        ts_ms = 0
+    elif isinstance(ts, bool):
+        return ("bad_timestamp", *bad)
+    elif isinstance(ts, int):
+        ts_ms = ts
+    elif isinstance(ts, str) and _INT.fullmatch(ts):
+        ts_ms = int(ts)
+    else:
+        return ("bad_timestamp", *bad)
+    fields = found.get("fields")
+    if fields is not None:
+        if not _object(fields):
+            return ("bad_fields", *bad)
+        fields = {k: _as_double(v) for k, v in fields}
+    tags = found.get("tags")
+    if tags is not None:
+        if not _object(tags):
+            return ("bad_tags", *bad)
+        tags = {k: (None if v is None else _scalar_text(v)) for k, v in tags}
+    name = found.get("name")
+    name = None if name is None else _scalar_text(name)
+    return (None, name, ts_ms, fields, tags)
