@@ -1,8 +1,8 @@
 """Decode and encode flat JSON records with built-in Spark expressions.
 
-Messages are decoded leniently in the way the original JVM decoder binds JSON
-to a class: keys match field names ignoring case, numbers may arrive as
-quoted text, absent integers read as 0 and absent strings as null.  It is
+Messages are decoded leniently, the way a JVM JSON binder fills a class:
+keys match field names ignoring case, numbers may arrive as quoted text,
+absent integers read as 0 and absent strings as null.  It is
 strict where silently accepting input would hide data loss: a message must
 be exactly one JSON object, a field may not appear twice, and an integer
 field must hold a value that fits its type.  Every rejected message carries

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyfold.plans import metrics
-from reference_decoders import decode_metric
+from plain_decoders import decode_metric
 
 TRIM = "".join(chr(c) for c in range(0x21))
 
