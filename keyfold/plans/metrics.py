@@ -172,10 +172,13 @@ def metric_last_value_per_host(spark: SparkSession, tables_dir: str) -> DataFram
 
 def host_reporting_gaps(spark: SparkSession, tables_dir: str, gap_minutes: int = 15) -> DataFrame:
     """Silences longer than ``gap_minutes`` between a host's distinct times."""
-    times = (decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
-             .select("host_ip", "event_time").distinct())
+    points, sample = decoded_metrics_pair(spark, tables_dir)
+
+    def times_of(p):
+        return p.where(F.col("host_ip").isNotNull()).select("host_ip", "event_time").distinct()
     prev = rolling.Running("gap_start", "max", F.col("event_time"), exclusive=True)
-    out = rolling.running(times, ["host_ip"], ["event_time"], [prev])
+    out = rolling.running(times_of(points), ["host_ip"], ["event_time"], [prev],
+                          stats_input=times_of(sample), stats_fraction=STATS_SAMPLE)
     seconds = (F.unix_micros("event_time") - F.unix_micros("gap_start")) / F.lit(1e6)
     return (out.where(F.col("gap_start").isNotNull() & (seconds > F.lit(gap_minutes * 60.0)))
             .select("host_ip", "gap_start", F.col("event_time").alias("gap_end"),
@@ -236,11 +239,14 @@ def dedupe_metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "timestamp_ms", F.col("_f.fields").alias("fields"), "copies"))
 
 
-def late_points(points: DataFrame, allowed_minutes: int = 10) -> DataFrame:
+def late_points(points: DataFrame, allowed_minutes: int = 10, sample: DataFrame | None = None,
+                sample_fraction: float = 1.0) -> DataFrame:
     """Points more than ``allowed_minutes`` behind the largest event time seen
-    at smaller offsets of their partition."""
+    at smaller offsets of their partition.  ``sample`` optionally sizes the
+    running operator's buckets (see ``rolling.assign_buckets``)."""
     seen = rolling.Running("seen", "max", F.col("event_time"), exclusive=True)
-    out = rolling.running(points, ["topic", "partition"], ["offset"], [seen])
+    out = rolling.running(points, ["topic", "partition"], ["offset"], [seen],
+                          stats_input=sample, stats_fraction=sample_fraction)
     lateness = (F.unix_micros("seen") - F.unix_micros("event_time")) / F.lit(1000)
     return (out.where(F.col("seen").isNotNull() &
                       (F.col("event_time") < F.col("seen") - F.expr(f"INTERVAL {allowed_minutes} MINUTES")))
@@ -251,7 +257,8 @@ def late_points(points: DataFrame, allowed_minutes: int = 10) -> DataFrame:
 def metric_late_points(spark: SparkSession, tables_dir: str, side_dir: str | None = None) -> DataFrame:
     """Late points, written to a side folder and read back."""
     path = side_dir or fresh_dir(spark, "metric-late-points")
-    late_points(decoded_metrics(spark, tables_dir)).write.parquet(path)
+    points, sample = decoded_metrics_pair(spark, tables_dir)
+    late_points(points, sample=sample, sample_fraction=STATS_SAMPLE).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -337,3 +344,26 @@ def window_join(left: DataFrame, right: DataFrame, size: str = "10 seconds") ->
 def window_join_cpu_mem(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
     return window_join(points.where(F.col("kind") == "cpu"), points.where(F.col("kind") == "mem"))
+
+
+def metric_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which measurement fields each metric kind carries, and how often.
+
+    One row per kind and field: the points carrying the field, the share of
+    the kind's points that do, how many of those values are null, and the
+    first and last event time the field was seen.  A field that appears on
+    only part of a kind's points, or only lately, shows schema drift between
+    producer versions.
+    """
+    points = decoded_metrics(spark, tables_dir).where(F.col("fields").isNotNull())
+    per_kind = points.groupBy("kind").agg(F.count(F.lit(1)).alias("_kind_points"))
+    fields = (points.select("kind", "event_time", F.explode("fields").alias("field", "value"))
+              .groupBy("kind", "field")
+              .agg(F.count(F.lit(1)).alias("points"),
+                   F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint")
+                   .alias("null_values"),
+                   F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
+    return (join_small(fields, per_kind, "kind")
+            .select("kind", "field", "points",
+                    (F.col("points") / F.col("_kind_points")).alias("share_of_kind"),
+                    "null_values", "first_seen", "last_seen"))

@@ -339,6 +339,32 @@ def rolling_reduce_custom(spark: SparkSession, tables_dir: str, reducer=None) ->
     return out.select(*_ROLL_OUT, *STUDENT)
 
 
+def student_age_changes(spark: SparkSession, tables_dir: str,
+                        bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Messages whose decoded age differs from the previous message of the
+    same student id (ids above 0, arrival order), with the previous age.
+
+    A student's age may grow by one between messages; larger steps,
+    decreases and zeros show producer or data-entry faults.  The previous
+    message is an exclusive running maximum over the arrival order, so a
+    student with very many messages is still split over several tasks.
+    """
+    raw = read_table(spark, tables_dir, "student_topic")
+    cols = [*MESSAGE_KEY, "timestamp", *STUDENT]
+
+    def positive(frame):
+        return only_decoded(decode_students(frame), cols).where(F.col("id") > 0)
+    prev = rolling.Running("_prev", "max", F.struct(*ARRIVAL, "age"), exclusive=True)
+    out = rolling.running(positive(raw), ["id"], ARRIVAL, [prev], bucket_rows=bucket_rows,
+                          stats_input=positive(raw.sample(fraction=STATS_SAMPLE, seed=7)),
+                          stats_fraction=STATS_SAMPLE)
+    return (out.where(F.col("_prev").isNotNull() & (F.col("age") != F.col("_prev.age")))
+            .select("id", *MESSAGE_KEY, "timestamp", F.col("_prev.age").alias("previous_age"),
+                    "age", (F.col("age") - F.col("_prev.age")).alias("change"),
+                    F.col("_prev.partition").alias("previous_partition"),
+                    F.col("_prev.offset").alias("previous_offset")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what some of these jobs return; the tests compare with it.

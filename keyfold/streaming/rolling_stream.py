@@ -26,6 +26,13 @@ OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, key_age int, seq b
 STATE_SCHEMA = "seq long, id int, name string, password string, age int"
 _FIELDS = ("id", "name", "password", "age")
 
+# Text emitted per output batch of the fold.
+OUTPUT_CHUNK_BYTES = 64 << 20
+
+# Rows per Arrow batch for the fold's output: each row carries the key's
+# whole running text, so batches must stay short (see arrow_batch_records).
+FOLD_BATCH_ROWS = 256
+
 
 def _arrival_order(rows: pd.DataFrame) -> list[dict]:
     per_partition = [g.sort_values("offset").to_dict("records")
@@ -41,7 +48,8 @@ def _fold_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         acc = {"id": id_, "name": name, "password": password, "age": age}
     else:
         seq, acc = 0, None
-    out = []
+    columns = ["topic", "partition", "offset", "key_age", "seq", *_FIELDS]
+    out, size = [], 0
     for r in _arrival_order(rows):
         x = {f: (None if pd.isna(r[f]) else r[f]) for f in _FIELDS}
         x["id"], x["age"] = int(x["id"]), int(x["age"])
@@ -49,8 +57,15 @@ def _fold_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         seq += 1
         out.append({"topic": r["topic"], "partition": int(r["partition"]), "offset": int(r["offset"]),
                     "key_age": int(key[0]), "seq": seq, **acc})
+        size += len(acc["name"] or "") + len(acc["password"] or "")
+        if size >= OUTPUT_CHUNK_BYTES:
+            # Emitted text grows with the key's length; hand it over in
+            # bounded Arrow batches rather than one frame per key.
+            yield pd.DataFrame(out, columns=columns)
+            out, size = [], 0
     state.update((seq, acc["id"], acc["name"], acc["password"], acc["age"]))
-    yield pd.DataFrame(out, columns=["topic", "partition", "offset", "key_age", "seq", *_FIELDS])
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
 def rolling_reduce_stream(decoded: DataFrame) -> DataFrame:

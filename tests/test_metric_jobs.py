@@ -218,3 +218,18 @@ def test_max_by_point(spark, case):
             r["held_topic"], r["held_partition"], r["held_offset"], r["held_used_percent"])
         got[_key(r)] = held
     assert got == want
+
+
+def test_field_catalog(spark, case):
+    folder, points = case
+    kinds, fields = defaultdict(int), defaultdict(lambda: [0, 0])
+    for p in points:
+        if p["fields"] is None:
+            continue
+        kinds[p["kind"]] += 1
+        for f, v in p["fields"].items():
+            fields[(p["kind"], f)][0] += 1
+            fields[(p["kind"], f)][1] += v is None
+    got = {(r["kind"], r["field"]): (r["points"], r["null_values"], round(r["share_of_kind"], 9))
+           for r in metrics.metric_field_catalog(spark, folder).collect()}
+    assert got == {k: (n, nulls, round(n / kinds[k[0]], 9)) for k, (n, nulls) in fields.items()}
