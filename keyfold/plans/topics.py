@@ -130,25 +130,37 @@ def drop_redeliveries(rows: DataFrame, window_minutes: int = 10) -> DataFrame:
     at a smaller offset and within ``window_minutes`` of its timestamp, a
     row with byte-equal key and value.  A null value is never a copy.
 
-    Candidates meet through an equi-join on the payload and a time bucket of
-    the window's width (each row looks in its own and both neighbouring
-    buckets), so no group of equal payloads is ever collected or paired
-    wholesale; the anti join only needs one match per row.
+    1. Payloads seen more than once in a partition are found by a partial
+       aggregate over a 64-bit hash of (topic, partition, key, value); only
+       hashes, never rows, cross the network.
+    2. Rows with such a hash (a small share) meet their candidates through
+       an equi-join on the payload and a time bucket of the window's width,
+       each row probing its own and both neighbouring buckets, with the
+       exact byte and time conditions; no group of equal payloads is paired
+       wholesale.
+    3. The copies found are removed from all rows by an anti join on
+       (topic, partition, offset) against that small set.
     """
     width = window_minutes * 60 * 1_000_000
+    digest = F.xxhash64("topic", "partition", F.coalesce(F.col("key"), F.lit(b"")),
+                        F.col("key").isNull(), "value")
+    hashed = rows.withColumn("_h", digest)
+    repeated = (hashed.where(F.col("value").isNotNull()).groupBy("_h")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
+    candidates = join_small(hashed.where(F.col("value").isNotNull()), repeated, "_h", "left_semi")
     micros = F.unix_micros("timestamp")
-    left = rows.withColumn("_b", F.floor(micros / F.lit(width)))
-    right = (rows.where(F.col("value").isNotNull())
-             .select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
-                     F.col("offset").alias("_o"), F.col("key").alias("_k"),
-                     F.col("value").alias("_v"), F.unix_micros("timestamp").alias("_us"))
-             .withColumn("_b2", F.explode(F.array(*[F.floor(F.col("_us") / F.lit(width)) + d
-                                                     for d in (-1, 0, 1)]))))
-    cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")) &
-            (F.col("value") == F.col("_v")) & F.col("key").eqNullSafe(F.col("_k")) &
-            (F.col("_b") == F.col("_b2")) & (F.col("_o") < F.col("offset")) &
-            (F.abs(micros - F.col("_us")) <= F.lit(width)))
-    return left.join(right, cond, "left_anti").drop("_b")
+    left = candidates.select("topic", "partition", "offset", "key", "value", "_h",
+                             micros.alias("_us"), F.floor(micros / F.lit(width)).alias("_b"))
+    right = left.select(*[F.col(c).alias(f"r{c}") for c in ("topic", "partition", "offset", "key",
+                                                           "value", "_h", "_us")],
+                        F.explode(F.array(*[F.col("_b") + d for d in (-1, 0, 1)])).alias("r_b"))
+    cond = ((F.col("_h") == F.col("r_h")) & (F.col("_b") == F.col("r_b")) &
+            (F.col("topic") == F.col("rtopic")) & (F.col("partition") == F.col("rpartition")) &
+            (F.col("value") == F.col("rvalue")) & F.col("key").eqNullSafe(F.col("rkey")) &
+            (F.col("roffset") < F.col("offset")) &
+            (F.abs(F.col("_us") - F.col("r_us")) <= F.lit(width)))
+    copies = left.join(right, cond, "left_semi").select("topic", "partition", "offset")
+    return join_small(rows, copies, ["topic", "partition", "offset"], "left_anti")
 
 
 def dedupe_student_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,8 +46,19 @@ class StudentRowsReader(DataSourceReader):
         import pyarrow.parquet as pq
         handle = pq.ParquetFile(self.path)
         try:
-            position = 0
-            for batch in handle.iter_batches(columns=["id", "name", "password", "age"]):
+            # Only the row groups that overlap this reader's range are read.
+            groups, first, position = [], None, 0
+            for i in range(handle.metadata.num_row_groups):
+                n = handle.metadata.row_group(i).num_rows
+                if position + n > partition.start and position < partition.stop:
+                    groups.append(i)
+                    first = position if first is None else first
+                position += n
+            if not groups:
+                return
+            position = first
+            for batch in handle.iter_batches(row_groups=groups,
+                                             columns=["id", "name", "password", "age"]):
                 lo, hi = position, position + batch.num_rows
                 position = hi
                 if hi <= partition.start:
