@@ -18,8 +18,9 @@ sort and scan it alone.
    no new exchange) are turned into exclusive prefixes over the buckets of a
    key.  That table has one row per bucket, so it is small.
 4. Local values are combined with the bucket prefix (``+``, ``least``,
-   ``greatest``).  The prefix table is broadcast when its checked row count
-   is small, and shuffled to the local side's partitioning otherwise.
+   ``greatest``).  The prefix table is checkpointed and counted; it is
+   broadcast when that count is small, and shuffled to the local side's
+   partitioning otherwise.
 
 Any aggregate that combines associatively works: counts, sums, minima,
 maxima, and min-by / max-by / first-row expressed as ``min`` over structs.
@@ -103,9 +104,9 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
                    stats_fraction: float = 1.0) -> tuple[DataFrame, int]:
     """Add the key struct ``_rk`` and an order-preserving bucket id ``_rb``.
 
-    Returns the frame and the total number of buckets (an upper bound on the
-    size of the per-bucket prefix table).  The per-key statistics are
-    checkpointed so the size check and the join read the same small result.
+    Returns the frame and the number of buckets the statistics plan for.
+    The per-key statistics are checkpointed and counted, so the decision to
+    broadcast them rests on their actual size.
 
     The statistics only steer the balance, never the result: any bucket id
     that does not decrease along the order gives the same output.  So they
@@ -147,8 +148,7 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     out = (keyed(df).join(side, KEY, "left")
            .withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
            .drop("_rv", "_rlo", "_rhi", "_rnb"))
-    # A key missing from a sample still has one bucket.
-    return out, n_buckets + (0 if stats_input is None else n_keys + 1)
+    return out, n_buckets
 
 
 def _order_cols(order: Sequence) -> list[Column]:
@@ -167,8 +167,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     """
     aggs = list(aggs)
     order_cols = _order_cols(order)
-    bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
-                                         stats_input=stats_input, stats_fraction=stats_fraction)
+    bucketed, _ = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
+                                 stats_input=stats_input, stats_fraction=stats_fraction)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = w_rows.rowsBetween(Window.unboundedPreceding, -1)
@@ -187,9 +187,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
         F.col(KEY).alias("_pk"), F.col(BUCKET).alias("_pb"),
         F.coalesce(F.sum("_tc").over(w_prev), F.lit(0)).alias(PCNT),
         *[_agg(a.kind, F.col(f"_t_{a.name}")).over(w_prev).alias(f"_p_{a.name}") for a in aggs])
-    if n_buckets <= BROADCAST_ROWS:
-        prefix = F.broadcast(prefix)
-    joined = local.join(prefix, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
+    joined = _join_prefix(local, prefix)
     out = joined.select(
         "*", (F.col(PCNT) + F.col(LSEQ)).cast("bigint").alias(seq),
         *[_combine(a.kind, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
@@ -199,6 +197,20 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     return out.drop(*helper)
 
 
+def _join_prefix(local: DataFrame, prefix: DataFrame) -> DataFrame:
+    """Attach each bucket's prefix to its rows.
+
+    The prefix table (one row per bucket) is checkpointed and counted, then
+    broadcast when that count is under the limit; otherwise it is shuffled to
+    the local side's (key, bucket) partitioning, which the local side
+    already has.
+    """
+    from keyfold.operators.joins import checked_small
+    frozen, small = checked_small(prefix, BROADCAST_ROWS)
+    side = F.broadcast(frozen) if small else frozen
+    return local.join(side, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
+
+
 def first_row(order: Sequence, payload: Sequence[str]) -> Column:
     """Struct whose ``min`` over a frame is the frame's first row."""
     return F.struct(*[F.col(o).alias(f"o{i}") if isinstance(o, str) else o.alias(f"o{i}")
@@ -271,9 +283,9 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
     text_all = [name_field, *text_fields]
     growth = sum((F.coalesce(F.length(F.col(t)), F.lit(4)) for t in text_all),
                  F.lit(len(NAME_SEPARATOR)))
-    bucketed, n_buckets = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
-                                         growth_bytes=growth, bucket_bytes=bucket_bytes,
-                                         stats_input=stats_input, stats_fraction=stats_fraction)
+    bucketed, _ = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
+                                 growth_bytes=growth, bucket_bytes=bucket_bytes,
+                                 stats_input=stats_input, stats_fraction=stats_fraction)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_recent = w_rows.rowsBetween(-_HORIZON, Window.currentRow)
@@ -318,9 +330,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
                          .alias(f"_p_{t}"))
     prefix = totals.select(F.col(KEY).alias("_pk"), F.col(BUCKET).alias("_pb"),
                            F.col("_tp").alias(PCNT), *prev_cols)
-    if n_buckets <= BROADCAST_ROWS:
-        prefix = F.broadcast(prefix)
-    joined = local.join(prefix, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
+    joined = _join_prefix(local, prefix)
     first = F.col("_rf") == 1
     outs = {}
     for f in int_fields:
