@@ -61,13 +61,27 @@ def decoded_metrics_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFram
 
 
 def decode_metric_messages(spark: SparkSession, tables_dir: str,
-                           reject_dir: str | None = None) -> DataFrame:
-    """Decoded points; undecodable messages are written aside with their
-    topic, partition, offset and reason."""
-    path = reject_dir or fresh_dir(spark, "metric-rejects")
-    only_rejected(metric_messages(spark, tables_dir), [*MESSAGE_KEY, "text", "reason"]) \
-        .write.mode("append").parquet(path)
-    return decoded_metrics(spark, tables_dir).select(*MESSAGE_KEY, *POINT)
+                           out_dir: str | None = None) -> DataFrame:
+    """Decoded points; undecodable messages are set aside with their topic,
+    partition, offset, text and reason.
+
+    Every message is decoded once and written to one folder partitioned by
+    status: ``status=rejected`` is the set-aside folder and the result is a
+    read of ``status=ok`` (partition pruning skips the rest).
+    """
+    path = out_dir or fresh_dir(spark, "metric-points")
+    messages = metric_messages(spark, tables_dir)
+    rejected = F.col("reason").isNotNull()
+    (messages.select(*MESSAGE_KEY, *POINT, F.when(rejected, F.col("text")).alias("text"), "reason",
+                     F.when(rejected, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"))
+     .write.partitionBy("status").parquet(path))
+    return spark.read.parquet(path).where(F.col("status") == "ok").select(*MESSAGE_KEY, *POINT)
+
+
+def rejected_metric_messages(spark: SparkSession, points_dir: str) -> DataFrame:
+    """The set-aside messages of a ``decode_metric_messages`` output folder."""
+    return (spark.read.parquet(points_dir).where(F.col("status") == "rejected")
+            .select(*MESSAGE_KEY, "text", "reason"))
 
 
 def render_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -233,3 +233,14 @@ def test_field_catalog(spark, case):
     got = {(r["kind"], r["field"]): (r["points"], r["null_values"], round(r["share_of_kind"], 9))
            for r in metrics.metric_field_catalog(spark, folder).collect()}
     assert got == {k: (n, nulls, round(n / kinds[k[0]], 9)) for k, (n, nulls) in fields.items()}
+
+
+def test_rejected_messages_are_set_aside(spark, tmp_path, case):
+    folder, points = case
+    out = str(tmp_path / "points")
+    decoded = metrics.decode_metric_messages(spark, folder, out_dir=out)
+    rejected = metrics.rejected_metric_messages(spark, out)
+    total = pq.read_metadata(os.path.join(folder, "metric_topic.parquet")).num_rows
+    assert decoded.count() == len(points)
+    assert decoded.count() + rejected.count() == total
+    assert rejected.where("reason is null").count() == 0
