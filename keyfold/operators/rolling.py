@@ -408,3 +408,70 @@ def fold_students(acc: dict, row: dict) -> dict:
         "password": text(acc["password"]) + text(row["password"]),
         "age": wrap((acc["age"] + row["age"]) * 2),
     }
+
+
+# ---------------------------------------------------------------------------
+# Field-addressed running aggregates over whole records.
+# ---------------------------------------------------------------------------
+
+def _field_name(df: DataFrame, field) -> str:
+    """A column name, or a 0-based position among the frame's columns."""
+    return df.columns[field] if isinstance(field, int) else field
+
+
+def _rolling_field(df: DataFrame, keys: Sequence[str], order: Sequence[str], field, kind: str,
+                   seq: str, bucket_rows: int) -> DataFrame:
+    name = _field_name(df, field)
+    others = [c for c in df.columns if c != name]
+    value = F.col(name).cast("bigint") if kind == "sum" else F.col(name)
+    out = running(df, keys, order, [Running("_v", kind, value),
+                                    Running("_first", "min", first_row(order, others))],
+                  seq=seq, bucket_rows=bucket_rows)
+    cols = [F.col("_v").cast(dict(df.dtypes)[name]).alias(c) if c == name
+            else F.col(f"_first.{c}").alias(c) for c in df.columns]
+    return out.select(*cols, seq)
+
+
+def rolling_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
+                seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Running sum of ``field`` per key, one row per input row; the other
+    fields are those of the key's first row.  Integer sums wrap to the
+    field's type."""
+    name = _field_name(df, field)
+    out = _rolling_field(df, keys, order, field, "sum", seq, bucket_rows)
+    if dict(df.dtypes)[name] == "int":
+        out = out.withColumn(name, wrap_int32(F.col(name)))
+    return out
+
+
+def rolling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
+                seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Running minimum of ``field``; other fields from the key's first row."""
+    return _rolling_field(df, keys, order, field, "min", seq, bucket_rows)
+
+
+def rolling_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
+                seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Running maximum of ``field``; other fields from the key's first row."""
+    return _rolling_field(df, keys, order, field, "max", seq, bucket_rows)
+
+
+def _rolling_by(df, keys, order, field, largest, seq, bucket_rows):
+    name = _field_name(df, field)
+    value = F.col(name)
+    held = (max_by_row if largest else min_by_row)(value, order, df.columns)
+    out = running(df, keys, order, [Running("_held", "min", held)], seq=seq,
+                  bucket_rows=bucket_rows)
+    return out.select(*[F.col(f"_held.{c}").alias(c) for c in df.columns], seq)
+
+
+def rolling_min_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
+                   seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """The whole row holding the smallest ``field`` so far (earliest on a tie)."""
+    return _rolling_by(df, keys, order, field, False, seq, bucket_rows)
+
+
+def rolling_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
+                   seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """The whole row holding the largest ``field`` so far (earliest on a tie)."""
+    return _rolling_by(df, keys, order, field, True, seq, bucket_rows)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Callable, Mapping, Optional, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,18 @@ def transform_chain(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFra
     for step in steps:
         df = df.transform(step)
     return df
+
+
+def filter_in_pandas(df: DataFrame, predicate: Callable, columns: Sequence[str]) -> DataFrame:
+    """Keep rows for which a vectorised Python predicate holds.
+
+    ``predicate`` receives one pandas Series per name in ``columns`` and
+    returns a boolean Series; it runs as an Arrow-batched pandas UDF.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("boolean")
+    def keep(frame: pd.DataFrame) -> pd.Series:
+        return predicate(*[frame[c] for c in columns]).astype(bool)
+
+    return df.where(keep(F.struct(*[F.col(c) for c in columns])))

@@ -42,3 +42,26 @@ class JsonLinesSink:
             os.replace(self._tmp, self._final)
         elif self._tmp and os.path.exists(self._tmp):
             os.remove(self._tmp)
+
+
+def write_partitions(df, sink) -> None:
+    """Hand every row of a batch DataFrame to a row sink, once per task.
+
+    ``sink`` follows the ``open(partition_id, epoch_id)`` / ``process(row)``
+    / ``close(error)`` protocol; each task opens it once and closes it after
+    success or failure (the batch counts as epoch 0).
+    """
+    def run(rows):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        if not sink.open(pid, 0):
+            return
+        try:
+            for row in rows:
+                sink.process(row)
+        except Exception as exc:
+            sink.close(exc)
+            raise
+        sink.close(None)
+
+    df.foreachPartition(run)

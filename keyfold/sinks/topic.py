@@ -32,3 +32,20 @@ def write_topic_files(spark: SparkSession, messages: DataFrame, out_dir: Optiona
     path = out_dir or fresh_dir(spark, label)
     messages.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def publish_stream(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                   available_now: bool = True, **options: str):
+    """Stream ``key``/``value`` rows to a Kafka topic with a checkpoint.
+
+    Returns the started query; with ``available_now`` it stops after the
+    data present at start.
+    """
+    writer = (messages.writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

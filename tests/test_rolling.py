@@ -147,3 +147,22 @@ def test_custom_reducer_equals_builtin_reduce(spark):
     cols = ["offset", "seq", "id", "name", "password", "age"]
     assert sorted(custom.select(cols).collect()) == sorted(
         [(o, s, i, n, p, a) for o, (_, s, i, n, p, a) in enumerate(_python_fold(records))])
+
+
+def test_field_addressed_wrappers_by_name_and_position(spark):
+    rows = [(1, i, id_, score) for i, (id_, score) in enumerate(SCORES)]
+    df = spark.createDataFrame(rows, "k int, offset bigint, id int, score int")
+    order = ["offset"]
+
+    def pairs(out):
+        return [(r["id"], r["score"]) for r in out.orderBy("offset").collect()]
+    assert pairs(rolling.rolling_sum(df, ["k"], order, "score")) == [
+        (1, 5), (1, 8), (1, 11), (1, 20), (1, 29)]
+    assert pairs(rolling.rolling_min(df, ["k"], order, 3, bucket_rows=2)) == [
+        (1, 5), (1, 3), (1, 3), (1, 3), (1, 3)]
+    assert pairs(rolling.rolling_max(df, ["k"], order, "score")) == [
+        (1, 5), (1, 5), (1, 5), (1, 9), (1, 9)]
+    assert pairs(rolling.rolling_min_by(df, ["k"], order, "score", bucket_rows=1)) == [
+        (1, 5), (2, 3), (2, 3), (2, 3), (2, 3)]
+    assert pairs(rolling.rolling_max_by(df, ["k"], order, 3)) == [
+        (1, 5), (1, 5), (1, 5), (4, 9), (4, 9)]

@@ -51,3 +51,19 @@ def test_map_keys_sort_by_code_point(spark):
     df = spark.createDataFrame([({"b": "1", "B": "2", "é": "3", "a": "4"},)], "m map<string,string>")
     from keyfold.functions import map_text
     assert df.select(map_text(F.col("m"))).first()[0] == "{B=2, a=4, b=1, é=3}"
+
+
+def test_pandas_filter_and_partition_sink(spark, tmp_path):
+    import json
+    import os
+
+    from keyfold.operators.transforms import filter_in_pandas
+    from keyfold.sinks.foreach import JsonLinesSink, write_partitions
+    df = spark.range(100).repartition(4)
+    kept = filter_in_pandas(df, lambda s: s % 7 == 0, ["id"])
+    assert sorted(r[0] for r in kept.collect()) == list(range(0, 100, 7))
+    folder = str(tmp_path / "sink")
+    write_partitions(kept, JsonLinesSink(folder))
+    ids = [json.loads(line)["id"] for f in sorted(os.listdir(folder))
+           for line in open(os.path.join(folder, f))]
+    assert sorted(ids) == list(range(0, 100, 7))
