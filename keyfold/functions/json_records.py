@@ -67,6 +67,21 @@ def _repeated(text: Column, fields) -> Column:
     return F.coalesce(F.size(lowered) > F.size(F.array_distinct(lowered)), F.lit(False))
 
 
+def _field_lookup(text: Column, obj: Column, fields) -> tuple[Column, Column]:
+    """(fields map with lower-cased keys, repeated flag) for a parsed object.
+
+    The object is filtered once to the keys that match a field ignoring
+    case, and those few keys are lower-cased.  Repeats are found on the key
+    list as written (``_repeated``), since the parser merges an exact repeat
+    of a key; the lowered map is built only when nothing repeats, so its
+    keys are unique.
+    """
+    matched = F.map_filter(obj, lambda k, v: F.lower(k).isin(*fields))
+    repeated = _repeated(text, fields)
+    keyed = F.when(~repeated, F.transform_keys(matched, lambda k, v: F.lower(k)))
+    return keyed, repeated
+
+
 def _reason(value: Column, text: Column, obj: Column, repeated: Column, numbers_ok: Column,
             number_reason: str = "bad_number") -> Column:
     return (F.when(value.isNull(), F.lit("null"))
@@ -89,11 +104,10 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
               .withColumn("text", utf8_text(v))
               .withColumn("_obj", _single_object(F.col("text"))))
     obj = F.col("_obj")
-    staged = staged.select(
-        "*",
-        _field(obj, "id").alias("_id"), _field(obj, "name").alias("_name"),
-        _field(obj, "password").alias("_password"), _field(obj, "age").alias("_age"),
-        F.when(obj.isNotNull(), _repeated(F.col("text"), STUDENT_FIELDS)).alias("_rep"))
+    keyed, repeated = _field_lookup(F.col("text"), obj, STUDENT_FIELDS)
+    staged = staged.select("*", keyed.alias("_fm"), F.when(obj.isNotNull(), repeated).alias("_rep"))
+    fm = F.col("_fm")
+    staged = staged.select("*", *[fm.getItem(f).alias(f"_{f}") for f in STUDENT_FIELDS])
     numbers_ok = _int_text_ok(F.col("_id"), "int") & _int_text_ok(F.col("_age"), "int")
     reason = _reason(v, F.col("text"), obj, F.col("_rep"), numbers_ok)
     return (staged
@@ -102,7 +116,7 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("name", F.col("_name"))
             .withColumn("password", F.col("_password"))
             .withColumn("age", F.coalesce(F.col("_age").try_cast("int"), F.lit(0)))
-            .drop("_obj", "_id", "_name", "_password", "_age", "_rep"))
+            .drop("_obj", "_fm", "_id", "_name", "_password", "_age", "_rep"))
 
 
 def _int_text_ok(txt: Column, type_name: str) -> Column:
@@ -127,11 +141,12 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
               .withColumn("text", utf8_text(v))
               .withColumn("_obj", _single_object(F.col("text"))))
     obj = F.col("_obj")
-    staged = staged.select(
-        "*",
-        _field(obj, "name").alias("_name"), _field(obj, "timestamp").alias("_ts"),
-        _field(obj, "fields").alias("_fields_txt"), _field(obj, "tags").alias("_tags_txt"),
-        F.when(obj.isNotNull(), _repeated(F.col("text"), METRIC_FIELDS)).alias("_rep"))
+    keyed, repeated = _field_lookup(F.col("text"), obj, METRIC_FIELDS)
+    staged = staged.select("*", keyed.alias("_fm"), F.when(obj.isNotNull(), repeated).alias("_rep"))
+    fm = F.col("_fm")
+    staged = staged.select("*", fm.getItem("name").alias("_name"), fm.getItem("timestamp").alias("_ts"),
+                           fm.getItem("fields").alias("_fields_txt"),
+                           fm.getItem("tags").alias("_tags_txt"))
     staged = (staged
               .withColumn("_fields_raw", _nested_map(F.col("_fields_txt")))
               .withColumn("_tags", _nested_map(F.col("_tags_txt"))))
@@ -155,7 +170,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("fields", F.transform_values(
                 F.col("_fields_raw"), lambda k, x: x.try_cast("double")))
             .withColumn("tags", F.col("_tags"))
-            .drop("_obj", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
+            .drop("_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
                   "_fields_raw", "_tags"))
 
 

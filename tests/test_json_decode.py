@@ -112,3 +112,14 @@ def test_encode_student_json_and_round_trip(spark):
 def test_json_string_literal_plain(spark):
     row = spark.range(1).select(json_string_literal(F.lit("plain")).alias("j")).first()
     assert row["j"] == '"plain"'
+
+
+def test_repeated_fields_spelled_with_escapes_or_nested(spark):
+    got = _decode(spark, [
+        '{"id":1,"\\u0069d":2}',              # the same key, once escaped
+        '{"id":1,"x":{"id":2},"name":"id"}',  # nested and value "id" are not repeats
+        '{"Name":"a","name":"b"}',
+        '{"email":1,"email":2,"id":3}',       # repeats of other keys are ignored
+    ])
+    assert [g[0] for g in got] == ["repeated_field", None, "repeated_field", None]
+    assert got[1][1:] == (1, "id", None, 0) and got[3][1] == 3
