@@ -19,6 +19,17 @@ SCHEMA = "id bigint, name string, password string, age int"
 FORMAT = "student_rows"
 
 
+def _open(path: str):
+    """Open the table: a local path, or a URI through a pyarrow filesystem
+    (so every executor can reach it, e.g. an object store)."""
+    import pyarrow.parquet as pq
+    if "://" in path and not path.startswith("file://"):
+        from pyarrow import fs
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return pq.ParquetFile(filesystem.open_input_file(inner))
+    return pq.ParquetFile(path[len("file://"):] if path.startswith("file://") else path)
+
+
 class RowRange(InputPartition):
     def __init__(self, start: int, stop: int):
         super().__init__((start, stop))
@@ -32,8 +43,7 @@ class StudentRowsReader(DataSourceReader):
         self.readers = readers
 
     def partitions(self):
-        import pyarrow.parquet as pq
-        handle = pq.ParquetFile(self.path)
+        handle = _open(self.path)
         try:
             total = handle.metadata.num_rows
         finally:
@@ -43,8 +53,7 @@ class StudentRowsReader(DataSourceReader):
         return [RowRange(bounds[i], bounds[i + 1]) for i in range(n)]
 
     def read(self, partition: RowRange):
-        import pyarrow.parquet as pq
-        handle = pq.ParquetFile(self.path)
+        handle = _open(self.path)
         try:
             # Only the row groups that overlap this reader's range are read.
             groups, first, position = [], None, 0
