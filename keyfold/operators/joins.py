@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a derived table that may be sent to every task.
-BROADCAST_LIMIT = 2_000_000
+BROADCAST_LIMIT = 1_000_000
 
 
 def checked_small(small: DataFrame, limit: int = BROADCAST_LIMIT) -> tuple[DataFrame, bool]:

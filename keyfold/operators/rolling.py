@@ -47,7 +47,7 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 DEFAULT_BUCKET_BYTES = 64 << 20
 
 # Largest number of buckets or keys shipped to every task by broadcast.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _MASK32 = 0xFFFFFFFF
 
