@@ -126,13 +126,20 @@ def encode_wide_points(points: DataFrame) -> DataFrame:
 
 
 def hot_hosts_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` hosts with the most points and their share of all points."""
+    """The ``k`` hosts with the most points and their share of all points.
+
+    Points are counted per host once (a partial aggregate, one row per
+    host); that small result is checkpointed and both the top ``k`` (a
+    per-partition top-k merge) and the grand total are read from it.
+    """
+    from keyfold.operators.joins import checked_small
     per_host = (decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
                 .groupBy("host_ip").agg(F.count(F.lit(1)).alias("points")))
+    per_host, _ = checked_small(per_host)
     top = per_host.orderBy(F.col("points").desc(), F.col("host_ip").asc()).limit(k)
     total = per_host.agg(F.sum("points").alias("_all")).withColumn("_one", F.lit(1))
     ranked = top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    w = Window.orderBy(F.col("points").desc(), F.col("host_ip").asc())
+    w = Window.partitionBy("_one").orderBy(F.col("points").desc(), F.col("host_ip").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "host_ip", "points",
                          (F.col("points") / F.col("_all")).alias("share"))
 
@@ -368,16 +375,28 @@ def metric_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     first and last event time the field was seen.  A field that appears on
     only part of a kind's points, or only lately, shows schema drift between
     producer versions.
+
+    One aggregation does it all: every point also contributes a marker
+    entry (a null field name, which no map key can be), so the same
+    grouping counts each kind's points.  The small result is checkpointed
+    and split into field rows and kind totals.
     """
+    from keyfold.operators.joins import checked_small
     points = decoded_metrics(spark, tables_dir).where(F.col("fields").isNotNull())
-    per_kind = points.groupBy("kind").agg(F.count(F.lit(1)).alias("_kind_points"))
-    fields = (points.select("kind", "event_time", F.explode("fields").alias("field", "value"))
-              .groupBy("kind", "field")
-              .agg(F.count(F.lit(1)).alias("points"),
-                   F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint")
-                   .alias("null_values"),
-                   F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
-    return (join_small(fields, per_kind, "kind")
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                              F.lit(None).cast("double").alias("value")))
+    entries = points.select("kind", "event_time",
+                            F.inline(F.concat(F.map_entries("fields"), marker)))
+    counted = (entries.groupBy("kind", F.col("key").alias("field"))
+               .agg(F.count(F.lit(1)).alias("points"),
+                    F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint")
+                    .alias("_nulls"),
+                    F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
+    counted, _ = checked_small(counted)
+    per_kind = (counted.where(F.col("field").isNull())
+                .select(F.col("kind").alias("_kind"), F.col("points").alias("_kind_points")))
+    fields = counted.where(F.col("field").isNotNull())
+    return (fields.join(F.broadcast(per_kind), fields["kind"].eqNullSafe(per_kind["_kind"]))
             .select("kind", "field", "points",
                     (F.col("points") / F.col("_kind_points")).alias("share_of_kind"),
-                    "null_values", "first_seen", "last_seen"))
+                    F.col("_nulls").alias("null_values"), "first_seen", "last_seen"))
