@@ -475,3 +475,53 @@ def rolling_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], fie
                    seq: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The whole row holding the largest ``field`` so far (earliest on a tie)."""
     return _rolling_by(df, keys, order, field, True, seq, bucket_rows)
+
+
+def running_counts(df: DataFrame, group: Sequence[str], order: Sequence, group_seq: str,
+                   all_seq: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                   stats_input: DataFrame | None = None,
+                   stats_fraction: float = 1.0) -> DataFrame:
+    """Position of every row in one global order, overall and within its group.
+
+    ``all_seq`` is the row's 1-based position among all rows, ``group_seq``
+    its position among the rows of its ``group``.  Rows are bucketed once
+    along the global order; within a bucket both positions come from
+    windows over one exchange (the group window partitions by bucket and
+    group, which the bucket partitioning already satisfies).  Per-bucket
+    counts, overall and per group, become exclusive prefixes in two small
+    tables that are checked and joined back.  A hot group is split over the
+    buckets like everything else.
+    """
+    from keyfold.operators.joins import checked_small
+    order_cols = _order_cols(order)
+    bucketed, _ = assign_buckets(df, [], _ordering_number(df, order[0]), bucket_rows,
+                                 stats_input=stats_input, stats_fraction=stats_fraction)
+    g = F.struct(*[F.col(c) for c in group])
+    bucketed = bucketed.withColumn("_rg", g)
+    w_all = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
+    w_grp = Window.partitionBy(KEY, BUCKET, "_rg").orderBy(*order_cols)
+    local = bucketed.select("*", F.row_number().over(w_all).alias("_la"),
+                            F.row_number().over(w_grp).alias("_lg"))
+
+    # One pass counts rows per (group, bucket); the overall per-bucket counts
+    # are summed from that small, checkpointed table.
+    grp_totals, _ = checked_small(
+        bucketed.groupBy("_rg", BUCKET).agg(F.count(F.lit(1)).alias("_n")), BROADCAST_ROWS)
+    before = Window.unboundedPreceding
+    grp_prefix = grp_totals.select(
+        F.col("_rg").alias("_gk"), F.col(BUCKET).alias("_gb"),
+        F.coalesce(F.sum("_n").over(Window.partitionBy("_rg").orderBy(BUCKET)
+                                    .rowsBetween(before, -1)), F.lit(0)).alias("_pg"))
+    all_prefix = (grp_totals.groupBy(BUCKET).agg(F.sum("_n").alias("_n"))
+                  .select(F.col(BUCKET).alias("_ab"),
+                          F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET).rowsBetween(before, -1)),
+                                     F.lit(0)).alias("_pa")))
+    all_prefix, all_small = checked_small(all_prefix, BROADCAST_ROWS)
+    grp_prefix, grp_small = checked_small(grp_prefix, BROADCAST_ROWS)
+    joined = (local
+              .join(F.broadcast(all_prefix) if all_small else all_prefix,
+                    F.col(BUCKET) == F.col("_ab"))
+              .join(F.broadcast(grp_prefix) if grp_small else grp_prefix,
+                    (F.col("_rg") == F.col("_gk")) & (F.col(BUCKET) == F.col("_gb"))))
+    return joined.select(*df.columns, (F.col("_pg") + F.col("_lg")).cast("bigint").alias(group_seq),
+                         (F.col("_pa") + F.col("_la")).cast("bigint").alias(all_seq))

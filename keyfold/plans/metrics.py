@@ -337,14 +337,10 @@ def rolling_count_by_host(spark: SparkSession, tables_dir: str,
 
     def hosts_of(p):
         return p.where(F.col("host_ip").isNotNull()).select(*MESSAGE_KEY, "host_ip", "timestamp_ms")
-    hosts_sample = hosts_of(sample)
-    per_host = rolling.running(hosts_of(points), ["host_ip"], POINT_ORDER, [], seq="host_points",
-                               bucket_rows=bucket_rows, stats_input=hosts_sample,
-                               stats_fraction=STATS_SAMPLE)
-    overall = rolling.running(per_host, [], POINT_ORDER, [], seq="all_points",
-                              bucket_rows=bucket_rows, stats_input=hosts_sample,
-                              stats_fraction=STATS_SAMPLE)
-    return overall.select(*MESSAGE_KEY, "host_ip", "host_points", "all_points")
+    out = rolling.running_counts(hosts_of(points), ["host_ip"], POINT_ORDER, "host_points",
+                                 "all_points", bucket_rows=bucket_rows,
+                                 stats_input=hosts_of(sample), stats_fraction=STATS_SAMPLE)
+    return out.select(*MESSAGE_KEY, "host_ip", "host_points", "all_points")
 
 
 def window_join(left: DataFrame, right: DataFrame, size: str = "10 seconds") -> DataFrame:
