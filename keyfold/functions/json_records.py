@@ -25,8 +25,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STUDENT_FIELDS = ("id", "name", "password", "age")
 METRIC_FIELDS = ("name", "timestamp", "fields", "tags")
 
-# Rejection reasons, in the order they are tested.
+# Rejection reasons of student messages, in the order they are tested.
 REASONS = ("null", "empty", "malformed", "not_object", "repeated_field", "bad_number")
+# Metric messages share the first five and then test their own fields.
+METRIC_REASONS = ("null", "empty", "malformed", "not_object", "repeated_field",
+                  "bad_timestamp", "bad_fields", "bad_tags")
 
 _INT_TEXT = r"^-?[0-9]+$"
 _BLANK = r"(?U)^\s*$"
@@ -50,12 +53,6 @@ def _is_single_value(text: Column) -> Column:
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
-def _field(obj: Column, name: str) -> Column:
-    """Value of the key matching ``name`` ignoring case (null when absent)."""
-    matched = F.map_values(F.map_filter(obj, lambda k, v: F.lower(k) == F.lit(name)))
-    return F.try_element_at(matched, F.lit(1))
-
-
 def _repeated(text: Column, fields) -> Column:
     """True when two top-level keys match the same field ignoring case.
 

@@ -19,7 +19,6 @@ from keyfold.functions import (
     java_trim,
     metric_line,
     only_decoded,
-    only_rejected,
 )
 from keyfold.operators import rolling
 from keyfold.operators.joins import join_small
