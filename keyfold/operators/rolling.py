@@ -307,10 +307,37 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
                for t in text_all]
     local = local.select("*", *folded, *strings)
 
-    totals = local.groupBy(KEY, BUCKET).agg(
-        F.count(F.lit(1)).alias("_tc"),
-        *[F.max_by(F.col(f"_l_{f}"), F.col(LSEQ)).alias(f"_t_{f}") for f in int_fields],
-        *[F.max_by(F.col(f"_l_{t}"), F.col(LSEQ)).alias(f"_t_{t}") for t in text_all])
+    # Bucket totals straight from the bucketed input, so the quadratic local
+    # strings are built only once: each bucket's rows in order give its full
+    # concatenation (linear in the bucket) and, from its last 33 rows, the
+    # integer fold value at its end.
+    ordered = F.array_sort(F.collect_list(F.struct(
+        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
+        *[low32(F.col(f)).alias(f"_x_{f}") for f in int_fields],
+        F.coalesce(F.col(name_field), F.lit("null")).alias("_name_piece"),
+        *[F.coalesce(F.col(t), F.lit("null")).alias(f"_piece_{t}") for t in text_fields])))
+    totals = bucketed.groupBy(KEY, BUCKET).agg(ordered.alias("_rows"))
+    count = F.size("_rows")
+    start = F.greatest(count - F.lit(_HORIZON), F.lit(1))
+    tail = F.slice("_rows", start, F.lit(_HORIZON + 1))
+    first_bucket = (F.col(BUCKET) == 0).cast("bigint")
+    ends = []
+    for f in int_fields:
+        items = F.transform(tail, lambda r, j: F.struct(
+            r[f"_x_{f}"].alias("x"), (start + j).cast("bigint").alias("i"),
+            (first_bucket * ((start + j) == 1).cast("bigint")).alias("f")))
+        ends.append(F.aggregate(
+            items, F.lit(0).cast("bigint"),
+            lambda acc, e: (acc + _shifted(e["x"], count.cast("bigint") - e["i"] + F.lit(1) - e["f"]))
+            .bitwiseAND(F.lit(_MASK32))).alias(f"_t_{f}"))
+    name_pieces = F.transform("_rows", lambda r, j: F.when(
+        (first_bucket == 1) & (j == 0), r["_name_piece"])
+        .otherwise(F.concat(r["_name_piece"], F.lit(NAME_SEPARATOR))))
+    totals = totals.select(
+        KEY, BUCKET, count.cast("bigint").alias("_tc"), *ends,
+        F.array_join(name_pieces, "").alias(f"_t_{name_field}"),
+        *[F.array_join(F.transform("_rows", lambda r: r[f"_piece_{t}"]), "").alias(f"_t_{t}")
+          for t in text_fields])
     w_b = Window.partitionBy(KEY).orderBy(BUCKET)
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     w_last = w_b.rowsBetween(-_HORIZON - 1, -1)
