@@ -3,8 +3,8 @@
 Spark's planner cannot know how many rows an aggregate of a large input
 returns, so it would plan a shuffle join that sends every row of the large
 side across the network.  ``join_small`` materialises the small side once
-(checkpointed, so its lineage is cut), counts it, and broadcasts it only when
-that count is under a limit; above the limit it falls back to a regular
+(checkpointed, so its lineage is cut), measures its rows and bytes, and
+broadcasts it only when both are under their limits; above the limit it falls back to a regular
 shuffle join, where adaptive execution can still split skewed partitions.
 """
 
@@ -19,12 +19,38 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = 1_000_000
 
 
-def checked_small(small: DataFrame, limit: int = BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
-    """Checkpoint ``small`` and tell whether it may be broadcast."""
+# Bytes of a derived table that may be sent to every task.
+BROADCAST_BYTES = 256 << 20
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """A per-row size estimate: text and binary by their bytes, collections
+    by their element count, everything else as one 16-byte word."""
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif kind in ("array", "map"):
+            parts.append(F.coalesce(F.size(c), F.lit(0)) * F.lit(16))
+        else:
+            parts.append(F.lit(16))
+    return sum(parts, F.lit(0)).cast("bigint")
+
+
+def checked_small(small: DataFrame, limit: int = BROADCAST_LIMIT,
+                  limit_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Checkpoint ``small`` and tell whether it may be broadcast: at most
+    ``limit`` rows and about ``limit_bytes`` bytes, both measured on the
+    checkpointed data in one pass."""
     from keyfold.session import work_dir
     work_dir(small.sparkSession)
     frozen = small.checkpoint(eager=True)
-    return frozen, frozen.count() <= limit
+    measured = frozen.agg(F.count(F.lit(1)).alias("rows"),
+                          F.sum(_row_bytes(frozen)).alias("bytes")).first()
+    rows, size = int(measured["rows"] or 0), int(measured["bytes"] or 0)
+    return frozen, rows <= limit and size <= limit_bytes
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Union[str, Sequence[str], Column],
