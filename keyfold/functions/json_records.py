@@ -35,17 +35,16 @@ _INT_TEXT = r"^-?[0-9]+$"
 _BLANK = r"(?U)^\s*$"
 
 
-def _single_object(text: Column) -> Column:
-    """The top-level object of ``text`` as map<string,string>, else null.
+def _wrapped(text: Column) -> Column:
+    """``text`` parsed inside ``[...]`` as an array of objects (string values).
 
-    Wrapping the text in ``[...]`` makes the parser reject trailing content
-    (``{"a":1} x``) and several values (``{"a":1},{"b":2}``): the text is one
-    object exactly when the wrapped array holds one map.  Nested values come
-    back as their JSON text; strings come back unescaped.
+    Wrapping makes the parser reject trailing content (``{"a":1} x``) and
+    several values (``{"a":1},{"b":2}``): the text is one object exactly when
+    the array holds one map.  Nested values come back as their JSON text;
+    strings come back unescaped.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                          "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                       "array<map<string,string>>", STRICT_JSON)
 
 
 def _is_single_value(text: Column) -> Column:
@@ -53,30 +52,29 @@ def _is_single_value(text: Column) -> Column:
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
-def _repeated(text: Column, fields) -> Column:
-    """True when two top-level keys match the same field ignoring case.
+def _stage_object(df: DataFrame, fields) -> DataFrame:
+    """Add ``_obj`` (the top-level object), ``_rep`` (a field appears twice
+    ignoring case) and ``_fm`` (the fields with lower-cased keys).
 
+    Each costly step gets its own column so that it runs once per message:
+    Spark does not share a JSON parse written twice in one expression.
     ``json_object_keys`` lists keys as written, duplicates included, so both
-    ``{"id":1,"id":2}`` and ``{"id":1,"ID":2}`` are caught.
+    ``{"id":1,"id":2}`` and ``{"id":1,"ID":2}`` count as repeats; the object
+    is filtered once to the keys that match a field and those keys are
+    lower-cased only when nothing repeats, so they are unique.
     """
-    lowered = F.filter(F.transform(F.json_object_keys(text), lambda k: F.lower(k)),
-                       lambda k: k.isin(*fields))
-    return F.coalesce(F.size(lowered) > F.size(F.array_distinct(lowered)), F.lit(False))
-
-
-def _field_lookup(text: Column, obj: Column, fields) -> tuple[Column, Column]:
-    """(fields map with lower-cased keys, repeated flag) for a parsed object.
-
-    The object is filtered once to the keys that match a field ignoring
-    case, and those few keys are lower-cased.  Repeats are found on the key
-    list as written (``_repeated``), since the parser merges an exact repeat
-    of a key; the lowered map is built only when nothing repeats, so its
-    keys are unique.
-    """
-    matched = F.map_filter(obj, lambda k, v: F.lower(k).isin(*fields))
-    repeated = _repeated(text, fields)
-    keyed = F.when(~repeated, F.transform_keys(matched, lambda k, v: F.lower(k)))
-    return keyed, repeated
+    text = F.col("text")
+    staged = (df.withColumn("_w", _wrapped(text))
+              .withColumn("_obj", F.when(F.size("_w") == 1, F.col("_w").getItem(0)))
+              .withColumn("_lk", F.when(F.col("_obj").isNotNull(), F.filter(
+                  F.transform(F.json_object_keys(text), lambda k: F.lower(k)),
+                  lambda k: k.isin(*fields)))))
+    repeated = F.coalesce(F.size("_lk") > F.size(F.array_distinct("_lk")), F.lit(False))
+    matched = F.map_filter("_obj", lambda k, v: F.lower(k).isin(*fields))
+    return (staged.withColumn("_rep", F.when(F.col("_obj").isNotNull(), repeated))
+            .withColumn("_fm", F.when(~F.col("_rep"),
+                                      F.transform_keys(matched, lambda k, v: F.lower(k))))
+            .drop("_w", "_lk"))
 
 
 def _reason(value: Column, text: Column, obj: Column, repeated: Column, numbers_ok: Column,
@@ -97,12 +95,8 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
     The other input columns pass through unchanged.
     """
     v = F.col(value)
-    staged = (topic
-              .withColumn("text", utf8_text(v))
-              .withColumn("_obj", _single_object(F.col("text"))))
+    staged = _stage_object(topic.withColumn("text", utf8_text(v)), STUDENT_FIELDS)
     obj = F.col("_obj")
-    keyed, repeated = _field_lookup(F.col("text"), obj, STUDENT_FIELDS)
-    staged = staged.select("*", keyed.alias("_fm"), F.when(obj.isNotNull(), repeated).alias("_rep"))
     fm = F.col("_fm")
     staged = staged.select("*", *[fm.getItem(f).alias(f"_{f}") for f in STUDENT_FIELDS])
     numbers_ok = _int_text_ok(F.col("_id"), "int") & _int_text_ok(F.col("_age"), "int")
@@ -134,12 +128,8 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
     else a null entry.
     """
     v = F.col(value)
-    staged = (topic
-              .withColumn("text", utf8_text(v))
-              .withColumn("_obj", _single_object(F.col("text"))))
+    staged = _stage_object(topic.withColumn("text", utf8_text(v)), METRIC_FIELDS)
     obj = F.col("_obj")
-    keyed, repeated = _field_lookup(F.col("text"), obj, METRIC_FIELDS)
-    staged = staged.select("*", keyed.alias("_fm"), F.when(obj.isNotNull(), repeated).alias("_rep"))
     fm = F.col("_fm")
     staged = staged.select("*", fm.getItem("name").alias("_name"), fm.getItem("timestamp").alias("_ts"),
                            fm.getItem("fields").alias("_fields_txt"),
