@@ -5,7 +5,8 @@ called once per task and micro-batch, ``process`` once per row and
 ``close`` after success or failure.  Rows go to a temporary file that is
 renamed to a name fixed by (batch, partition) only on success, so a retried
 attempt replaces its earlier output and the sink's final content holds each
-row once.  The folder must be visible to every executor (a shared mount).
+row once.  The folder is a local path or a filesystem URI (through pyarrow)
+that every executor can reach.
 """
 
 from __future__ import annotations
@@ -15,33 +16,45 @@ import os
 import uuid
 
 
+def _filesystem(folder: str):
+    """(pyarrow filesystem, path inside it) for a local path or a URI."""
+    from pyarrow import fs
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), os.path.abspath(folder)
+
+
 class JsonLinesSink:
-    """Write rows as JSON lines under ``folder``."""
+    """Write rows as JSON lines under ``folder`` (a path or a filesystem URI)."""
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._fs = None
         self._handle = None
         self._tmp = None
         self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:05d}.jsonl")
-        self._tmp = os.path.join(self.folder, f".tmp-{uuid.uuid4().hex}")
-        self._handle = open(self._tmp, "w", encoding="utf-8")
+        self._fs, base = _filesystem(self.folder)
+        self._fs.create_dir(base, recursive=True)
+        self._final = f"{base}/part-{epoch_id:06d}-{partition_id:05d}.jsonl"
+        self._tmp = f"{base}/.tmp-{uuid.uuid4().hex}"
+        self._handle = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
-        self._handle.write(json.dumps(row.asDict(), ensure_ascii=False, default=str))
-        self._handle.write("\n")
+        line = json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n"
+        self._handle.write(line.encode("utf-8"))
 
     def close(self, error) -> None:
         if self._handle is not None:
             self._handle.close()
         if error is None:
-            os.replace(self._tmp, self._final)
-        elif self._tmp and os.path.exists(self._tmp):
-            os.remove(self._tmp)
+            self._fs.move(self._tmp, self._final)
+        elif self._tmp:
+            info = self._fs.get_file_info(self._tmp)
+            if info.type.name != "NotFound":
+                self._fs.delete_file(self._tmp)
 
 
 def write_partitions(df, sink) -> None:

@@ -71,3 +71,33 @@ def test_partition_stats_count_every_row(spark, tiny):
     total = sum(pq.read_metadata(os.path.join(tiny, f"{t}.parquet")).num_rows
                 for t in ("student_topic", "metric_topic"))
     assert sum(r["messages"] for r in stats) == total
+
+
+def test_row_sink_retries_replace_and_failures_leave_nothing(tmp_path):
+    import json as _json
+
+    from pyspark.sql import Row
+
+    from keyfold.sinks.foreach import JsonLinesSink
+    folder = str(tmp_path / "sink")
+    rows = [Row(id=1, name="a"), Row(id=2, name=None)]
+    for _ in range(2):                          # a task attempt and its retry
+        sink = JsonLinesSink(folder)
+        sink.open(3, 7)
+        for r in rows:
+            sink.process(r)
+        sink.close(None)
+    failed = JsonLinesSink(folder)
+    failed.open(4, 7)
+    failed.process(Row(id=9, name="x"))
+    failed.close(RuntimeError("task failed"))
+    files = sorted(os.listdir(folder))
+    assert files == ["part-000007-00003.jsonl"]
+    lines = [_json.loads(x) for x in open(os.path.join(folder, files[0]))]
+    assert lines == [{"id": 1, "name": "a"}, {"id": 2, "name": None}]
+
+
+def test_custom_sink_job_holds_every_decoded_row_once(spark, tiny):
+    got = streams.custom_sink_students(spark, tiny).collect()
+    want = students.decode_student_messages(spark, tiny).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
