@@ -59,8 +59,13 @@ def work_dir(spark: SparkSession) -> str:
     registered as the checkpoint directory.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # Set on the session after start-up: hand it to the context too,
+        # since DataFrame.checkpoint writes where the context points.
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = context_dir
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
