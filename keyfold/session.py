@@ -56,13 +56,12 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint directory).  On a cluster it must be set, since a machine-local
     folder is not visible to every executor.  Only in local mode, and only
     when nothing is configured, a private temporary folder is created and
-    registered as the checkpoint directory.
+    registered as the context's checkpoint directory.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     context_dir = spark.sparkContext.getCheckpointDir()
     if configured and not context_dir:
-        # Set on the session after start-up: hand it to the context too,
-        # since DataFrame.checkpoint writes where the context points.
+        # DataFrame.checkpoint writes where the context points.
         spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         configured = context_dir
@@ -72,7 +71,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="keyfold-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
