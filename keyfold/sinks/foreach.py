@@ -19,7 +19,9 @@ import uuid
 def _filesystem(folder: str):
     """(pyarrow filesystem, path inside it) for a local path or a URI."""
     from pyarrow import fs
-    if "://" in folder:
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:"):].lstrip("/")
+    elif "://" in folder:
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
