@@ -395,3 +395,21 @@ def metric_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("kind", "field", "points",
                     (F.col("points") / F.col("_kind_points")).alias("share_of_kind"),
                     F.col("_nulls").alias("null_values"), "first_seen", "last_seen"))
+
+
+def host_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per reporting host: its points, the metric kinds, clusters and
+    topics it reported under (sorted, distinct), and the first and last event
+    time seen.
+
+    A host that reports under two clusters, misses a kind the others send,
+    or whose last point is old stands out here.  The lists hold distinct
+    labels (a handful per host), gathered with partial aggregation.
+    """
+    points = decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
+    return (points.groupBy("host_ip")
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.array_sort(F.collect_set("kind")).alias("kinds"),
+                 F.array_sort(F.collect_set("cluster")).alias("clusters"),
+                 F.array_sort(F.collect_set("topic")).alias("topics"),
+                 F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))

@@ -210,3 +210,27 @@ def test_age_counts_reconcile_and_windows(spark, data_root):
         rs.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
         assert got[k]["ids"] == [r["id"] for r in rs]
         assert got[k]["names"] == [r["name"] for r in rs]
+
+
+def test_host_inventory(spark, case):
+    folder, points = case
+    hosts = defaultdict(lambda: {"n": 0, "kinds": set(), "clusters": set(), "topics": set(), "ts": []})
+    for p in points:
+        if p["host_ip"] is None:
+            continue
+        h = hosts[p["host_ip"]]
+        h["n"] += 1
+        h["ts"].append(p["timestamp_ms"])
+        h["topics"].add(p["topic"])
+        if p["kind"] is not None:
+            h["kinds"].add(p["kind"])
+        if p["cluster"] is not None:
+            h["clusters"].add(p["cluster"])
+    got = {r["host_ip"]: r for r in metrics.host_inventory(spark, folder).collect()}
+    assert got.keys() == hosts.keys()
+    for k, h in hosts.items():
+        r = got[k]
+        assert r["points"] == h["n"]
+        assert (r["kinds"], r["clusters"], r["topics"]) == (
+            sorted(h["kinds"]), sorted(h["clusters"]), sorted(h["topics"]))
+        assert (_ms(r["first_seen"]), _ms(r["last_seen"])) == (min(h["ts"]), max(h["ts"]))
