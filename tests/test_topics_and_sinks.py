@@ -101,3 +101,21 @@ def test_custom_sink_job_holds_every_decoded_row_once(spark, tiny):
     got = streams.custom_sink_students(spark, tiny).collect()
     want = students.decode_student_messages(spark, tiny).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_starting_offsets_for_kafka(spark):
+    import json as _json
+    positions = spark.createDataFrame([("student1", 0, 10), ("student1", 2, 7), ("metric3", 1, 0)],
+                                      "topic string, partition int, start_offset bigint")
+    assert _json.loads(topics.starting_offsets_json(positions)) == {
+        "student1": {"0": 10, "2": 7}, "metric3": {"1": 0}}
+
+
+def test_preview_goes_to_the_chosen_stream(spark, capsys):
+    from keyfold.sinks.text import preview
+    df = spark.createDataFrame([(f"line{i}",) for i in range(30)], "line string").coalesce(1)
+    preview(df, "line", rows=3, stream="stderr")
+    out = capsys.readouterr()
+    assert out.out == "" and len(out.err.strip().splitlines()) == 3
+    preview(df, "line", rows=2)
+    assert len(capsys.readouterr().out.strip().splitlines()) == 2
