@@ -114,6 +114,19 @@ def _int_text_ok(txt: Column, type_name: str) -> Column:
     return txt.isNull() | (txt.rlike(_INT_TEXT) & txt.try_cast(type_name).isNotNull())
 
 
+# The nested objects of a metric point, read in one pass when the message
+# spells their keys in lower case (the usual form).
+_NESTED_SCHEMA = "struct<fields:map<string,string>,tags:map<string,string>>"
+
+
+def _nested(key: str, text_col: str) -> Column:
+    """A nested object as map<string,string>: from the typed pass when the
+    message uses the lower-case key ``key``, else by parsing its text."""
+    typed = F.col("_typed").getField(key)
+    use_typed = F.map_contains_key("_obj", key) & F.col("_typed").isNotNull()
+    return F.when(use_typed, typed).otherwise(_nested_map(F.col(text_col)))
+
+
 def _nested_map(txt: Column) -> Column:
     return F.from_json(txt, "map<string,string>", STRICT_JSON)
 
@@ -135,8 +148,11 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
                            fm.getItem("fields").alias("_fields_txt"),
                            fm.getItem("tags").alias("_tags_txt"))
     staged = (staged
-              .withColumn("_fields_raw", _nested_map(F.col("_fields_txt")))
-              .withColumn("_tags", _nested_map(F.col("_tags_txt"))))
+              .withColumn("_typed", F.when(
+                  F.map_contains_key("_obj", "fields") | F.map_contains_key("_obj", "tags"),
+                  F.from_json(F.col("text"), _NESTED_SCHEMA, STRICT_JSON)))
+              .withColumn("_fields_raw", _nested("fields", "_fields_txt"))
+              .withColumn("_tags", _nested("tags", "_tags_txt")))
     ts_ok = _int_text_ok(F.col("_ts"), "bigint")
     fields_ok = F.col("_fields_txt").isNull() | F.col("_fields_raw").isNotNull()
     tags_ok = F.col("_tags_txt").isNull() | F.col("_tags").isNotNull()
@@ -158,7 +174,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
                 F.col("_fields_raw"), lambda k, x: x.try_cast("double")))
             .withColumn("tags", F.col("_tags"))
             .drop("_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
-                  "_fields_raw", "_tags"))
+                  "_typed", "_fields_raw", "_tags"))
 
 
 def only_decoded(decoded: DataFrame, columns) -> DataFrame:
