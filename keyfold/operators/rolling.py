@@ -46,6 +46,11 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 # Output bytes per bucket for running concatenations (see assign_buckets).
 DEFAULT_BUCKET_BYTES = 64 << 20
 
+# Fewest rows per bucket when splitting by output bytes: every bucket carries
+# the text of all earlier buckets as its prefix, so at least 16 rows per
+# bucket keep those prefixes under about 1/16 of the output.
+MIN_GROWTH_BUCKET_ROWS = 16
+
 # Largest number of buckets or keys shipped to every task by broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -118,7 +123,8 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     ``growth_bytes`` is for outputs that grow with the position in the key
     (a running concatenation): row ``n`` then emits about ``n`` times that
     many bytes, a key of ``c`` rows about ``c*c/2`` times, and the key gets
-    enough buckets to keep each near ``bucket_bytes`` of output.
+    enough buckets to keep each near ``bucket_bytes`` of output, but no
+    fewer than ``MIN_GROWTH_BUCKET_ROWS`` rows per bucket.
     """
     def keyed(frame: DataFrame) -> DataFrame:
         key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
@@ -132,8 +138,9 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
                   F.max("_rv").alias("_rhi"), growth.alias("_rg"))
              .withColumn("_rnb", F.greatest(
                  F.lit(1), F.ceil(F.col("_rn") / F.lit(bucket_rows)),
-                 F.ceil(F.col("_rn") * F.col("_rn") * F.coalesce(F.col("_rg"), F.lit(0.0))
-                        / F.lit(2.0 * bucket_bytes))).cast("bigint"))
+                 F.least(F.ceil(F.col("_rn") / F.lit(MIN_GROWTH_BUCKET_ROWS)),
+                         F.ceil(F.col("_rn") * F.col("_rn") * F.coalesce(F.col("_rg"), F.lit(0.0))
+                                / F.lit(2.0 * bucket_bytes)))).cast("bigint"))
              .select(KEY, "_rlo", "_rhi", "_rnb"))
     from keyfold.session import work_dir
     work_dir(df.sparkSession)
