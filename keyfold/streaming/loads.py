@@ -1,7 +1,9 @@
 """Streaming loads: one read of the topic feeding several sinks.
 
 Each micro-batch is decoded once, persisted for the duration of the batch,
-and written to every sink of the job.  Outputs are written per batch id with
+and written to every sink of the job.  Row logs are JSON lines of
+``(topic, partition, offset, line)``: one physical line per row even when a
+name holds a line break, and keyed so a log can be matched to its rows.  Outputs are written per batch id with
 overwrite, so a micro-batch replayed after a failure replaces its own output
 instead of appending it twice: every message lands in each sink exactly
 once across stops and restarts.
@@ -42,8 +44,8 @@ def load_students(source: DataFrame, table_dir: str, quarantine_dir: str, log_di
         try:
             ok = decoded.where(F.col("reason").isNull())
             ok.select(*STUDENT).write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
-            ok.select(student_line().alias("value")).write.mode("overwrite") \
-                .text(batch_path(log_dir, batch_id))
+            ok.select(*MESSAGE_KEY, student_line().alias("line")).write.mode("overwrite") \
+                .json(batch_path(log_dir, batch_id))
             (decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "text", "reason")
              .write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id)))
         finally:
@@ -95,8 +97,8 @@ def tap_students(source: DataFrame, main_dir: str, log_dir: str, checkpoint: str
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             decoded.write.mode("overwrite").parquet(batch_path(main_dir, batch_id))
-            decoded.select(student_line().alias("value")).write.mode("overwrite") \
-                .text(batch_path(log_dir, batch_id))
+            decoded.select(*MESSAGE_KEY, student_line().alias("line")).write.mode("overwrite") \
+                .json(batch_path(log_dir, batch_id))
         finally:
             decoded.unpersist()
     run_batches(source, _each_batch(work), checkpoint)
