@@ -119,3 +119,9 @@ def test_preview_goes_to_the_chosen_stream(spark, capsys):
     assert out.out == "" and len(out.err.strip().splitlines()) == 3
     preview(df, "line", rows=2)
     assert len(capsys.readouterr().out.strip().splitlines()) == 2
+
+
+def test_tagged_print_preview_on_stderr(spark, tiny, capsys):
+    streams.print_metric_topic_tagged(spark, tiny, writers=2, preview_stream="stderr", preview_rows=4)
+    err = capsys.readouterr().err.strip().splitlines()
+    assert len(err) >= 4 and all(line[:3] in ("1> ", "2> ") for line in err[:1])
