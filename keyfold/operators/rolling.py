@@ -176,17 +176,21 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     order_cols = _order_cols(order)
     bucketed, _ = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
                                  stats_input=stats_input, stats_fraction=stats_fraction)
+    # One exchange on (key, bucket) feeds both the local windows and the
+    # bucket totals.  The totals also hash every column, so both consumers
+    # need the same columns below the exchange and Spark plans it once
+    # (ReusedExchange): the input is read and shuffled a single time.
+    exchanged = bucketed.repartition(KEY, BUCKET)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = w_rows.rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.select(
+    local = exchanged.select(
         "*", F.row_number().over(w_rows).alias(LSEQ),
         *[_agg(a.kind, a.expr).over(w_before if a.exclusive else w_run).alias(f"_l_{a.name}")
           for a in aggs])
-    # Totals come straight from the bucketed input: a partial (map-side)
-    # aggregate whose shuffle carries one row per bucket and task.
-    totals = bucketed.groupBy(KEY, BUCKET).agg(
-        F.count(F.lit(1)).alias("_tc"),
+    every_column = _touch_all(exchanged)
+    totals = exchanged.groupBy(KEY, BUCKET).agg(
+        F.count(F.lit(1)).alias("_tc"), F.max(every_column).alias("_th"),
         *[_agg(a.kind, a.expr).alias(f"_t_{a.name}") for a in aggs])
     w_prev = (Window.partitionBy(KEY).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -194,7 +198,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
         F.col(KEY).alias("_pk"), F.col(BUCKET).alias("_pb"),
         F.coalesce(F.sum("_tc").over(w_prev), F.lit(0)).alias(PCNT),
         *[_agg(a.kind, F.col(f"_t_{a.name}")).over(w_prev).alias(f"_p_{a.name}") for a in aggs])
-    joined = _join_prefix(local, prefix)
+    # The prefix table is joined without a hint: adaptive execution
+    # broadcasts it when its measured size is under the broadcast threshold,
+    # and otherwise shuffles it (the local side already has the partitioning).
+    joined = local.join(prefix, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
     out = joined.select(
         "*", (F.col(PCNT) + F.col(LSEQ)).cast("bigint").alias(seq),
         *[_combine(a.kind, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
@@ -204,6 +211,19 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     return out.drop(*helper)
 
 
+def _touch_all(df: DataFrame) -> Column:
+    """A cheap value that depends on every column (maps and arrays through
+    their size), so column pruning keeps all of them below an exchange."""
+    plain, sized = [], []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        (sized if field.dataType.typeName() in ("map", "array") else plain).append(c)
+    value = F.xxhash64(*plain) if plain else F.lit(0).cast("bigint")
+    for c in sized:
+        value = value + F.coalesce(F.size(c), F.lit(0)).cast("bigint")
+    return value
+
+
 def _join_prefix(local: DataFrame, prefix: DataFrame) -> DataFrame:
     """Attach each bucket's prefix to its rows.
 

@@ -155,7 +155,9 @@ def test_field_addressed_wrappers_by_name_and_position(spark):
     order = ["offset"]
 
     def pairs(out):
-        return [(r["id"], r["score"]) for r in out.orderBy("offset").collect()]
+        # Fields other than the aggregated one come from the key's first row,
+        # offset included, so rows are put in order by their position.
+        return [(r["id"], r["score"]) for r in out.orderBy("seq").collect()]
     assert pairs(rolling.rolling_sum(df, ["k"], order, "score")) == [
         (1, 5), (1, 8), (1, 11), (1, 20), (1, 29)]
     assert pairs(rolling.rolling_min(df, ["k"], order, 3, bucket_rows=2)) == [
