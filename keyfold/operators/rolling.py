@@ -224,20 +224,6 @@ def _touch_all(df: DataFrame) -> Column:
     return value
 
 
-def _join_prefix(local: DataFrame, prefix: DataFrame) -> DataFrame:
-    """Attach each bucket's prefix to its rows.
-
-    The prefix table (one row per bucket) is checkpointed and counted, then
-    broadcast when that count is under the limit; otherwise it is shuffled to
-    the local side's (key, bucket) partitioning, which the local side
-    already has.
-    """
-    from keyfold.operators.joins import checked_small
-    frozen, small = checked_small(prefix, BROADCAST_ROWS)
-    side = F.broadcast(frozen) if small else frozen
-    return local.join(side, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
-
-
 def first_row(order: Sequence, payload: Sequence[str]) -> Column:
     """Struct whose ``min`` over a frame is the frame's first row."""
     return F.struct(*[F.col(o).alias(f"o{i}") if isinstance(o, str) else o.alias(f"o{i}")
@@ -317,7 +303,11 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_recent = w_rows.rowsBetween(-_HORIZON, Window.currentRow)
 
-    local = bucketed.withColumn(LSEQ, F.row_number().over(w_rows))
+    # One exchange on (key, bucket) feeds the local folds and the bucket
+    # totals; the totals also take a value over every column so both keep
+    # the same columns and Spark reuses the exchange.
+    exchanged = bucketed.repartition(KEY, BUCKET)
+    local = exchanged.withColumn(LSEQ, F.row_number().over(w_rows))
     is_first = (F.col(BUCKET) == 0) & (F.col(LSEQ) == 1)
     local = local.withColumn("_rf", is_first.cast("bigint"))
     folded = []
@@ -343,7 +333,8 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
         *[low32(F.col(f)).alias(f"_x_{f}") for f in int_fields],
         F.coalesce(F.col(name_field), F.lit("null")).alias("_name_piece"),
         *[F.coalesce(F.col(t), F.lit("null")).alias(f"_piece_{t}") for t in text_fields])))
-    totals = bucketed.groupBy(KEY, BUCKET).agg(ordered.alias("_rows"))
+    totals = exchanged.groupBy(KEY, BUCKET).agg(ordered.alias("_rows"),
+                                                F.max(_touch_all(exchanged)).alias("_th"))
     count = F.size("_rows")
     start = F.greatest(count - F.lit(_HORIZON), F.lit(1))
     tail = F.slice("_rows", start, F.lit(_HORIZON + 1))
@@ -384,7 +375,9 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
                          .alias(f"_p_{t}"))
     prefix = totals.select(F.col(KEY).alias("_pk"), F.col(BUCKET).alias("_pb"),
                            F.col("_tp").alias(PCNT), *prev_cols)
-    joined = _join_prefix(local, prefix)
+    # Joined without a hint: adaptive execution broadcasts the prefix table
+    # (long strings included) only when its measured size is small.
+    joined = local.join(prefix, (F.col(KEY) == F.col("_pk")) & (F.col(BUCKET) == F.col("_pb")))
     first = F.col("_rf") == 1
     outs = {}
     for f in int_fields:
