@@ -539,21 +539,20 @@ def running_counts(df: DataFrame, group: Sequence[str], order: Sequence, group_s
     tables that are checked and joined back.  A hot group is split over the
     buckets like everything else.
     """
-    from keyfold.operators.joins import checked_small
     order_cols = _order_cols(order)
     bucketed, _ = assign_buckets(df, [], _ordering_number(df, order[0]), bucket_rows,
                                  stats_input=stats_input, stats_fraction=stats_fraction)
     g = F.struct(*[F.col(c) for c in group])
-    bucketed = bucketed.withColumn("_rg", g)
+    exchanged = bucketed.withColumn("_rg", g).repartition(KEY, BUCKET)
     w_all = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_grp = Window.partitionBy(KEY, BUCKET, "_rg").orderBy(*order_cols)
-    local = bucketed.select("*", F.row_number().over(w_all).alias("_la"),
-                            F.row_number().over(w_grp).alias("_lg"))
+    local = exchanged.select("*", F.row_number().over(w_all).alias("_la"),
+                             F.row_number().over(w_grp).alias("_lg"))
 
-    # One pass counts rows per (group, bucket); the overall per-bucket counts
-    # are summed from that small, checkpointed table.
-    grp_totals, _ = checked_small(
-        bucketed.groupBy("_rg", BUCKET).agg(F.count(F.lit(1)).alias("_n")), BROADCAST_ROWS)
+    # Rows per (group, bucket) from the same exchange (reused, see
+    # ``running``); the overall per-bucket counts are summed from them.
+    grp_totals = exchanged.groupBy("_rg", BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(_touch_all(exchanged)).alias("_th"))
     before = Window.unboundedPreceding
     grp_prefix = grp_totals.select(
         F.col("_rg").alias("_gk"), F.col(BUCKET).alias("_gb"),
@@ -563,12 +562,9 @@ def running_counts(df: DataFrame, group: Sequence[str], order: Sequence, group_s
                   .select(F.col(BUCKET).alias("_ab"),
                           F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET).rowsBetween(before, -1)),
                                      F.lit(0)).alias("_pa")))
-    all_prefix, all_small = checked_small(all_prefix, BROADCAST_ROWS)
-    grp_prefix, grp_small = checked_small(grp_prefix, BROADCAST_ROWS)
-    joined = (local
-              .join(F.broadcast(all_prefix) if all_small else all_prefix,
-                    F.col(BUCKET) == F.col("_ab"))
-              .join(F.broadcast(grp_prefix) if grp_small else grp_prefix,
-                    (F.col("_rg") == F.col("_gk")) & (F.col(BUCKET) == F.col("_gb"))))
+    # Both prefix tables are joined without hints; adaptive execution
+    # broadcasts them when their measured size is small.
+    joined = (local.join(all_prefix, F.col(BUCKET) == F.col("_ab"))
+              .join(grp_prefix, (F.col("_rg") == F.col("_gk")) & (F.col(BUCKET) == F.col("_gb"))))
     return joined.select(*df.columns, (F.col("_pg") + F.col("_lg")).cast("bigint").alias(group_seq),
                          (F.col("_pa") + F.col("_la")).cast("bigint").alias(all_seq))
