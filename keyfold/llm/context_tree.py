@@ -252,7 +252,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
             for at, run in by_bytes(frame["text"]):
                 plain = [_normal(t) for t in run]
                 by_tree = tree.score(plain)
-                hashes, first = hash_words(run)
+                hashes, first, _ = hash_words(run)
                 hashes = hashes.view(np.int64)
                 place = np.minimum(np.searchsorted(often, hashes), max(0, len(often) - 1))
                 hit = often[place] == hashes if len(often) else np.zeros(len(hashes), bool)

@@ -5,13 +5,18 @@ threshold.  The join finds every link without comparing all pairs:
 
 1. Texts with the same set are folded into one.
 2. Sets that reach the threshold must share one of their first shingles in any
-   fixed order (prefix filter).  Shingles found in many texts come last in that
-   order, so common passages do not bring unrelated texts together.
-3. Texts that share such a shingle, directly or through others, form a block.
-   Blocks beyond a size are cut into pieces, and every pair of pieces is searched.
-4. In a block each text searches the inverted lists for partners with the
-   required overlap (DivideSkip): short lists are merged and counted, and long
-   lists are only probed for the candidates that remain.
+   fixed order (prefix filter).  The order goes from long to short shingles, as
+   long ones are rare, and those found in many texts come last, so common words
+   and passages do not bring unrelated texts together.
+3. Texts that share such a shingle are compared by small samples of their sets.  A
+   pair at the threshold shares most of its samples, so a far lower bar drops
+   unrelated texts and in effect no pair that links.
+4. What remains forms small blocks of texts, which are searched by their whole sets:
+   each text searches the inverted lists for partners with the required overlap
+   (DivideSkip).  Short lists are merged and counted, and long lists are only
+   probed for the candidates that remain.
+
+Blocks beyond a size are cut into pieces, and every pair of pieces is searched.
 """
 
 from __future__ import annotations
@@ -26,12 +31,16 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.common import by_bytes, column, read, stored
 from keyfold.llm.components import components
-from keyfold.llm.words import shingle_sets
+from keyfold.llm.words import mix, shingle_sets
 
 # Shingles in more than one of so many texts count as common.
 COMMON_SHARE = 1000
-# Shingles that one search task holds.
+# Shingles that one search holds at a time.
 BLOCK_SHINGLES = 4_000_000
+# Shingles in a sample, and the similarity of samples below which texts can't link:
+# for a pair at 80% the chance to fall below is under one in 10**12.
+SAMPLE_SHINGLES = 48
+SAMPLE_SHARE = Fraction(1, 5)
 
 
 def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -104,12 +113,12 @@ def divide_skip(sets: list[np.ndarray], share: Fraction, apart: np.ndarray | Non
         return i
 
     side = apart[order] if apart is not None else None
-    for i in range(n):
+    # Most texts have too few shingles that any other text holds.
+    shared = np.bincount(owner, length[token] > 1, n) if n else sizes
+    for i in np.flatnonzero((sizes > 0) & (shared * share.denominator >= sizes * share.numerator)):
         need = _overlap(int(sizes[i]), share)
         mine = token[own[i]: own[i + 1]]
         mine = mine[length[mine] > 1]
-        if not need or len(mine) < need:
-            continue
         smallest = np.searchsorted(sizes, need)
         mine = mine[np.argsort(length[mine], kind="stable")]
         # All lists but `need - 1` could be merged at most; long ones are skipped.
@@ -144,6 +153,53 @@ def divide_skip(sets: list[np.ndarray], share: Fraction, apart: np.ndarray | Non
     return group
 
 
+def _in_blocks(members: DataFrame, payload: DataFrame, sets_of, share: Fraction) -> DataFrame:
+    """Links (a, b) between texts of one block, enough to connect all that link.
+
+    ``members`` has doc_id, block and the number of shingles held; ``payload`` has
+    doc_id and what ``sets_of`` makes the sets from.
+    """
+    pieces = (members.groupBy("block").agg(F.sum("held").alias("held"))
+              .select("block", F.ceil(F.col("held") / BLOCK_SHINGLES).cast("int").alias("pieces")))
+    # A piece meets every piece of its block once; nearly all blocks are one piece.
+    placed = (members.join(pieces, "block")
+              .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+              .select("doc_id", "block", "piece", "held", F.least("piece", "other").alias("low"),
+                      F.greatest("piece", "other").alias("high")))
+    key = ["block", "low", "high"]
+
+    def search(frame: pd.DataFrame) -> pd.DataFrame:
+        """Links in whole blocks; the block is mixed into the shingles, so texts of
+        different blocks share none."""
+        place = mix(frame["block"].to_numpy(np.int64).view(np.uint64) + np.uint64(1))
+        place = mix(place + (frame["low"] * 65_536 + frame["high"]).to_numpy(np.int64).view(np.uint64))
+        sets = [mix(s ^ at) for s, at in zip(sets_of(frame["payload"]), place)]
+        side = np.where(frame["low"] == frame["high"], -1 - np.arange(len(frame)), frame["piece"])
+        group = divide_skip(sets, share, side)
+        ids = frame["doc_id"].to_numpy()
+        return pd.DataFrame({"a": ids, "b": ids[group]})[ids != ids[group]]
+
+    def blocks(frames):
+        waiting, held = [], 0
+        for frame in frames:
+            if not len(frame):
+                continue
+            waiting.append(frame)
+            held += frame["held"].sum()
+            if held < BLOCK_SHINGLES:
+                continue
+            every = pd.concat(waiting, ignore_index=True)
+            last = (every[key] == every[key].iloc[-1]).all(axis=1)
+            yield search(every[~last])
+            waiting, held = [every[last]], every["held"][last].sum()
+        if waiting:
+            yield search(pd.concat(waiting, ignore_index=True))
+
+    return (placed.join(payload, "doc_id").repartition(*key).sortWithinPartitions(*key, "doc_id")
+            .mapInPandas(blocks, "a long, b long"))
+
+
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) of all documents.
@@ -164,6 +220,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
             for at, run in by_bytes(frame["text"]):
                 rows = []
                 for s in shingle_sets(run, width):
+                    some = mix(s)
+                    if len(some) > SAMPLE_SHINGLES:
+                        some = np.partition(some, SAMPLE_SHINGLES)[:SAMPLE_SHINGLES]
                     n = len(s)
                     first = s[: 0]
                     if n:
@@ -172,13 +231,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                         known = (late[np.minimum(known, len(late) - 1)] == s) if len(late) else np.zeros(n, bool)
                         first = np.concatenate([s[~known][:keep], s[known]])[:keep]
                     digest = xxhash.xxh3_128_intdigest(s.tobytes())
-                    rows.append((n, (digest >> 64) - 2**63, (digest & (2**64 - 1)) - 2**63, first.view(np.int64)))
-                out = pd.DataFrame(rows, columns=["n_shingles", "print1", "print2", "prefix"])
+                    rows.append((n, (digest >> 64) - 2**63, (digest & (2**64 - 1)) - 2**63, first.view(np.int64),
+                                 (some >> np.uint64(20)).astype(np.uint32).view(np.int32)))
+                out = pd.DataFrame(rows, columns=["n_shingles", "print1", "print2", "prefix", "sample"])
                 out.insert(0, "doc_id", frame["doc_id"].iloc[at: at + len(run)].to_numpy())
                 yield out
 
     sets = stored(texts.mapInPandas(
-        prefixes, "doc_id long, n_shingles long, print1 long, print2 long, prefix array<long>"), "shingle-prefixes")
+        prefixes, "doc_id long, n_shingles long, print1 long, print2 long, prefix array<long>, sample array<int>"), "shingle-prefixes")
     same = ["print1", "print2", "n_shingles"]
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -186,30 +246,15 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                .select("doc_id", "n_shingles", F.explode("prefix").alias("shingle")))
     shared = (entries.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least < most").select("shingle", "least"))
-    near = entries.join(shared, "shingle").where("doc_id <> least").select("doc_id", "least").distinct()
-    blocks = components(near)
+    near = entries.join(shared, "shingle").select("doc_id", F.col("least").alias("block")).distinct()
+    maybe = _in_blocks(near.withColumn("held", F.lit(SAMPLE_SHINGLES)), filled.select("doc_id", F.col("sample").alias("payload")),
+                       lambda samples: [np.unique(x).astype(np.uint64) for x in samples], SAMPLE_SHARE)
+    blocks = components(maybe)
     members = blocks.select(F.col("a").alias("doc_id"), F.col("b").alias("block")).union(
         blocks.select("b", "b").distinct())
-    sized = members.join(filled.select("doc_id", "n_shingles"), "doc_id")
-    pieces = (sized.groupBy("block").agg(F.sum("n_shingles").alias("held"))
-              .select("block", F.ceil(F.col("held") / BLOCK_SHINGLES).cast("int").alias("pieces")))
-    # A piece meets every piece of its block once; most blocks are one piece.
-    placed = (members.join(pieces, "block")
-              .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-              .select("doc_id", "block", "piece", F.least("piece", "other").alias("low"),
-                      F.greatest("piece", "other").alias("high")))
-
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("doc_id", ignore_index=True)
-        split = frame["low"].iloc[0] != frame["high"].iloc[0]
-        group = divide_skip([s for _, run in by_bytes(frame["text"]) for s in shingle_sets(run, width)],
-                            share, frame["piece"].to_numpy() if split else None)
-        ids = frame["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[group]})[ids != ids[group]]
-
-    links = (placed.join(texts, "doc_id").groupBy("block", "low", "high")
-             .applyInPandas(search, "a long, b long"))
+    links = _in_blocks(members.join(filled.select("doc_id", F.col("n_shingles").alias("held")), "doc_id"),
+                       texts.select("doc_id", F.col("text").alias("payload")),
+                       lambda whole: [s for _, run in by_bytes(whole) for s in shingle_sets(run, width)], share)
     joined = components(links)
     labels = first.join(joined, F.col("first_id") == F.col("a"), "left").select(
         *same, F.coalesce("b", "first_id").alias("component"))

@@ -34,9 +34,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words
-    begin (one more entry than texts)."""
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, where each text's words begin
+    (one more entry than texts), and the words' lengths."""
     joined = b" ".join(texts) + b" "
     raw = np.frombuffer(joined, np.uint8)
     power, inverse = _powers(max(22, len(raw).bit_length()))
@@ -48,23 +48,31 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
     offsets = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=offsets[1:])
-    return hashes, np.searchsorted(start, offsets)
+    return hashes, np.searchsorted(start, offsets), end - start
+
+
+def _longest_first(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    rank = (63 - np.minimum(lengths, 63)).astype(np.uint64)
+    return rank << np.uint64(58) | hashes >> np.uint64(6)
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``width``-word shingles.
 
     A text with fewer words has its whole word sequence as one shingle; one
-    without words has an empty set.
+    without words has an empty set.  A hash begins with the length of its
+    shingle, longest first: long shingles are rare, so a set's first ones are
+    those that few other texts hold.
     """
-    hashes, first = hash_words(texts)
+    hashes, first, lengths = hash_words(texts)
     turns = [np.uint64(pow(_BASE, 2 * j + 3, 2**64)) for j in range(width)]
     if len(hashes) >= width:
         n = len(hashes) - width + 1
         joint = np.zeros(n, np.uint64)
         for j, turn in enumerate(turns):
             joint += hashes[j: n + j] * turn
-        joint = mix(joint)
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        joint = _longest_first(mix(joint), total[width:] - total[:n])
     sets = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= width:
@@ -72,7 +80,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         elif b > a:
             short = sum((hashes[a + j: a + j + 1] * turns[j] for j in range(b - a)),
                         np.full(1, b - a, np.uint64))
-            sets.append(mix(short))
+            sets.append(_longest_first(mix(short), lengths[a:b].sum()))
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
