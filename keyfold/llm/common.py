@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold.session import fresh_dir
 
 # Text that one vectorised step inside a task handles at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from keyfold.llm.words import hash_words
 
 DEPTH = 5
 # Context and byte pairs that the model holds for each depth, most frequent first.
-CAPACITY = 1 << 21
+CAPACITY = 1 << 20
 # A word with at least this share of all words is scored inside the tasks.
 COMMON_WORDS = 1 << 18
 _END_WORD = 1  # stands for the end of a text among word hashes
@@ -179,7 +179,7 @@ class _Tally:
 
     def add(self, values: np.ndarray) -> None:
         self.new.append(np.unique(values, return_counts=True))
-        if sum(len(k) for k, _ in self.new) > 2_000_000:
+        if sum(len(k) for k, _ in self.new) > 1_000_000:
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:

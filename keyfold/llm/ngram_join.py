@@ -36,7 +36,7 @@ from keyfold.llm.words import mix, shingle_sets
 # Shingles in more than one of so many texts count as common.
 COMMON_SHARE = 1000
 # Shingles that one search holds at a time.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 # Shingles in a sample, and the similarity of samples below which texts can't link:
 # for a pair at 80% the chance to fall below is under one in 10**12.
 SAMPLE_SHINGLES = 48

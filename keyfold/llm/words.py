@@ -39,7 +39,7 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (one more entry than texts), and the words' lengths."""
     joined = b" ".join(texts) + b" "
     raw = np.frombuffer(joined, np.uint8)
-    power, inverse = _powers(max(22, len(raw).bit_length()))
+    power, inverse = _powers(max(20, len(raw).bit_length()))
     space = _SPACE[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
