@@ -26,7 +26,7 @@ from keyfold.llm.words import hash_words
 
 DEPTH = 5
 # Context and byte pairs that the model holds for each depth, most frequent first.
-CAPACITY = 1 << 20
+CAPACITY = 1 << 19
 # A word with at least this share of all words is scored inside the tasks.
 COMMON_WORDS = 1 << 18
 _END_WORD = 1  # stands for the end of a text among word hashes
@@ -34,9 +34,13 @@ _END_WORD = 1  # stands for the end of a text among word hashes
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive values."""
-    low = sum(np.log(x + i) for i in range(8))
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - low
+    out = np.empty(len(x))
+    for i in range(0, len(x), 100_000):
+        some = x[i: i + 100_000]
+        y = some + 8
+        out[i: i + 100_000] = ((y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+                               - np.log(np.prod([some + j for j in range(8)], axis=0)))
+    return out
 
 
 def _normal(text: bytes) -> bytes:

@@ -177,7 +177,9 @@ def keep_identified(docs: DataFrame, text_column: str = "text", id_column: str =
             yield batch.filter(pa.array([known.predict(t)[2] if known else bool(_LETTER.search(t.decode()))
                                          for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Plain names on the way, as column names may hold dots.
+    plain = docs.select(*[column(docs, c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
 
 
 def identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
