@@ -14,7 +14,7 @@ shorter one.  An add-one word model serves as the base to compare with.
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -217,14 +217,37 @@ def _count(texts: DataFrame) -> DataFrame:
 
 
 def _tree(counts: DataFrame) -> ContextTree:
-    """The model from counts of full-depth pairs."""
+    """The model from counts of full-depth pairs.
+
+    A task weighs the tree, which has at most ``CAPACITY`` pairs for each depth; the
+    driver only passes the finished nodes on.
+    """
     tables = []
     for depth in range(DEPTH + 1):
         part = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        table = counts.groupBy(part.alias("key")).agg(F.sum("n").alias("n"))
-        kept = table.orderBy(F.desc("n"), "key").limit(CAPACITY).toPandas().sort_values("key")
-        tables.append((kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
-    return ContextTree(tables)
+        table = counts.groupBy(part.alias("key")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(CAPACITY)
+        tables.append(table.select(F.lit(depth).alias("depth"), "key", "n"))
+
+    def weigh(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["depth", "key"])
+        parts = [frame[frame["depth"] == depth] for depth in range(DEPTH + 1)]
+        tree = ContextTree([(t["key"].to_numpy(np.int64), t["n"].to_numpy(np.int64)) for t in parts])
+        rows = [pd.DataFrame({"depth": depth, "key": keys, "one": ones})
+                for depth, (keys, ones) in enumerate(zip(tree.keys, tree.ones))]
+        return pd.concat([*rows, pd.DataFrame({"depth": -1, "key": tree.pairs, "one": np.float32(0)})])
+
+    every = reduce(DataFrame.union, tables)
+    nodes = stored(every.groupBy().applyInPandas(weigh, "depth int, key long, one float"), "context-tree")
+    tree = ContextTree.__new__(ContextTree)
+    tree.top, tree.keys, tree.ones = DEPTH, [], []
+    for depth in range(-1, DEPTH + 1):
+        table = nodes.where(F.col("depth") == depth).select("key", "one").toPandas().sort_values("key")
+        if depth < 0:
+            tree.pairs = table["key"].to_numpy(np.int64)
+        else:
+            tree.keys.append(table["key"].to_numpy(np.int64))
+            tree.ones.append(table["one"].to_numpy(np.float32))
+    return tree
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
