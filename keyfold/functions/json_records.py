@@ -32,24 +32,32 @@ METRIC_REASONS = ("null", "empty", "malformed", "not_object", "repeated_field",
                   "bad_timestamp", "bad_fields", "bad_tags")
 
 _INT_TEXT = r"^-?[0-9]+$"
+_NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 _BLANK = r"(?U)^\s*$"
 
 
+def _mark(text: Column) -> Column:
+    """A key that no message can hold by itself: the hash of its whole text."""
+    return F.xxhash64(text).cast("string")
+
+
 def _wrapped(text: Column) -> Column:
     """``text`` parsed inside ``[...]`` as an array of objects (string values).
 
-    Wrapping makes the parser reject trailing content (``{"a":1} x``) and
-    several values (``{"a":1},{"b":2}``): the text is one object exactly when
-    the array holds one map.  Nested values come back as their JSON text;
-    strings come back unescaped.
+    An object with the text's mark follows it.  The text is one object exactly
+    when the array holds one map and then the mark: several values give more
+    entries, and a text that closes the array itself (``{"a":1}] x``) hides the
+    mark.  Nested values come back as their JSON text; strings come back
+    unescaped.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), _mark(text), F.lit('":""}]')),
                        "array<map<string,string>>", STRICT_JSON)
 
 
 def _is_single_value(text: Column) -> Column:
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')),
+                          "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == _mark(text)), F.lit(False))
 
 
 def _stage_object(df: DataFrame, fields) -> DataFrame:
@@ -65,7 +73,8 @@ def _stage_object(df: DataFrame, fields) -> DataFrame:
     """
     text = F.col("text")
     staged = (df.withColumn("_w", _wrapped(text))
-              .withColumn("_obj", F.when(F.size("_w") == 1, F.col("_w").getItem(0)))
+              .withColumn("_obj", F.when(
+                  (F.size("_w") == 2) & F.map_contains_key(F.get("_w", F.lit(1)), _mark(text)), F.get("_w", F.lit(0))))
               .withColumn("_lk", F.when(F.col("_obj").isNotNull(), F.filter(
                   F.transform(F.json_object_keys(text), lambda k: F.lower(k)),
                   lambda k: k.isin(*fields)))))
@@ -171,7 +180,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("timestamp_ms", ts_ms)
             .withColumn("event_time", F.timestamp_millis(ts_ms))
             .withColumn("fields", F.transform_values(
-                F.col("_fields_raw"), lambda k, x: x.try_cast("double")))
+                F.col("_fields_raw"), lambda k, x: F.when(x.rlike(_NUMBER_TEXT), x.try_cast("double"))))
             .withColumn("tags", F.col("_tags"))
             .drop("_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
                   "_typed", "_fields_raw", "_tags"))

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import low32, wrap_int32
+from keyfold.operators.joins import BROADCAST_BYTES
 
 # Rows per bucket.  A bucket is sorted and scanned by one task, so this is
 # the most rows any task handles for one key.
@@ -51,8 +52,8 @@ DEFAULT_BUCKET_BYTES = 64 << 20
 # bucket keep those prefixes under about 1/16 of the output.
 MIN_GROWTH_BUCKET_ROWS = 16
 
-# Largest number of buckets or keys shipped to every task by broadcast.
-BROADCAST_ROWS = 1_000_000
+# Points at which a key's order values are cut into equal shares of its rows.
+SPLIT_POINTS = 64
 
 _MASK32 = 0xFFFFFFFF
 
@@ -110,8 +111,10 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     """Add the key struct ``_rk`` and an order-preserving bucket id ``_rb``.
 
     Returns the frame and the number of buckets the statistics plan for.
-    The per-key statistics are checkpointed and counted, so the decision to
-    broadcast them rests on their actual size.
+    The per-key statistics are checkpointed and their bytes measured, so the
+    decision to broadcast them rests on their actual size.  Buckets end at
+    quantiles of the order value, so bursts and outliers in time leave them
+    even.
 
     The statistics only steer the balance, never the result: any bucket id
     that does not decrease along the order gives the same output.  So they
@@ -134,27 +137,32 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     growth = F.avg(growth_bytes) if growth_bytes is not None else F.lit(0.0)
     rows = F.count(F.lit(1)) / F.lit(float(stats_fraction))
     stats = (source.groupBy(KEY)
-             .agg(rows.alias("_rn"), F.min("_rv").alias("_rlo"),
-                  F.max("_rv").alias("_rhi"), growth.alias("_rg"))
+             .agg(rows.alias("_rn"),                   F.percentile_approx("_rv", [i / SPLIT_POINTS for i in range(SPLIT_POINTS + 1)], 10_000).alias("_rq"),
+                  growth.alias("_rg"))
              .withColumn("_rnb", F.greatest(
                  F.lit(1), F.ceil(F.col("_rn") / F.lit(bucket_rows)),
                  F.least(F.ceil(F.col("_rn") / F.lit(MIN_GROWTH_BUCKET_ROWS)),
                          F.ceil(F.col("_rn") * F.col("_rn") * F.coalesce(F.col("_rg"), F.lit(0.0))
                                 / F.lit(2.0 * bucket_bytes)))).cast("bigint"))
-             .select(KEY, "_rlo", "_rhi", "_rnb"))
+             .select(KEY, F.when(F.col("_rnb") > 1, F.col("_rq")).alias("_rq"), "_rnb"))
     from keyfold.session import work_dir
     work_dir(df.sparkSession)
     stats = stats.checkpoint(eager=True)
-    summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rnb").alias("buckets")).first()
-    n_keys, n_buckets = int(summary["keys"] or 0), int(summary["buckets"] or 0)
-    side = F.broadcast(stats) if n_keys <= BROADCAST_ROWS else stats
-    span = F.col("_rhi") - F.col("_rlo") + F.lit(1.0)
-    raw = F.floor((F.col("_rv") - F.col("_rlo")) / span * F.col("_rnb"))
+    held = F.octet_length(F.col(KEY).cast("string")) + F.coalesce(F.size("_rq"), F.lit(0)) * 8 + 64
+    summary = stats.agg(F.sum(held).alias("bytes"), F.sum("_rnb").alias("buckets")).first()
+    n_buckets = int(summary["buckets"] or 0)
+    side = F.broadcast(stats) if int(summary["bytes"] or 0) <= BROADCAST_BYTES else stats
+    # Position among the split points, with the share of the way to the next one.
+    passed = F.size(F.filter("_rq", lambda point: point < F.col("_rv")))
+    low, high = F.get("_rq", passed - 1), F.get("_rq", passed)
+    position = (F.when(passed == 0, 0.0).when(passed > SPLIT_POINTS, float(SPLIT_POINTS))
+                .otherwise(passed - 1 + (F.col("_rv") - low) / (high - low)))
+    raw = F.floor(position / SPLIT_POINTS * F.col("_rnb"))
     bucket = F.when(F.col("_rnb").isNull() | (F.col("_rnb") <= 1), F.lit(0)).otherwise(
         F.least(F.greatest(raw, F.lit(0)), F.col("_rnb") - 1)).cast("bigint")
     out = (keyed(df).join(side, KEY, "left")
            .withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
-           .drop("_rv", "_rlo", "_rhi", "_rnb"))
+           .drop("_rv", "_rq", "_rnb"))
     return out, n_buckets
 
 
@@ -176,10 +184,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     order_cols = _order_cols(order)
     bucketed, _ = assign_buckets(df, keys, _ordering_number(df, order[0]), bucket_rows,
                                  stats_input=stats_input, stats_fraction=stats_fraction)
-    # One exchange on (key, bucket) feeds both the local windows and the
-    # bucket totals.  The totals also hash every column, so both consumers
-    # need the same columns below the exchange and Spark plans it once
-    # (ReusedExchange): the input is read and shuffled a single time.
+    # The windows need whole buckets in one task.  The totals are combined in
+    # the tasks that read the input, so only one row per bucket and task moves.
     exchanged = bucketed.repartition(KEY, BUCKET)
     w_rows = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -188,9 +194,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
         "*", F.row_number().over(w_rows).alias(LSEQ),
         *[_agg(a.kind, a.expr).over(w_before if a.exclusive else w_run).alias(f"_l_{a.name}")
           for a in aggs])
-    every_column = _touch_all(exchanged)
-    totals = exchanged.groupBy(KEY, BUCKET).agg(
-        F.count(F.lit(1)).alias("_tc"), F.max(every_column).alias("_th"),
+    totals = bucketed.groupBy(KEY, BUCKET).agg(
+        F.count(F.lit(1)).alias("_tc"),
         *[_agg(a.kind, a.expr).alias(f"_t_{a.name}") for a in aggs])
     w_prev = (Window.partitionBy(KEY).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))

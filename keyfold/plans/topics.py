@@ -36,14 +36,17 @@ def partition_stats(rows: DataFrame) -> DataFrame:
     values, time range and timestamp regressions (a row stamped earlier than
     some row at a smaller offset)."""
     seen = rolling.Running("_seen", "max", F.col("timestamp"), exclusive=True)
-    ordered = rolling.running(rows.select("topic", "partition", "offset", "timestamp", "value"),
+    # Two flags stand for the message body, which is never shuffled.
+    rows = rows.select("topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("no_value"),
+                       (F.length("value") == 0).alias("empty_value"))
+    ordered = rolling.running(rows,
                               PARTITION, ["offset"], [seen], seq="_seq")
     regress = F.when(F.col("timestamp") < F.col("_seen"), 1).otherwise(0)
     return (ordered.groupBy(*PARTITION)
             .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"),
-                 F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("null_values"),
-                 F.sum(F.when(F.length("value") == 0, 1).otherwise(0)).cast("bigint").alias("empty_values"),
+                 F.sum(F.when(F.col("no_value"), 1).otherwise(0)).cast("bigint").alias("null_values"),
+                 F.sum(F.when(F.col("empty_value"), 1).otherwise(0)).cast("bigint").alias("empty_values"),
                  F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"),
                  F.sum(regress).cast("bigint").alias("regressions"))
             .select(*PARTITION, "messages", "min_offset", "max_offset",

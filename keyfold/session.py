@@ -12,37 +12,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
-
-    A table smaller than one split per core (a single small file) is spread
-    round-robin over the cores, like Kafka's ``minPartitions``, and
-    checkpointed so that later filters are not pushed back below the spread
-    (which would run the decoding in the single original task).  Large
-    tables (more splits than cores, or more than ``SPREAD_LIMIT_BYTES``) are
-    read as they are, so this never adds a shuffle or a copy at scale.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_small(spark, df)
-
-
-# Largest input (by the planner's size estimate) that is copied to spread it.
-SPREAD_LIMIT_BYTES = 256 << 20
-
-
-def spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin a small frame with fewer partitions than cores over the cores.
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, a file or a folder.
 
-    Only inputs under ``SPREAD_LIMIT_BYTES`` (the planner's estimate, which
-    for files is their size) are copied; anything larger is read as it is.
+    Filters and column choices of the caller reach the scan.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > SPREAD_LIMIT_BYTES:
-        return df
-    work_dir(spark)
-    return df.repartition(cores).checkpoint(eager=True)
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -123,3 +123,16 @@ def test_repeated_fields_spelled_with_escapes_or_nested(spark):
     ])
     assert [g[0] for g in got] == ["repeated_field", None, "repeated_field", None]
     assert got[1][1:] == (1, "id", None, 0) and got[3][1] == 3
+
+
+def test_text_after_the_object_is_malformed(spark):
+    """Made-up messages that close the surrounding array themselves."""
+    values = ['{"id":1}] garbage', '{"id":1}],[{"id":2}', '{"id":1},{"id":2}', '{"id":1},{}] x', '[{"id":1}]', '{"id":1}']
+    rows = decode_students(topic_rows(spark, values)).orderBy("offset").collect()
+    assert [r.reason for r in rows] == ["malformed", "malformed", "malformed", "malformed", "not_object", None]
+
+
+def test_only_numeric_text_becomes_a_double(spark):
+    value = '{"name":"m","timestamp":1,"fields":{"a":"NaN","b":"1d","c":"Infinity","d":"1.5e3","e":-2,"f":"x"},"tags":{}}'
+    row = decode_metrics(topic_rows(spark, [value])).first()
+    assert row.fields == {"a": None, "b": None, "c": None, "d": 1500.0, "e": -2.0, "f": None}

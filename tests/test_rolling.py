@@ -168,3 +168,14 @@ def test_field_addressed_wrappers_by_name_and_position(spark):
         (1, 5), (2, 3), (2, 3), (2, 3), (2, 3)]
     assert pairs(rolling.rolling_max_by(df, ["k"], order, 3)) == [
         (1, 5), (1, 5), (1, 5), (4, 9), (4, 9)]
+
+
+def test_buckets_stay_even_when_some_rows_lie_decades_away(spark):
+    """Points stamped in seconds read as 1970; they must not squeeze the rest."""
+    from pyspark.sql import functions as F
+    from keyfold.operators.rolling import BUCKET, assign_buckets
+    rows = spark.range(10_000).withColumn(
+        "at", F.when(F.col("id") < 50, F.col("id")).otherwise(F.lit(1.77e12) + F.col("id"))).withColumn("k", F.lit(1))
+    bucketed, planned = assign_buckets(rows, ["k"], F.col("at"), bucket_rows=500)
+    sizes = [r["count"] for r in bucketed.groupBy(BUCKET).count().collect()]
+    assert planned == 20 and sum(sizes) == 10_000 and max(sizes) <= 1000
