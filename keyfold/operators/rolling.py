@@ -554,10 +554,9 @@ def running_counts(df: DataFrame, group: Sequence[str], order: Sequence, group_s
     local = exchanged.select("*", F.row_number().over(w_all).alias("_la"),
                              F.row_number().over(w_grp).alias("_lg"))
 
-    # Rows per (group, bucket) from the same exchange (reused, see
-    # ``running``); the overall per-bucket counts are summed from them.
-    grp_totals = exchanged.groupBy("_rg", BUCKET).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(_touch_all(exchanged)).alias("_th"))
+    # Rows per (group, bucket), combined where they are read; the overall
+    # per-bucket counts are summed from them.
+    grp_totals = bucketed.withColumn("_rg", g).groupBy("_rg", BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.unboundedPreceding
     grp_prefix = grp_totals.select(
         F.col("_rg").alias("_gk"), F.col(BUCKET).alias("_gb"),

@@ -24,8 +24,17 @@ def tumbling_counts_stream(decoded: DataFrame, delay: str = "15 minutes",
     return window_counts(rows)
 
 
-def window_stats_stream(fields: DataFrame, delay: str = "4 hours", size: str = "1 minute") -> DataFrame:
-    return window_stats(fields.withWatermark("event_time", delay), size)
+def window_stats_stream(points: DataFrame, delay: str = "4 hours", size: str = "1 minute") -> DataFrame:
+    """Window statistics of every field of decoded points that have a host.
+
+    All points advance the watermark, also those without a host or fields.  They
+    are dropped after an outer explode, since Spark would move an earlier filter
+    below the watermark.
+    """
+    hosted = F.when(F.col("host_ip").isNotNull(), F.col("fields"))
+    fields = (points.withWatermark("event_time", delay)
+              .select("*", F.explode_outer(hosted).alias("field", "value")).where(F.col("field").isNotNull()))
+    return window_stats(fields, size)
 
 
 def window_join_stream(cpu: DataFrame, mem: DataFrame, delay: str = "4 hours",
