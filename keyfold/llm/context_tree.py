@@ -241,7 +241,7 @@ def _tree(counts: DataFrame) -> ContextTree:
     tree = ContextTree.__new__(ContextTree)
     tree.top, tree.keys, tree.ones = DEPTH, [], []
     for depth in range(-1, DEPTH + 1):
-        table = nodes.where(F.col("depth") == depth).select("key", "one").toPandas().sort_values("key")
+        table = nodes.where(F.col("depth") == depth).select("key", "one").toArrow().to_pandas().sort_values("key")
         if depth < 0:
             tree.pairs = table["key"].to_numpy(np.int64)
         else:
@@ -268,7 +268,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     total, known = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
     below = total + known + 1
     # At most COMMON_WORDS words can have so large a share.
-    common = words.where(F.col("n") * COMMON_WORDS >= total).toPandas().sort_values("key")
+    common = words.where(F.col("n") * COMMON_WORDS >= total).toArrow().to_pandas().sort_values("key")
     sent = spark.sparkContext.broadcast((_tree(counts.where("not word")), common["key"].to_numpy(np.int64),
                                          common["n"].to_numpy(np.int64)))
 

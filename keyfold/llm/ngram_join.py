@@ -78,7 +78,7 @@ def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     total = texts.count()
     found = (texts.mapInPandas(frequent, "shingle long, n long").groupBy("shingle")
              .agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, total / COMMON_SHARE)))
-    return np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(found.select("shingle").toArrow().to_pandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _overlap(n: int, share: Fraction) -> int:
