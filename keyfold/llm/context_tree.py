@@ -4,17 +4,21 @@ A text is its lower-cased words with one space between them and a line end after
 last.  Each byte is eight binary decisions.  For every decision the model knows how
 often either value followed each context of up to ``DEPTH`` bytes, and estimates it
 by Krichevsky-Trofimov at every depth.  The estimates are mixed by how well each
-depth, against all deeper ones, has described the training texts.
+depth, against all deeper ones, has described the training texts.  Where a context
+never occurred in training, the mix ends at the longest one that did.
 
-Counts come from all training texts and are summed in Spark.  The finished model has
-a fixed capacity per depth; where a context is beyond it, the mix ends at the next
-shorter one.  An add-one word model serves as the base to compare with.
+The tree holds every context of the training texts and is never in one place.  Below
+contexts of two bytes it falls apart into subtrees, which Spark spreads over tasks.
+Only the levels above them, whose size the 256 byte values bound, are shared.  The
+tasks score each distinct pair of context and byte once; texts then look up frequent
+pairs in a shared table of bounded size and the others by a join.
+
+An add-one word model serves as the base to compare with.
 """
 
 from __future__ import annotations
 
 import math
-from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,11 +28,15 @@ from pyspark.sql import functions as F
 from keyfold.llm.common import by_bytes, column, in_part, read, stored
 from keyfold.llm.words import hash_words
 
-DEPTH = 5
-# Context and byte pairs that the model holds for each depth, most frequent first.
-CAPACITY = 1 << 19
-# A word with at least this share of all words is scored inside the tasks.
+DEPTH = 6
+# A pair or word with at least this share of all is looked up inside the tasks, so
+# there are at most so many; a join finds the others.
+COMMON_PAIRS = 1 << 20
 COMMON_WORDS = 1 << 18
+# Distinct pairs or words that a task counts before it passes them on.
+TALLY_KEYS = 3_000_000
+# Pairs of whole subtrees that a task weighs at a time.
+SUBTREE_PAIRS = 300_000
 _END_WORD = 1  # stands for the end of a text among word hashes
 
 
@@ -65,115 +73,104 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return key[keep], np.concatenate([[0], np.cumsum(sizes)[:-1]])
 
 
-class ContextTree:
-    """The weighted tree of byte contexts, from counts of (context, byte) pairs.
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted distinct keys and the sums of their values."""
+    if not len(keys):
+        return keys, *values
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], *[np.add.reduceat(v[order], first) for v in values]
+
+
+def _at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted ``keys`` hold the wanted ones, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _node(pairs: np.ndarray, bit: int) -> np.ndarray:
+    """The context and the byte's first ``bit`` bits behind a leading 1."""
+    return (pairs >> 8 << 8) | (1 << bit) | ((pairs & 255) >> (8 - bit))
+
 
-    ``counts`` has for each depth from 0 on the sorted keys, context bytes then the
-    byte, and their counts.
+class Levels:
+    """Neighbouring levels of the tree from depth ``top`` down.
+
+    A node is a context with a known start of the next byte's bits.  ``nodes`` has for
+    each depth the sorted nodes and how often a 0 and a 1 came next; ``below`` is the
+    evidence of what lies under the deepest ones, if anything does.
     """
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.top = len(counts) - 1
-        nodes = [self._nodes(*c) for c in counts]
-        # From the deepest contexts up: evidence of a node alone and with its subtree.
-        weight, below = [None] * len(nodes), None
-        for depth in range(self.top, -1, -1):
-            keys, zeros, ones = nodes[depth]
+    def __init__(self, top: int, nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]], below: np.ndarray | None = None):
+        self.top, self.nodes, self.weights = top, nodes, [None] * len(nodes)
+        for i in range(len(nodes) - 1, -1, -1):
+            keys, zeros, ones = nodes[i]
             alone = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
-                     - 2 * _log_gamma(np.array([0.5]))[0])
-            if below is None:
-                mixed, weight[depth] = alone, np.ones(len(keys))
-            else:
-                mixed = np.logaddexp(alone, below) + math.log(0.5)
-                weight[depth] = np.exp(alone + math.log(0.5) - mixed)
-            if depth:
-                parent = np.searchsorted(nodes[depth - 1][0], self._shorter(keys, depth))
-                parent = np.minimum(parent, len(nodes[depth - 1][0]) - 1)
-                known = nodes[depth - 1][0][parent] == self._shorter(keys, depth)
-                below = np.bincount(parent[known], mixed[known], len(nodes[depth - 1][0]))
-        # From the root down: what the mix gives if a node is the last one known.
-        self.keys, self.ones = [], []
-        for depth, (keys, zeros, ones) in enumerate(nodes):
-            estimate = (ones + 0.5) / (zeros + ones + 1.0)
-            left, so_far = np.ones(len(keys)), np.zeros(len(keys))
-            if depth:
-                parent = np.searchsorted(self.keys[-1], self._shorter(keys, depth))
-                parent = np.minimum(parent, len(self.keys[-1]) - 1)
-                left, so_far = left_above[parent], so_far_above[parent]
-            self.keys.append(keys)
-            self.ones.append((so_far + left * estimate).astype(np.float32))
-            left_above, so_far_above = left * (1 - weight[depth]), so_far + left * weight[depth] * estimate
-        self.pairs = counts[-1][0]
-
-    @staticmethod
-    def _nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every context with every known start of the next byte's bits, and how
-        often a 0 and a 1 came next."""
-        found = []
-        for bit in range(8):
-            byte = keys & 255
-            node = (keys >> 8 << 8) | (1 << bit) | (byte >> (8 - bit))
-            one = (byte >> (7 - bit)) & 1
-            first = np.flatnonzero(np.diff(node, prepend=-1))
-            total = np.add.reduceat(counts, first) if len(keys) else counts
-            ones = np.add.reduceat(counts * one, first) if len(keys) else counts
-            found.append((node[first], total - ones, ones))
-        every = [np.concatenate(x) for x in zip(*found)]
-        order = np.argsort(every[0])
-        return every[0][order], every[1][order].astype(float), every[2][order].astype(float)
+                     - math.log(math.pi))
+            self.evidence, self.weights[i] = alone, np.ones(len(keys))
+            if below is not None:
+                self.evidence = np.logaddexp(alone, below) + math.log(0.5)
+                self.weights[i] = np.exp(alone + math.log(0.5) - self.evidence)
+            if i:
+                below = np.bincount(_at(nodes[i - 1][0], self._shorter(keys, top + i))[0], self.evidence, len(nodes[i - 1][0]))
+
+    @classmethod
+    def of_pairs(cls, pairs: np.ndarray, counts: np.ndarray, top: int) -> Levels:
+        """All levels from ``top`` to the full depth, from counts of pairs."""
+        nodes = []
+        for depth in range(DEPTH, top - 1, -1):
+            pairs, counts = _sums(pairs & ((1 << 8 * (depth + 1)) - 1), counts)
+            found = []
+            for bit in range(8):
+                one = counts * ((pairs >> (7 - bit)) & 1)
+                found.append(_sums(_node(pairs, bit), counts - one, one))
+            every = [np.concatenate(x) for x in zip(*found)]
+            order = np.argsort(every[0])
+            nodes.append((every[0][order], every[1][order].astype(float), every[2][order].astype(float)))
+        return cls(top, nodes[::-1])
 
     @staticmethod
     def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
         """The same nodes without the oldest of their ``depth`` context bytes."""
         return nodes & ((1 << 8 * depth) - 1)
 
-    def _bit_by_bit(self, pairs: np.ndarray) -> np.ndarray:
+    def mix(self, above: Levels | None = None) -> Levels:
+        """From the first level down: the chance of a 1 if a node is the last known."""
+        self.above, self.chance = above, []
+        for i, (keys, zeros, ones) in enumerate(self.nodes):
+            estimate = (ones + 0.5) / (zeros + ones + 1.0)
+            left, so_far = np.ones(len(keys)), np.zeros(len(keys))
+            if i or above:
+                parents = self.nodes[i - 1][0] if i else above.nodes[-1][0]
+                if not i:
+                    left_above, so_far_above = above.rest
+                at, _ = _at(parents, self._shorter(keys, self.top + i))
+                left, so_far = left_above[at], so_far_above[at]
+            self.chance.append(so_far + left * estimate)
+            left_above, so_far_above = left * (1 - self.weights[i]), so_far + left * self.weights[i] * estimate
+        self.rest = left_above, so_far_above
+        return self
+
+    def score(self, pairs: np.ndarray) -> np.ndarray:
         """Log10 probability of each pair's byte after its context."""
+        levels = [(self.top + i, keys[0], chance) for i, (keys, chance) in enumerate(zip(self.nodes, self.chance))]
+        if self.above:
+            levels = [(i, keys[0], chance) for i, (keys, chance) in enumerate(zip(self.above.nodes, self.above.chance))] + levels
         total = np.zeros(len(pairs))
         for bit in range(8):
-            node = (pairs >> 8 << 8) | (1 << bit) | ((pairs & 255) >> (8 - bit))
-            one = ((pairs >> (7 - bit)) & 1).astype(bool)
-            chance = np.full(len(pairs), 0.5)
-            open_ = np.arange(len(pairs))
-            for depth in range(self.top, -1, -1):
-                keys = self.keys[depth]
-                if not len(open_) or not len(keys):
-                    continue
-                wanted = node[open_] & ((1 << 8 * (depth + 1)) - 1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = keys[at] == wanted
-                chance[open_[hit]] = self.ones[depth][at[hit]]
+            node, chance, open_ = _node(pairs, bit), np.full(len(pairs), 0.5), np.arange(len(pairs))
+            for depth, keys, chances in reversed(levels):
+                at, hit = _at(keys, node[open_] & ((1 << 8 * (depth + 1)) - 1))
+                chance[open_[hit]] = chances[at[hit]]
                 open_ = open_[~hit]
-            total += np.log10(np.where(one, chance, 1 - chance))
+                if not len(open_):
+                    break
+            total += np.log10(np.where((pairs >> (7 - bit)) & 1 == 1, chance, 1 - chance))
         return total
 
-    @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """Scores of the known pairs in a hash table, one pair a slot."""
-        bits = max(10, int(len(self.pairs)).bit_length() + 1)
-        keys, scores = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
-        slot = self._slot(self.pairs, bits)
-        keys[slot] = self.pairs
-        kept = keys[slot] == self.pairs
-        scores[slot[kept]] = self._bit_by_bit(self.pairs[kept])
-        return keys, scores, bits
-
-    @staticmethod
-    def _slot(pairs: np.ndarray, bits: int) -> np.ndarray:
-        return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).view(np.int64)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probabilities of normalised texts."""
-        pairs, first = _grams(texts)
-        keys, scores, bits = self._table
-        slot = self._slot(pairs, bits)
-        each = scores[slot].astype(float)
-        missed = np.flatnonzero(keys[slot] != pairs)
-        if len(missed):
-            rare, back = np.unique(pairs[missed], return_inverse=True)
-            each[missed] = self._bit_by_bit(rare)[back]
-        return np.add.reduceat(each, first)
-
 
 class _Tally:
     """Counts of whole numbers, kept small by merging."""
@@ -186,126 +183,189 @@ class _Tally:
         if sum(len(k) for k, _ in self.new) > 1_000_000:
             self.merge()
 
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([self.keys, *[k for k, _ in self.new]])
-        counts = np.concatenate([self.counts, *[c for _, c in self.new]])
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.diff(keys[order], prepend=keys[order][:1] - 1)) if len(keys) else order
-        self.keys = keys[order][first]
-        self.counts = np.add.reduceat(counts[order], first) if len(keys) else counts
+    def merge(self) -> None:
+        self.keys, self.counts = _sums(np.concatenate([self.keys, *[k for k, _ in self.new]]),
+                                       np.concatenate([self.counts, *[c for _, c in self.new]]))
         self.new = []
-        return self.keys, self.counts
+
+    def take(self):
+        """All counts in pieces; the tally starts anew."""
+        self.merge()
+        keys, counts = self.keys, self.counts
+        self.__init__()
+        for i in range(0, len(keys), 200_000):
+            yield keys[i: i + 200_000], counts[i: i + 200_000]
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """Rows (word, key, n): how often each word hash and each context and byte pair
-    occurs in ``texts``."""
+    """Rows (word, key, learned, seen): how often each word hash and each context
+    and byte pair occurs in the texts to learn from, and in all texts."""
     def tally(frames):
-        pairs, words = _Tally(), _Tally()
-        for frame in frames:
-            for _, run in by_bytes(frame["text"]):
-                pairs.add(_grams([_normal(t) for t in run])[0])
-                words.add(hash_words(run)[0].view(np.int64))
-                words.add(np.full(len(run), _END_WORD, np.int64))
-        for word, one in ((False, pairs), (True, words)):
-            keys, counts = one.merge()
-            for i in range(0, len(keys), 200_000):
-                yield pd.DataFrame({"word": word, "key": keys[i: i + 200_000], "n": counts[i: i + 200_000]})
-
-    return (texts.select("text").mapInPandas(tally, "word boolean, key long, n long")
-            .groupBy("word", "key").agg(F.sum("n").alias("n")))
-
+        tallies = {(word, learn): _Tally() for word in (False, True) for learn in (False, True)}
 
-def _tree(counts: DataFrame) -> ContextTree:
-    """The model from counts of full-depth pairs.
+        def taken(word, learn):
+            for keys, counts in tallies[word, learn].take():
+                yield pd.DataFrame({"word": word, "key": keys, "learned": counts if learn else 0, "seen": counts})
 
-    A task weighs the tree, which has at most ``CAPACITY`` pairs for each depth; the
-    driver only passes the finished nodes on.
-    """
-    tables = []
-    for depth in range(DEPTH + 1):
-        part = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        table = counts.groupBy(part.alias("key")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(CAPACITY)
-        tables.append(table.select(F.lit(depth).alias("depth"), "key", "n"))
-
-    def weigh(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["depth", "key"])
-        parts = [frame[frame["depth"] == depth] for depth in range(DEPTH + 1)]
-        tree = ContextTree([(t["key"].to_numpy(np.int64), t["n"].to_numpy(np.int64)) for t in parts])
-        rows = [pd.DataFrame({"depth": depth, "key": keys, "one": ones})
-                for depth, (keys, ones) in enumerate(zip(tree.keys, tree.ones))]
-        return pd.concat([*rows, pd.DataFrame({"depth": -1, "key": tree.pairs, "one": np.float32(0)})])
-
-    every = reduce(DataFrame.union, tables)
-    nodes = stored(every.groupBy().applyInPandas(weigh, "depth int, key long, one float"), "context-tree")
-    tree = ContextTree.__new__(ContextTree)
-    tree.top, tree.keys, tree.ones = DEPTH, [], []
-    for depth in range(-1, DEPTH + 1):
-        table = nodes.where(F.col("depth") == depth).select("key", "one").toArrow().to_pandas().sort_values("key")
-        if depth < 0:
-            tree.pairs = table["key"].to_numpy(np.int64)
-        else:
-            tree.keys.append(table["key"].to_numpy(np.int64))
-            tree.ones.append(table["one"].to_numpy(np.float32))
-    return tree
+        for frame in frames:
+            for learn, part in frame.groupby("learn"):
+                for _, run in by_bytes(part["text"]):
+                    tallies[False, learn].add(_grams([_normal(t) for t in run])[0])
+                    if learn:
+                        tallies[True, learn].add(hash_words(run)[0].view(np.int64))
+                        tallies[True, learn].add(np.full(len(run), _END_WORD, np.int64))
+            for at, one in tallies.items():
+                if len(one.keys) > TALLY_KEYS:
+                    yield from taken(*at)
+        for at in tallies:
+            yield from taken(*at)
+
+    return (texts.select("learn", "text").mapInPandas(tally, "word boolean, key long, learned long, seen long")
+            .groupBy("word", "key").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
+
+
+def _whole_subtrees(frames):
+    """Rows in pieces that hold all pairs of each of their two-byte contexts."""
+    waiting, held, enough = [], 0, SUBTREE_PAIRS
+    for frame in frames:
+        if not len(frame):
+            continue
+        waiting.append(frame)
+        held += len(frame)
+        if held >= enough:
+            every = pd.concat(waiting, ignore_index=True)
+            last = every["context"] == every["context"].iloc[-1]
+            if not last.all():
+                yield every[~last]
+            waiting, held = [every[last]], int(last.sum())
+            enough = max(SUBTREE_PAIRS, 2 * held)
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def score_pairs(counts: DataFrame) -> DataFrame:
+    """Rows (key, seen, worth): the log10 probability of every pair in ``counts``,
+    from how often each was ``learned``."""
+    context = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    placed = (counts.select("key", "learned", "seen", context.alias("context"))
+              .repartition("context").sortWithinPartitions("context"))
+
+    def subtrees(frame: pd.DataFrame) -> Levels:
+        known = frame[frame["learned"] > 0]
+        return Levels.of_pairs(known["key"].to_numpy(np.int64), known["learned"].to_numpy(np.int64), top=2)
+
+    def upwards(frames):
+        for frame in _whole_subtrees(frames):
+            tree = subtrees(frame)
+            keys, zeros, ones = tree.nodes[0]
+            node, zeros, ones, below = _sums(keys & 0xFFFF, zeros, ones, tree.evidence)
+            yield pd.DataFrame({"node": node, "zeros": zeros, "ones": ones, "below": below})
+
+    # At most 256 contexts of one byte with 255 nodes each.
+    first = (placed.mapInPandas(upwards, "node long, zeros double, ones double, below double").groupBy("node")
+             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow().to_pandas().sort_values("node"))
+    node, zeros, ones, below = [first[c].to_numpy() for c in first]
+    top = counts.sparkSession.sparkContext.broadcast(
+        Levels(0, [_sums(node & 0xFF, zeros, ones), (node, zeros, ones)], below).mix())
+
+    def downwards(frames):
+        for frame in _whole_subtrees(frames):
+            tree = subtrees(frame).mix(top.value)
+            yield pd.DataFrame({"key": frame["key"], "seen": frame["seen"], "worth": tree.score(frame["key"].to_numpy(np.int64))})
+
+    return placed.mapInPandas(downwards, "key long, seen long, worth double")
+
+
+class _Common:
+    """Values of frequent keys: a hash table with one key a slot, and a sorted list
+    for those that found their slot taken."""
+
+    def __init__(self, table: DataFrame):
+        found = table.select("key", "worth").toArrow().to_pandas().sort_values("key")
+        self.keys, self.worth = found["key"].to_numpy(np.int64), found["worth"].to_numpy(float)
+        self.bits = max(10, len(self.keys).bit_length() + 1)
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(self.keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 if it is not frequent, and whether it is."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        at = self.slots[self._slot(keys)]
+        hit = self.keys[at] == keys
+        missed = np.flatnonzero(~hit & (at >= 0))
+        at[missed], hit[missed] = _at(self.keys, keys[missed])
+        return np.where(hit, self.worth[at], 0.0), hit
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score,
-    bits_per_byte), one per document.
+    bits_per_byte), one per row of ``docs``.
 
     The model learns from rows where ``learn_from`` holds.  ``score`` and
     ``base_score`` are log10 probabilities by the context tree and by the word
     model; tokens are words and one end per text.  A null text counts as empty and
-    is an end alone.  Ids should be unique; other columns are not read.
+    is an end alone.  Rows with equal or null ids are scored each by itself; other
+    columns are not read.
     """
     spark = docs.sparkSession
-    texts = docs.select(column(docs, id_column).cast("long").alias("doc_id"), learn_from.alias("learn"),
+    texts = docs.select(column(docs, id_column).cast("long").alias("doc_id"), F.coalesce(learn_from, F.lit(False)).alias("learn"),
                         F.coalesce(column(docs, text_column), F.lit("")).cast("binary").alias("text"))
-    counts = stored(_count(texts.where("learn")), "language-counts")
-    words = counts.where("word").select("key", "n")
-    total, known = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    below = total + known + 1
-    # At most COMMON_WORDS words can have so large a share.
-    common = words.where(F.col("n") * COMMON_WORDS >= total).toArrow().to_pandas().sort_values("key")
-    sent = spark.sparkContext.broadcast((_tree(counts.where("not word")), common["key"].to_numpy(np.int64),
-                                         common["n"].to_numpy(np.int64)))
+    counts = stored(_count(texts), "language-counts")
+    words = counts.where("word")
+    total, known = (int(x or 0) for x in words.agg(F.sum("learned"), F.count("*")).first())
+    below = float(total + known + 1)
+    words = words.select("key", "seen", F.log10((F.col("learned") + 1) / F.lit(below)).alias("worth"))
+    pairs = stored(score_pairs(counts.where("not word")), "pair-scores")
+    all_pairs = int(pairs.agg(F.sum("seen")).first()[0] or 0)
+    # No more than COMMON_PAIRS pairs and COMMON_WORDS words can have so large a share.
+    sent = spark.sparkContext.broadcast((_Common(pairs.where(F.col("seen") * COMMON_PAIRS >= all_pairs)),
+                                         _Common(words.where(F.col("seen") * COMMON_WORDS >= total))))
 
     def score(frames):
-        tree, often, n_often = sent.value
-        worth = np.log10((n_often + 1) / below)
+        often_pairs, often_words = sent.value
         for frame in frames:
             for at, run in by_bytes(frame["text"]):
                 plain = [_normal(t) for t in run]
-                by_tree = tree.score(plain)
+                grams, begin = _grams(plain)
+                worth, hit = often_pairs.look_up(grams)
+                ends = np.append(begin[1:], len(grams))
                 hashes, first, _ = hash_words(run)
                 hashes = hashes.view(np.int64)
-                place = np.minimum(np.searchsorted(often, hashes), max(0, len(often) - 1))
-                hit = often[place] == hashes if len(often) else np.zeros(len(hashes), bool)
-                value = np.zeros(len(hashes) + 1)
-                np.cumsum(np.where(hit, worth[place] if len(often) else 0.0, 0.0), out=value[1:])
-                rows = [(value[b] - value[a], int(hit[a:b].sum()), int(b - a) + 1, hashes[a:b][~hit[a:b]])
-                        for a, b in zip(first[:-1], first[1:])]
-                out = pd.DataFrame(rows, columns=["common_score", "common_known", "n_tokens", "rare"])
-                yield out.assign(doc_id=frame["doc_id"].iloc[at: at + len(run)].to_numpy(), score=by_tree,
-                                 bits_per_byte=-by_tree * math.log2(10) / [len(t) for t in plain])
+                word_worth, word_hit = often_words.look_up(hashes)
+                yield pd.DataFrame({
+                    "doc_id": frame["doc_id"].iloc[at: at + len(run)].to_numpy(), "n_bytes": ends - begin,
+                    "n_tokens": np.diff(first) + 1, "pair_score": np.add.reduceat(worth, begin),
+                    "word_score": [word_worth[a:b].sum() for a, b in zip(first[:-1], first[1:])],
+                    "word_known": [int(word_hit[a:b].sum()) for a, b in zip(first[:-1], first[1:])],
+                    "rare_pairs": [grams[a:b][~hit[a:b]] for a, b in zip(begin, ends)],
+                    "rare_words": [hashes[a:b][~word_hit[a:b]] for a, b in zip(first[:-1], first[1:])]})
 
     parts = stored(texts.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, common_score double, common_known long, rare array<long>, "
-               "score double, bits_per_byte double"), "document-scores")
-    value = F.log10((F.coalesce(F.col("n"), F.lit(0)) + 1) / F.lit(float(below)))
-    rare = (parts.select("doc_id", F.explode("rare").alias("key")).groupBy("doc_id", "key").agg(F.count("*").alias("times"))
-            .join(words, "key", "left").groupBy("doc_id")
-            .agg(F.sum(F.col("times") * value).alias("rare_score"),
-                 F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known")))
-    ends = words.where(F.col("key") == _END_WORD).agg(F.max("n")).first()[0] or 0
-    return parts.join(rare, "doc_id", "left").select(
+        score, "doc_id long, n_bytes long, n_tokens long, pair_score double, word_score double, word_known long, "
+               "rare_pairs array<long>, rare_words array<long>").withColumn("row", F.monotonically_increasing_id()),
+        "document-scores")
+    rare = (parts.select("row", F.lit(False).alias("word"), F.explode("rare_pairs").alias("key"))
+            .union(parts.select("row", F.lit(True), F.explode("rare_words")))
+            .join(pairs.select(F.lit(False).alias("word"), "key", "worth").union(words.select(F.lit(True), "key", "worth")),
+                  ["word", "key"], "left")
+            .groupBy("row").agg(
+                F.sum(F.when(~F.col("word"), F.col("worth"))).alias("rare_pair_score"),
+                F.sum(F.when(F.col("word"), F.coalesce("worth", F.lit(-math.log10(below))))).alias("rare_word_score"),
+                F.count(F.when(F.col("word"), F.col("worth"))).alias("rare_known")))
+    end = words.where(F.col("key") == _END_WORD).first()
+    score = F.col("pair_score") + F.coalesce("rare_pair_score", F.lit(0.0))
+    return parts.drop("rare_pairs", "rare_words").join(rare, "row", "left").select(
         "doc_id", "n_tokens",
-        (F.col("common_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("word_known") + F.coalesce("rare_known", F.lit(0)) + int(end is not None)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + math.log10((ends + 1) / below)).alias("base_score"),
-        "score", "bits_per_byte")
+        (F.col("word_score") + F.coalesce("rare_word_score", F.lit(0.0))
+         + (end["worth"] if end else -math.log10(below))).alias("base_score"),
+        score.alias("score"), (-score * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

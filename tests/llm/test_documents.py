@@ -165,16 +165,29 @@ def test_scores_are_probabilities_and_match_the_word_model(docs):
         assert r.score <= 0
 
 
+def whole_tree(texts):
+    keys, n = np.unique(context_tree._grams(texts)[0], return_counts=True)
+    return keys, context_tree.Levels.of_pairs(keys, n, top=0).mix()
+
+
 def test_bytes_after_a_context_sum_to_one():
-    keys, n = np.unique(context_tree._grams([b"abracadabra abracadabra\n", b"alakazam\n"])[0], return_counts=True)
-    counts = []
-    for depth in range(context_tree.DEPTH + 1):
-        short, back = np.unique(keys & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        counts.append((short, np.bincount(back, n).astype(np.int64)))
-    tree = context_tree.ContextTree(counts)
-    for context in (b"dabra", b"zzzzz", b"xxlak"):
+    _, tree = whole_tree([b"abracadabra abracadabra\n", b"alakazam\n"])
+    for context in (b"adabra", b"zzzzzz", b"xxxlak"):
         pairs = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** tree._bit_by_bit(pairs)).sum() == pytest.approx(1, abs=1e-4)
+        assert (10 ** tree.score(pairs)).sum() == pytest.approx(1, abs=1e-9)
+
+
+def test_spread_tree_and_rare_pairs_score_as_one_tree_does(docs, monkeypatch):
+    # Nearly every pair and word is then found by the join.
+    monkeypatch.setattr(context_tree, "COMMON_PAIRS", 50)
+    monkeypatch.setattr(context_tree, "COMMON_WORDS", 20)
+    monkeypatch.setattr(context_tree, "SUBTREE_PAIRS", 100)
+    plain = [context_tree._normal((t or "").encode()) for t in TEXTS]
+    _, tree = whole_tree(plain[::2])
+    rows = by_id(context_tree.score_documents(docs, F.col("doc_id") % 2 == 0))
+    for i, text in enumerate(plain):
+        assert rows[i].score == pytest.approx(tree.score(context_tree._grams([text])[0]).sum(), rel=1e-9)
+    test_scores_are_probabilities_and_match_the_word_model(docs)
 
 
 def test_languages_of_held_out_texts(spark, small):
