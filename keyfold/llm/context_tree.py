@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from keyfold.llm.common import by_bytes, column, in_part, read, stored
 from keyfold.llm.words import hash_words
 
-DEPTH = 6
+DEPTH = 5
 # A pair or word with at least this share of all is looked up inside the tasks, so
 # there are at most so many; a join finds the others.
-COMMON_PAIRS = 1 << 20
+COMMON_PAIRS = 1 << 22
 COMMON_WORDS = 1 << 18
 # Distinct pairs or words that a task counts before it passes them on.
 TALLY_KEYS = 3_000_000
@@ -280,9 +280,9 @@ class _Common:
     """Values of frequent keys: a hash table with one key a slot, and a sorted list
     for those that found their slot taken."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, narrow: bool = False):
         found = table.select("key", "worth").toArrow().to_pandas().sort_values("key")
-        self.keys, self.worth = found["key"].to_numpy(np.int64), found["worth"].to_numpy(float)
+        self.keys, self.worth = found["key"].to_numpy(np.int64), found["worth"].to_numpy(np.float32 if narrow else float)
         self.bits = max(10, len(self.keys).bit_length() + 1)
         self.slots = np.full(1 << self.bits, -1, np.int32)
         self.slots[self._slot(self.keys)] = np.arange(len(self.keys))
@@ -323,7 +323,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     pairs = stored(score_pairs(counts.where("not word")), "pair-scores")
     all_pairs = int(pairs.agg(F.sum("seen")).first()[0] or 0)
     # No more than COMMON_PAIRS pairs and COMMON_WORDS words can have so large a share.
-    sent = spark.sparkContext.broadcast((_Common(pairs.where(F.col("seen") * COMMON_PAIRS >= all_pairs)),
+    sent = spark.sparkContext.broadcast((_Common(pairs.where(F.col("seen") * COMMON_PAIRS >= all_pairs), narrow=True),
                                          _Common(words.where(F.col("seen") * COMMON_WORDS >= total))))
 
     def score(frames):
@@ -339,7 +339,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
                 word_worth, word_hit = often_words.look_up(hashes)
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[at: at + len(run)].to_numpy(), "n_bytes": ends - begin,
-                    "n_tokens": np.diff(first) + 1, "pair_score": np.add.reduceat(worth, begin),
+                    "n_tokens": np.diff(first) + 1, "pair_score": np.add.reduceat(worth.astype(float), begin),
                     "word_score": [word_worth[a:b].sum() for a, b in zip(first[:-1], first[1:])],
                     "word_known": [int(word_hit[a:b].sum()) for a, b in zip(first[:-1], first[1:])],
                     "rare_pairs": [grams[a:b][~hit[a:b]] for a, b in zip(begin, ends)],
