@@ -231,7 +231,7 @@ def _touch_all(df: DataFrame) -> Column:
 
 def first_row(order: Sequence, payload: Sequence[str]) -> Column:
     """Struct whose ``min`` over a frame is the frame's first row."""
-    return F.struct(*[F.col(o).alias(f"o{i}") if isinstance(o, str) else o.alias(f"o{i}")
+    return F.struct(*[F.col(o).alias(f"_order{i}") if isinstance(o, str) else o.alias(f"_order{i}")
                       for i, o in enumerate(order)],
                     *[F.col(p).alias(p) for p in payload])
 
@@ -239,8 +239,8 @@ def first_row(order: Sequence, payload: Sequence[str]) -> Column:
 def min_by_row(value: Column, order: Sequence, payload: Sequence[str]) -> Column:
     """Struct whose ``min`` is the row with the smallest ``value``, the
     earliest in ``order`` on a tie; null when ``value`` is null."""
-    s = F.struct(value.alias("v"),
-                 *[(F.col(o) if isinstance(o, str) else o).alias(f"o{i}")
+    s = F.struct(value.alias("_value"),
+                 *[(F.col(o) if isinstance(o, str) else o).alias(f"_order{i}")
                    for i, o in enumerate(order)],
                  *[F.col(p).alias(p) for p in payload])
     return F.when(value.isNotNull(), s)
@@ -251,6 +251,19 @@ def max_by_row(value: Column, order: Sequence, payload: Sequence[str]) -> Column
     return min_by_row(-value, order, payload)
 
 
+def largest_row(df: DataFrame, value: str, order: Sequence[str], payload: Sequence[str]) -> Column:
+    """Struct whose ``max`` is the row with the largest ``value`` of any type, the
+    earliest in ``order`` on a tie.  A null is smaller than any value.  The order
+    columns are whole numbers, times or dates."""
+    types = dict(df.dtypes)
+
+    def backwards(name: str) -> Column:
+        whole = types[name] in ("tinyint", "smallint", "int", "bigint")
+        return F.bitwise_not(F.col(name) if whole else _ordering_number(df, name))
+    return F.struct(F.col(value).alias("_value"), *[backwards(o).alias(f"_order{i}") for i, o in enumerate(order)],
+                    *[F.col(p).alias(p) for p in payload])
+
+
 # ---------------------------------------------------------------------------
 # The student reducer: a doubling 32-bit fold on integers, concatenation on
 # strings.  Both are combined per bucket like the aggregates above.
@@ -510,10 +523,11 @@ def rolling_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], field,
 
 def _rolling_by(df, keys, order, field, largest, seq, bucket_rows):
     name = _field_name(df, field)
-    value = F.col(name)
-    held = (max_by_row if largest else min_by_row)(value, order, df.columns)
-    out = running(df, keys, order, [Running("_held", "min", held)], seq=seq,
-                  bucket_rows=bucket_rows)
+    if largest:
+        held = Running("_held", "max", F.when(F.col(name).isNotNull(), largest_row(df, name, order, df.columns)))
+    else:
+        held = Running("_held", "min", min_by_row(F.col(name), order, df.columns))
+    out = running(df, keys, order, [held], seq=seq, bucket_rows=bucket_rows)
     return out.select(*[F.col(f"_held.{c}").alias(c) for c in df.columns], seq)
 
 

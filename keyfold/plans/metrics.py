@@ -171,6 +171,61 @@ def memory_alerts(spark: SparkSession, tables_dir: str, threshold: float = 90.0)
             .select(*MESSAGE_KEY, "host_ip", "cluster", "event_time", used.alias("used_percent")))
 
 
+def incidents(points: DataFrame, threshold: float = 90.0) -> DataFrame:
+    """One row per host and unbroken run of readings at or above ``threshold``.
+
+    ``points`` has host_ip, event_time and value.  A run and the low reading that
+    ends it have equally many low readings before them, which makes them one group.
+    """
+    readings = points.groupBy("host_ip", "event_time").agg(F.max("value").alias("value"))
+    high = F.col("value") >= threshold
+    lows = rolling.Running("_lows", "sum", F.when(high, 0).otherwise(1).cast("bigint"), exclusive=True)
+    steps = rolling.running(readings, ["host_ip"], ["event_time"], [lows])
+    time = F.when(high, F.col("event_time"))
+    peak = F.max(F.when(high, F.struct("value", (-F.unix_micros("event_time")).alias("back"), "event_time")))
+    return (steps.groupBy("host_ip", F.coalesce("_lows", F.lit(0)).alias("_run"))
+            .agg(F.min(time).alias("started_at"), F.max(time).alias("last_high_at"),
+                 F.min(F.when(~high, F.col("event_time"))).alias("ended_at"), F.count(time).alias("readings"), peak.alias("_peak"))
+            .where("readings > 0")
+            .select("host_ip", "started_at", "last_high_at", "ended_at", "readings",
+                    F.col("_peak.value").alias("peak_percent"), F.col("_peak.event_time").alias("peak_at")))
+
+
+def _used_percent(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    return (decoded_metrics(spark, tables_dir).withColumn("value", F.col("fields").getItem("used_percent"))
+            .where((F.col("kind") == kind) & F.col("host_ip").isNotNull() & F.col("value").isNotNull()))
+
+
+def memory_incidents(spark: SparkSession, tables_dir: str, threshold: float = 90.0) -> DataFrame:
+    """Periods in which a host's memory use stayed high."""
+    return incidents(_used_percent(spark, tables_dir, "mem"), threshold)
+
+
+def fill_forecast(points: DataFrame) -> DataFrame:
+    """Least-squares trend of ``value`` (percent used) per host and path, and the days
+    from the last point until it reaches 100.  A trend needs two different times."""
+    day = F.unix_micros("event_time") / 86_400e6
+    trend = (points.groupBy("host_ip", "path")
+             .agg(F.count("*").alias("points"), F.regr_slope("value", day).alias("_slope"), F.avg(day).alias("_day"),
+                  F.avg("value").alias("_mean"), F.min("value").alias("_least"), F.max("value").alias("_most"),
+                  F.min("event_time").alias("_first"), F.max("event_time").alias("last_time"))
+             .where(F.col("_first") < F.col("last_time")))
+    flat = F.col("_least") == F.col("_most")
+    last = F.unix_micros("last_time") / 86_400e6
+    fitted = trend.withColumn("slope_per_day", F.when(flat, 0.0).otherwise(F.col("_slope"))).withColumn(
+        "level", F.when(flat, F.col("_least")).otherwise(F.col("_mean") + F.col("_slope") * (last - F.col("_day"))))
+    days = F.when(F.col("level") >= 100, 0.0).when(F.col("slope_per_day") > 0.001, (100 - F.col("level")) / F.col("slope_per_day"))
+    return fitted.select("host_ip", "path", "points", "slope_per_day", "last_time", "level", days.alias("days_to_full"))
+
+
+def disk_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many days each disk is full.  Points whose event time is over a day from
+    their arrival are in another unit or wrong, and are left out."""
+    points = _used_percent(spark, tables_dir, "disk").withColumn("path", F.col("tags").getItem("path"))
+    apart = F.abs(F.unix_micros("timestamp") - F.unix_micros("event_time"))
+    return fill_forecast(points.where(F.col("path").isNotNull() & (apart <= 86_400_000_000)))
+
+
 def metric_tag_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     tags = (decoded_metrics(spark, tables_dir).where(F.col("tags").isNotNull())
             .select(F.explode("tags").alias("tag", "value")))

@@ -9,7 +9,7 @@ reason instead of becoming rows of zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import (
@@ -21,7 +21,7 @@ from keyfold.functions import (
     student_line,
 )
 from keyfold.operators import rolling, transforms
-from keyfold.session import fresh_dir, read_table
+from keyfold.session import fresh_dir, read_table, work_dir
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 STUDENT = ["id", "name", "password", "age"]
@@ -326,6 +326,17 @@ def rolling_max_by_age(spark: SparkSession, tables_dir: str,
                          rolling.max_by_row(F.col("age").cast("bigint"), ARRIVAL, _HELD), bucket_rows)
 
 
+def rolling_max_by_name(spark: SparkSession, tables_dir: str,
+                        bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """The whole row with the largest name so far (by code point, null smallest)."""
+    rows, sample = _keyed_pair(spark, tables_dir)
+    held = rolling.Running("_held", "max", rolling.largest_row(rows, "name", ARRIVAL, _HELD))
+    out = rolling.running(rows, ["key_age"], ARRIVAL, [held], bucket_rows=bucket_rows,
+                          stats_input=sample, stats_fraction=STATS_SAMPLE)
+    return out.select(*_ROLL_OUT, F.col("_held.partition").alias("held_partition"),
+                      F.col("_held.offset").alias("held_offset"), *[F.col(f"_held.{f}").alias(f) for f in STUDENT])
+
+
 ROLLING_REDUCE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
                          "id int, name string, password string, age int, key_age int, seq bigint")
 
@@ -365,6 +376,85 @@ def student_age_changes(spark: SparkSession, tables_dir: str,
                     F.col("_prev.offset").alias("previous_offset")))
 
 
+def versions_of_students(rows: DataFrame, bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """One row per version of a student: a run of messages with equal name, password
+    and age, where a null name or password keeps the last known one.
+
+    A student with very many messages is split over several tasks, and versions meet
+    the next one by (id, version), so no task holds all of a student.
+    """
+    spark = rows.sparkSession
+    work_dir(spark)
+    rows = rows.select("id", *ARRIVAL, "name", "password", "age").checkpoint()
+    last = {c: F.when(F.col(c).isNotNull(), F.struct(*ARRIVAL, c)) for c in ("name", "password")}
+    last["age"] = F.struct(*ARRIVAL, "age")
+    steps = rolling.running(
+        rows, ["id"], ARRIVAL,
+        [rolling.Running(f"{when}_{c}", "max", x, exclusive=when == "old") for c, x in last.items() for when in ("old", "new")],
+        seq="first_seq", bucket_rows=bucket_rows)
+    same = [F.col(f"old_{c}.{c}").eqNullSafe(F.col(f"new_{c}.{c}")) for c in last]
+    opened = (steps.where(F.col("old_age").isNull() | ~(same[0] & same[1] & same[2]))
+              .select("id", "first_seq", F.col("timestamp").alias("valid_from"),
+                      *[F.col(f"new_{c}.{c}").alias(c) for c in last]).checkpoint())
+    versions = rolling.running(opened, ["id"], ["first_seq"], [], seq="version", bucket_rows=bucket_rows).checkpoint()
+    later = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"),
+                            F.col("first_seq").alias("next_seq"))
+    totals = rows.groupBy("id").agg(F.count("*").alias("total"))
+    return (versions.join(later, ["id", "version"], "left").join(totals, "id")
+            .select("id", "version", "name", "password", "age", "valid_from", "valid_to",
+                    (F.coalesce("next_seq", F.col("total") + 1) - F.col("first_seq")).alias("messages")))
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student's versions of name, password and age with their valid time."""
+    return versions_of_students(decoded_students(spark, tables_dir, with_time=True).where(F.col("id") > 0))
+
+
+def merge_students(table: DataFrame, latest: DataFrame) -> DataFrame:
+    """``table`` with the age and the non-null name and password of ``latest`` where
+    the ids are equal, and a row for each student it lacks.  ``action`` tells which
+    rows were inserted, updated or kept."""
+    new = latest.select(F.col("id").cast("bigint").alias("_id"), *[F.col(c).alias(f"_{c}") for c in ("name", "password", "age")])
+    both = table.withColumn("_stored", F.lit(True)).join(new, F.col("id") == F.col("_id"), "full_outer")
+    known = F.col("_id").isNotNull()
+    merged = {c: F.coalesce(f"_{c}", c) for c in ("name", "password")}
+    merged["age"] = F.when(known, F.col("_age")).otherwise(F.col("age"))
+    changed = ~(merged["name"].eqNullSafe(F.col("name")) & merged["password"].eqNullSafe(F.col("password"))
+                & merged["age"].eqNullSafe(F.col("age")))
+    return both.select(
+        F.coalesce("id", "_id").alias("id"), *[c.alias(name) for name, c in merged.items()], "class_code", "created_at",
+        F.when(F.col("_stored").isNull(), "inserted").when(changed, "updated").otherwise("kept").alias("action"))
+
+
+def upsert_students_into_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the latest state of all students in the topic into the table, write the
+    merged table to a new folder and return it."""
+    path = out_dir or fresh_dir(spark, "merged-students")
+    merge_students(read_table(spark, tables_dir, "student_table"), latest_student_per_id(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def behind_earlier_polls(messages: DataFrame, minutes: int = 15) -> DataFrame:
+    """Messages stamped more than ``minutes`` before the latest one that an earlier
+    poll brought from the same partition."""
+    part = ["topic", "partition"]
+    before = Window.partitionBy(*part).orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and poll.
+    polls = (messages.groupBy(*part, "polled_at").agg(F.max("timestamp").alias("latest"))
+             .select(*part, "polled_at", F.max("latest").over(before).alias("seen")))
+    return (messages.join(polls, [*part, "polled_at"])
+            .where(F.col("timestamp") < F.col("seen") - F.expr(f"INTERVAL {minutes} MINUTES")))
+
+
+def student_stream_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that a windowed stream drops when it reads one poll at a time."""
+    polled = decode_students(read_table(spark, tables_dir, "student_polls"))
+    late = behind_earlier_polls(only_decoded(polled, [*MESSAGE_KEY, "polled_at", "timestamp", "age"]))
+    behind = F.floor((F.unix_micros("seen") - F.unix_micros("timestamp")) / 1000)
+    return late.select(*MESSAGE_KEY, "polled_at", "timestamp", "seen", behind.alias("lateness_ms"),
+                       F.col("age").alias("key_age"), F.window("timestamp", "10 seconds")["start"].alias("window_start"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what some of these jobs return; the tests compare with it.

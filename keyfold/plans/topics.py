@@ -128,6 +128,42 @@ def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
                         all_topic_rows(spark, tables_dir))
 
 
+def _with_running(commits: DataFrame, rows: DataFrame, at_commit, at_row, agg: rolling.Running) -> DataFrame:
+    """``commits`` with ``agg`` over the rows of their partition that come no later
+    on a common number line."""
+    names = [f.name for f in commits.schema.fields if f.name not in PARTITION]
+    line = (rows.select(*PARTITION, at_row.alias("_at"), F.lit(0).alias("_late"), "offset", "timestamp")
+            .unionByName(commits.select(*PARTITION, at_commit.alias("_at"), F.lit(1).alias("_late"),
+                                        F.struct(*names).alias("_commit")), allowMissingColumns=True))
+    out = rolling.running(line, PARTITION, ["_at", "_late"], [agg], seq="_seq")
+    return out.where("_late = 1").select(*PARTITION, "_commit.*", agg.name)
+
+
+def lag_at_commits(commits: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each distinct commit, how far its group trailed the partition when it was
+    made, in messages and in time.
+
+    The end of the partition is a running maximum along time.  The oldest unread
+    message is a running minimum from the last offset down to the committed one; if it
+    is younger than the commit, all unread ones are.
+    """
+    rows = rows.select(*PARTITION, "offset", "timestamp")
+    ended = _with_running(distinct_commits(commits), rows, F.unix_micros("commit_time"), F.unix_micros("timestamp"),
+                          rolling.Running("_last", "max", F.col("offset")))
+    found = _with_running(ended, rows, -F.col("committed_offset"), -F.col("offset"),
+                          rolling.Running("_oldest", "min", F.col("timestamp")))
+    found = found.withColumn("oldest_unread", F.when(F.col("_oldest") <= F.col("commit_time"), F.col("_oldest")))
+    end = F.col("_last") + 1
+    return found.select(
+        "group_id", *PARTITION, "commit_time", "committed_offset", end.alias("end_offset"),
+        (end - F.col("committed_offset")).alias("lag"), "oldest_unread",
+        ((F.unix_micros("commit_time") - F.unix_micros("oldest_unread")) / 1e6).alias("wait_seconds"))
+
+
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lag_at_commits(read_table(spark, tables_dir, "offset_commits"), all_topic_rows(spark, tables_dir))
+
+
 def drop_redeliveries(rows: DataFrame, window_minutes: int = 10) -> DataFrame:
     """Drop producer-retry copies: a row is a copy when its partition holds,
     at a smaller offset and within ``window_minutes`` of its timestamp, a
