@@ -29,11 +29,13 @@ METRIC_FIELDS = ("name", "timestamp", "fields", "tags")
 REASONS = ("null", "empty", "malformed", "not_object", "repeated_field", "bad_number")
 # Metric messages share the first five and then test their own fields.
 METRIC_REASONS = ("null", "empty", "malformed", "not_object", "repeated_field",
-                  "bad_timestamp", "bad_fields", "bad_tags")
+                  "bad_name", "bad_timestamp", "bad_fields", "bad_tags")
 
 _INT_TEXT = r"^-?[0-9]+$"
 _NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 _BLANK = r"(?U)^\s*$"
+# Text that may have been a number, a truth value, an object or an array in JSON.
+_NOT_PLAIN = r"^(-?[0-9]|true$|false$|\{|\[)"
 
 
 def _mark(text: Column) -> Column:
@@ -140,6 +142,23 @@ def _nested_map(txt: Column) -> Column:
     return F.from_json(txt, "map<string,string>", STRICT_JSON)
 
 
+def _json_types(txt: Column, key: Column | None = None) -> Column:
+    """The JSON types of an object's values, or of those whose key is ``key``
+    ignoring case.  Costs a parse, so it is asked only where text is in doubt."""
+    entries = F.from_json(txt, "map<string,variant>", STRICT_JSON)
+    if key is not None:
+        entries = F.map_filter(entries, lambda k, v: F.lower(k) == key)
+    return F.transform(F.map_values(entries), lambda v: F.schema_of_variant(v))
+
+
+def _is_nested_object(key: str, text_col: str) -> Column:
+    """Whether the field is absent, null or an object; quoted text of an object isn't
+    one.  The typed pass has already told for keys in lower case."""
+    plain = F.col(text_col).isNull() | F.map_contains_key("_obj", key)
+    return F.when(plain, True).otherwise(
+        F.exists(_json_types(F.col("text"), F.lit(key)), lambda t: t.startswith("OBJECT")))
+
+
 def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
     """Decode metric points; adds ``text``, ``name``, ``timestamp_ms``,
     ``event_time``, ``fields`` (map<string,double>), ``tags``
@@ -163,13 +182,19 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
               .withColumn("_fields_raw", _nested("fields", "_fields_txt"))
               .withColumn("_tags", _nested("tags", "_tags_txt")))
     ts_ok = _int_text_ok(F.col("_ts"), "bigint")
-    fields_ok = F.col("_fields_txt").isNull() | F.col("_fields_raw").isNotNull()
-    tags_ok = F.col("_tags_txt").isNull() | F.col("_tags").isNotNull()
+    name_ok = F.when(F.col("_name").rlike(_NOT_PLAIN), F.exists(
+        _json_types(F.col("text"), F.lit("name")), lambda t: t == "STRING")).otherwise(True)
+    fields_ok = F.col("_fields_txt").isNull() | (F.col("_fields_raw").isNotNull() & _is_nested_object("fields", "_fields_txt"))
+    nested = F.exists(F.map_values("_tags"), lambda x: F.coalesce(x.rlike(r"^[\[{]"), F.lit(False)))
+    flat_tags = F.when(nested, ~F.exists(_json_types(F.col("_tags_txt")), lambda t: t.rlike("^(OBJECT|ARRAY)"))).otherwise(True)
+    tags_ok = F.col("_tags_txt").isNull() | (
+        F.col("_tags").isNotNull() & _is_nested_object("tags", "_tags_txt") & flat_tags)
     reason = (F.when(v.isNull(), F.lit("null"))
               .when(F.col("text").rlike(_BLANK), F.lit("empty"))
               .when(obj.isNull(), F.when(_is_single_value(F.col("text")), F.lit("not_object"))
                     .otherwise(F.lit("malformed")))
               .when(F.col("_rep"), F.lit("repeated_field"))
+              .when(~name_ok, F.lit("bad_name"))
               .when(~ts_ok, F.lit("bad_timestamp"))
               .when(~fields_ok, F.lit("bad_fields"))
               .when(~tags_ok, F.lit("bad_tags")))

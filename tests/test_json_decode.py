@@ -136,3 +136,16 @@ def test_only_numeric_text_becomes_a_double(spark):
     value = '{"name":"m","timestamp":1,"fields":{"a":"NaN","b":"1d","c":"Infinity","d":"1.5e3","e":-2,"f":"x"},"tags":{}}'
     row = decode_metrics(topic_rows(spark, [value])).first()
     assert row.fields == {"a": None, "b": None, "c": None, "d": 1500.0, "e": -2.0, "f": None}
+
+
+def test_metric_names_and_maps_have_their_json_types(spark):
+    """Made-up messages whose values have other types, or only look as if they had."""
+    cases = {
+        '{"name":5}': "bad_name", '{"Name":{"a":1}}': "bad_name", '{"name":"5"}': None, '{"NAME":"{x"}': None, '{"name":null}': None,
+        '{"tags":{"a":{"b":1}}}': "bad_tags", '{"tags":{"a":[1]}}': "bad_tags", '{"Tags":{"a":[1]}}': "bad_tags",
+        '{"tags":{"a":"{b","c":null}}': None, '{"Tags":{"a":"[1]"}}': None,
+        '{"Fields":"{\\"a\\":1}"}': "bad_fields", '{"Fields":{"a":1}}': None, '{"fields":"{\\"a\\":1}"}': "bad_fields",
+        '{"TAGS":"{\\"a\\":1}"}': "bad_tags", '{"Tags":null,"Fields":null}': None,
+    }
+    rows = decode_metrics(topic_rows(spark, list(cases))).orderBy("offset").collect()
+    assert {r.text: r.reason for r in rows} == cases
