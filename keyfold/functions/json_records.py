@@ -115,12 +115,23 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
     return (staged
             .withColumn("reason", reason)
             .withColumn("id", F.coalesce(F.col("_id").try_cast("int"), F.lit(0)))
-            .withColumn("name", F.col("_name"))
-            .withColumn("password", F.col("_password"))
+            .withColumn("name", _as_written("name"))
+            .withColumn("password", _as_written("password"))
             .withColumn("age", F.coalesce(F.col("_age").try_cast("int"), F.lit(0)))
             .drop("_obj", "_fm", "_id", "_name", "_password", "_age", "_rep"))
 
 
+def _as_written(field: str) -> Column:
+    """A text field's value, where a number keeps its digits: the parser alone turns
+    ``1.50`` into ``1.5``."""
+    value = F.col(f"_{field}")
+    written = F.regexp_extract("text", rf'(?i)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike("[.eE]")
+    same = F.when(number, written.try_cast("double") == value.try_cast("double"))
+    in_doubt = F.when(same, ~F.exists(_json_types(F.col("text"), F.lit(field)), lambda t: t == "STRING"))
+    return F.when(in_doubt, written).otherwise(value)
+
+
 def _int_text_ok(txt: Column, type_name: str) -> Column:
     return txt.isNull() | (txt.rlike(_INT_TEXT) & txt.try_cast(type_name).isNotNull())
 

@@ -57,18 +57,39 @@ def student_line(id_col="id", name="name", password="password", age="age") -> Co
         _col(id_col), _col(name), _col(password), _col(age))
 
 
-def map_text(m) -> Column:
+def double_text(c) -> Column:
+    """A double as Java writes it, with the fewest digits that read back to it.
+
+    The JVM itself writes a few values with too many (1.0E23 as
+    9.999999999999999E22), so long ones are tried with 15 and 16 digits.
+    """
+    value = _col(c)
+    text = value.cast("string")
+
+    def reads_back(form: str) -> Column:
+        shorter = F.format_string(form, value)
+        return F.when(shorter.try_cast("double") == value, shorter)
+    short = F.coalesce(reads_back("%.14e"), reads_back("%.15e"))
+    # Trailing zeros go, but one digit stays after the point.
+    plain = F.regexp_replace(short.try_cast("decimal(38,19)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    power = F.concat(F.regexp_extract(short, r"^(-?[0-9]\.[0-9]+?)0*e", 1), F.lit("E"),
+                     F.regexp_extract(short, "e(.*)$", 1).cast("int").cast("string"))
+    size = F.abs(value)
+    return (F.when((F.length(text) <= 16) | F.isnan(value) | (size == float("inf")), text)
+            .otherwise(F.coalesce(F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(power), text)))
+
+
+def map_text(m, value_text=lambda value: value.cast("string")) -> Column:
     """Render a map as ``{k1=v1, k2=v2}`` in ascending key order.
 
     Keys sort by code point (Spark compares UTF-8 bytes, which orders the
-    same way).  A null map or value is written ``null``; doubles are written
-    as Java's ``Double.toString`` does, which is what Spark's cast produces.
+    same way).  A null map or value is written ``null``.
     """
     m = _col(m)
     entries = F.array_sort(F.map_entries(m))
     body = F.array_join(
         F.transform(entries, lambda e: F.concat(
-            e["key"], F.lit("="), F.coalesce(e["value"].cast("string"), F.lit("null")))),
+            e["key"], F.lit("="), F.coalesce(value_text(e["value"]), F.lit("null")))),
         ", ")
     return F.when(m.isNull(), F.lit("null")).otherwise(F.concat(F.lit("{"), body, F.lit("}")))
 
@@ -78,5 +99,5 @@ def metric_line(name="name", timestamp_ms="timestamp_ms", fields="fields", tags=
     return F.concat(
         F.lit("Metric{name='"), F.coalesce(_col(name), F.lit("null")),
         F.lit("', timestamp='"), _col(timestamp_ms).cast("string"),
-        F.lit("', fields="), map_text(fields),
+        F.lit("', fields="), map_text(fields, double_text),
         F.lit(", tags="), map_text(tags), F.lit("}"))

@@ -8,19 +8,20 @@ sort and scan it alone.
 
 ``running`` splits each key into *buckets* of consecutive rows instead:
 
-1. A small per-key aggregate (count, first and last order time) decides how
-   many buckets a key needs (``ceil(rows / bucket_rows)``) and cuts its time
-   range evenly, so the bucket id is a monotone function of the first order
-   column.  Small keys get one bucket; a hot key is split.
+1. A small per-key aggregate (count and quantiles of the first order column)
+   decides how many buckets a key needs (``ceil(rows / bucket_rows)``) and where
+   they end, so the bucket id is a monotone function of that column.  Small keys get one bucket; a hot key is split.
 2. A window over ``(key, bucket)`` computes the bucket-local running values.
    This is the only full-data shuffle.
-3. Per-bucket totals (computed on the already-partitioned local result, so
-   no new exchange) are turned into exclusive prefixes over the buckets of a
+3. Per-bucket totals (a second read of the input, combined before its small
+   shuffle) are turned into exclusive prefixes over the buckets of a
    key.  That table has one row per bucket, so it is small.
 4. Local values are combined with the bucket prefix (``+``, ``least``,
-   ``greatest``).  The prefix table is checkpointed and counted; it is
-   broadcast when that count is small, and shuffled to the local side's
-   partitioning otherwise.
+   ``greatest``).  Adaptive execution broadcasts the prefix table when its
+   measured size is small, and shuffles it otherwise.
+
+The input is read three times, so callers store costly inputs first
+(``session.materialized``).
 
 Any aggregate that combines associatively works: counts, sums, minima,
 maxima, and min-by / max-by / first-row expressed as ``min`` over structs.
@@ -47,6 +48,9 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 # Output bytes per bucket for running concatenations (see assign_buckets).
 DEFAULT_BUCKET_BYTES = 64 << 20
 
+# Text that a caller's reducer emits at a time.
+OUTPUT_BYTES = 32 << 20
+
 # Fewest rows per bucket when splitting by output bytes: every bucket carries
 # the text of all earlier buckets as its prefix, so at least 16 rows per
 # bucket keep those prefixes under about 1/16 of the output.
@@ -137,7 +141,7 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     growth = F.avg(growth_bytes) if growth_bytes is not None else F.lit(0.0)
     rows = F.count(F.lit(1)) / F.lit(float(stats_fraction))
     stats = (source.groupBy(KEY)
-             .agg(rows.alias("_rn"),                   F.percentile_approx("_rv", [i / SPLIT_POINTS for i in range(SPLIT_POINTS + 1)], 10_000).alias("_rq"),
+             .agg(rows.alias("_rn"), F.percentile_approx("_rv", [i / SPLIT_POINTS for i in range(SPLIT_POINTS + 1)], 10_000).alias("_rq"),
                   growth.alias("_rg"))
              .withColumn("_rnb", F.greatest(
                  F.lit(1), F.ceil(F.col("_rn") / F.lit(bucket_rows)),
@@ -216,19 +220,6 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Iterable[
     return out.drop(*helper)
 
 
-def _touch_all(df: DataFrame) -> Column:
-    """A cheap value that depends on every column (maps and arrays through
-    their size), so column pruning keeps all of them below an exchange."""
-    plain, sized = [], []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        (sized if field.dataType.typeName() in ("map", "array") else plain).append(c)
-    value = F.xxhash64(*plain) if plain else F.lit(0).cast("bigint")
-    for c in sized:
-        value = value + F.coalesce(F.size(c), F.lit(0)).cast("bigint")
-    return value
-
-
 def first_row(order: Sequence, payload: Sequence[str]) -> Column:
     """Struct whose ``min`` over a frame is the frame's first row."""
     return F.struct(*[F.col(o).alias(f"_order{i}") if isinstance(o, str) else o.alias(f"_order{i}")
@@ -321,9 +312,6 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
     w_run = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_recent = w_rows.rowsBetween(-_HORIZON, Window.currentRow)
 
-    # One exchange on (key, bucket) feeds the local folds and the bucket
-    # totals; the totals also take a value over every column so both keep
-    # the same columns and Spark reuses the exchange.
     exchanged = bucketed.repartition(KEY, BUCKET)
     local = exchanged.withColumn(LSEQ, F.row_number().over(w_rows))
     is_first = (F.col(BUCKET) == 0) & (F.col(LSEQ) == 1)
@@ -342,7 +330,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
                for t in text_all]
     local = local.select("*", *folded, *strings)
 
-    # Bucket totals straight from the bucketed input, so the quadratic local
+    # Bucket totals straight from the bucketed input and only its folded columns, so the quadratic local
     # strings are built only once: each bucket's rows in order give its full
     # concatenation (linear in the bucket) and, from its last 33 rows, the
     # integer fold value at its end.
@@ -351,8 +339,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence,
         *[low32(F.col(f)).alias(f"_x_{f}") for f in int_fields],
         F.coalesce(F.col(name_field), F.lit("null")).alias("_name_piece"),
         *[F.coalesce(F.col(t), F.lit("null")).alias(f"_piece_{t}") for t in text_fields])))
-    totals = exchanged.groupBy(KEY, BUCKET).agg(ordered.alias("_rows"),
-                                                F.max(_touch_all(exchanged)).alias("_th"))
+    totals = bucketed.groupBy(KEY, BUCKET).agg(ordered.alias("_rows"))
     count = F.size("_rows")
     start = F.greatest(count - F.lit(_HORIZON), F.lit(1))
     tail = F.slice("_rows", start, F.lit(_HORIZON + 1))
@@ -423,8 +410,8 @@ def rolling_reduce_custom(df: DataFrame, keys: Sequence[str], order: Sequence[st
     of a key is emitted unchanged.  A general reducer is neither associative
     nor commutative, so a key cannot be split: rows are hash-partitioned by
     key, sorted within partitions and folded by a streaming pass over Arrow
-    batches that carries one accumulator per key.  Memory stays bounded by
-    the batch size, not by the size of a key; a hot key still runs in a
+    batches that carries one accumulator per key.  Results leave in pieces of
+    ``OUTPUT_BYTES`` of text, so memory does not grow with a key's rows; a hot key still runs in a
     single task, which no exact method for an arbitrary fold can avoid.
 
     ``output_schema`` lists the input columns followed by ``seq`` and must
@@ -441,7 +428,7 @@ def rolling_reduce_custom(df: DataFrame, keys: Sequence[str], order: Sequence[st
         acc = None
         n = 0
         for pdf in batches:
-            out = []
+            out, size = [], 0
             for rec in pdf.to_dict("records"):
                 k = tuple(rec[c] for c in keys)
                 if k != state_key:
@@ -453,6 +440,10 @@ def rolling_reduce_custom(df: DataFrame, keys: Sequence[str], order: Sequence[st
                 row.update(acc)
                 row[seq] = n
                 out.append(row)
+                size += sum(len(v) for v in acc.values() if isinstance(v, (str, bytes)))
+                if size > OUTPUT_BYTES:
+                    yield pd.DataFrame(out, columns=[*columns, seq])
+                    out, size = [], 0
             yield pd.DataFrame(out, columns=[*columns, seq])
 
     return ordered.mapInPandas(fold, output_schema)

@@ -22,7 +22,7 @@ from keyfold.functions import (
 )
 from keyfold.operators import rolling
 from keyfold.operators.joins import join_small
-from keyfold.session import fresh_dir, read_table
+from keyfold.session import fresh_dir, materialized, read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 POINT = ["name", "timestamp_ms", "event_time", "fields", "tags"]
@@ -48,17 +48,6 @@ def decoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points_of(read_table(spark, tables_dir, "metric_topic"))
 
 
-# Fraction of messages decoded to size the buckets of the running operators;
-# it steers only the balance of the work, never the rows.
-STATS_SAMPLE = 0.02
-
-
-def decoded_metrics_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decoded points and a sample of them (drawn before decoding) from one read."""
-    raw = read_table(spark, tables_dir, "metric_topic")
-    return points_of(raw), points_of(raw.sample(fraction=STATS_SAMPLE, seed=7))
-
-
 def decode_metric_messages(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Decoded points; undecodable messages are set aside with their topic,
@@ -247,13 +236,10 @@ def metric_last_value_per_host(spark: SparkSession, tables_dir: str) -> DataFram
 
 def host_reporting_gaps(spark: SparkSession, tables_dir: str, gap_minutes: int = 15) -> DataFrame:
     """Silences longer than ``gap_minutes`` between a host's distinct times."""
-    points, sample = decoded_metrics_pair(spark, tables_dir)
-
-    def times_of(p):
-        return p.where(F.col("host_ip").isNotNull()).select("host_ip", "event_time").distinct()
+    times = materialized(decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
+                         .select("host_ip", "event_time").distinct(), "host-times")
     prev = rolling.Running("gap_start", "max", F.col("event_time"), exclusive=True)
-    out = rolling.running(times_of(points), ["host_ip"], ["event_time"], [prev],
-                          stats_input=times_of(sample), stats_fraction=STATS_SAMPLE)
+    out = rolling.running(times, ["host_ip"], ["event_time"], [prev])
     seconds = (F.unix_micros("event_time") - F.unix_micros("gap_start")) / F.lit(1e6)
     return (out.where(F.col("gap_start").isNotNull() & (seconds > F.lit(gap_minutes * 60.0)))
             .select("host_ip", "gap_start", F.col("event_time").alias("gap_end"),
@@ -314,14 +300,11 @@ def dedupe_metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "timestamp_ms", F.col("_f.fields").alias("fields"), "copies"))
 
 
-def late_points(points: DataFrame, allowed_minutes: int = 10, sample: DataFrame | None = None,
-                sample_fraction: float = 1.0) -> DataFrame:
+def late_points(points: DataFrame, allowed_minutes: int = 10) -> DataFrame:
     """Points more than ``allowed_minutes`` behind the largest event time seen
-    at smaller offsets of their partition.  ``sample`` optionally sizes the
-    running operator's buckets (see ``rolling.assign_buckets``)."""
+    at smaller offsets of their partition."""
     seen = rolling.Running("seen", "max", F.col("event_time"), exclusive=True)
-    out = rolling.running(points, ["topic", "partition"], ["offset"], [seen],
-                          stats_input=sample, stats_fraction=sample_fraction)
+    out = rolling.running(points, ["topic", "partition"], ["offset"], [seen])
     lateness = (F.unix_micros("seen") - F.unix_micros("event_time")) / F.lit(1000)
     return (out.where(F.col("seen").isNotNull() &
                       (F.col("event_time") < F.col("seen") - F.expr(f"INTERVAL {allowed_minutes} MINUTES")))
@@ -332,8 +315,8 @@ def late_points(points: DataFrame, allowed_minutes: int = 10, sample: DataFrame
 def metric_late_points(spark: SparkSession, tables_dir: str, side_dir: str | None = None) -> DataFrame:
     """Late points, written to a side folder and read back."""
     path = side_dir or fresh_dir(spark, "metric-late-points")
-    points, sample = decoded_metrics_pair(spark, tables_dir)
-    late_points(points, sample=sample, sample_fraction=STATS_SAMPLE).write.parquet(path)
+    points = decoded_metrics(spark, tables_dir).select(*MESSAGE_KEY, "host_ip", "name", "event_time")
+    late_points(materialized(points, "metric-times")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -353,31 +336,25 @@ def window_stats(rows: DataFrame, size: str) -> DataFrame:
 
 def metric_running_max_by_host(spark: SparkSession, tables_dir: str,
                                bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    points, sample = decoded_metrics_pair(spark, tables_dir)
-
-    def rows_of(p):
-        return explode_fields(p).where(F.col("host_ip").isNotNull())
-    out = rolling.running(rows_of(points), ["host_ip", "name", "field"], POINT_ORDER, [
+    rows = (explode_fields(decoded_metrics(spark, tables_dir)).where(F.col("host_ip").isNotNull())
+            .select(*MESSAGE_KEY, "timestamp_ms", "host_ip", "name", "field", "value"))
+    out = rolling.running(materialized(rows, "host-measurements"), ["host_ip", "name", "field"], POINT_ORDER, [
         rolling.Running("running_max", "max", F.col("value")),
         rolling.Running("running_count", "sum", F.when(F.col("value").isNotNull(), 1).otherwise(0)
                         .cast("bigint")),
-    ], bucket_rows=bucket_rows, stats_input=rows_of(sample), stats_fraction=STATS_SAMPLE)
+    ], bucket_rows=bucket_rows)
     return out.select(*MESSAGE_KEY, "field", "host_ip", "name", "value", "running_max",
                       "running_count")
 
 
 def metric_max_by_point(spark: SparkSession, tables_dir: str,
                         bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    points, sample = decoded_metrics_pair(spark, tables_dir)
-
-    def mem_of(p):
-        return (p.where((F.col("kind") == "mem") & F.col("host_ip").isNotNull())
-                .withColumn("used_percent", F.col("fields").getItem("used_percent")))
+    memory = (decoded_metrics(spark, tables_dir).where((F.col("kind") == "mem") & F.col("host_ip").isNotNull())
+              .select(*MESSAGE_KEY, "timestamp_ms", "host_ip", F.col("fields").getItem("used_percent").alias("used_percent")))
     held = rolling.max_by_row(F.col("used_percent"), POINT_ORDER,
                               ["topic", "partition", "offset", "used_percent"])
-    out = rolling.running(mem_of(points), ["host_ip"], POINT_ORDER,
-                          [rolling.Running("_held", "min", held)], bucket_rows=bucket_rows,
-                          stats_input=mem_of(sample), stats_fraction=STATS_SAMPLE)
+    out = rolling.running(materialized(memory, "memory-points"), ["host_ip"], POINT_ORDER,
+                          [rolling.Running("_held", "min", held)], bucket_rows=bucket_rows)
     return out.select(*MESSAGE_KEY, "host_ip", F.col("_held.topic").alias("held_topic"),
                       F.col("_held.partition").alias("held_partition"),
                       F.col("_held.offset").alias("held_offset"),
@@ -387,13 +364,10 @@ def metric_max_by_point(spark: SparkSession, tables_dir: str,
 def rolling_count_by_host(spark: SparkSession, tables_dir: str,
                           bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Running point count per host and over all hosts, in one global order."""
-    points, sample = decoded_metrics_pair(spark, tables_dir)
-
-    def hosts_of(p):
-        return p.where(F.col("host_ip").isNotNull()).select(*MESSAGE_KEY, "host_ip", "timestamp_ms")
-    out = rolling.running_counts(hosts_of(points), ["host_ip"], POINT_ORDER, "host_points",
-                                 "all_points", bucket_rows=bucket_rows,
-                                 stats_input=hosts_of(sample), stats_fraction=STATS_SAMPLE)
+    points = (decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
+              .select(*MESSAGE_KEY, "host_ip", "timestamp_ms"))
+    out = rolling.running_counts(materialized(points, "host-points"), ["host_ip"], POINT_ORDER, "host_points",
+                                 "all_points", bucket_rows=bucket_rows)
     return out.select(*MESSAGE_KEY, "host_ip", "host_points", "all_points")
 
 
@@ -413,7 +387,9 @@ def window_join(left: DataFrame, right: DataFrame, size: str = "10 seconds") ->
 
 
 def window_join_cpu_mem(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull())
+    points = (decoded_metrics(spark, tables_dir).where(F.col("host_ip").isNotNull() & F.col("kind").isin("cpu", "mem"))
+              .select(*MESSAGE_KEY, "event_time", "host_ip", "kind", "fields"))
+    points = materialized(points, "cpu-and-memory-points")
     return window_join(points.where(F.col("kind") == "cpu"), points.where(F.col("kind") == "mem"))
 
 

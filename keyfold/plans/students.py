@@ -21,7 +21,7 @@ from keyfold.functions import (
     student_line,
 )
 from keyfold.operators import rolling, transforms
-from keyfold.session import fresh_dir, read_table, work_dir
+from keyfold.session import fresh_dir, materialized, read_table, work_dir
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 STUDENT = ["id", "name", "password", "age"]
@@ -216,44 +216,27 @@ def find_sink_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ROLL_OUT = ["topic", "partition", "offset", "key_age", "seq"]
 
 
-# Fraction of messages decoded to size the per-key buckets of the running
-# operators.  Only the balance of the work depends on it, never the rows.
-STATS_SAMPLE = 0.02
-
-
-def _keyed_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decoded students keyed by age, and a sample of them for bucket sizing.
-
-    Both come from one read of the topic; the sample is drawn before
-    decoding so that sizing the buckets decodes only a small share of it.
-    """
-    raw = read_table(spark, tables_dir, "student_topic")
-    cols = [*MESSAGE_KEY, "timestamp", *STUDENT]
-
-    def keyed(frame):
-        return only_decoded(decode_students(frame), cols).withColumn("key_age", F.col("age"))
-    return keyed(raw), keyed(raw.sample(fraction=STATS_SAMPLE, seed=7))
-
-
 def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _keyed_pair(spark, tables_dir)[0]
+    """Decoded students with their age as key, decoded once and stored: the running
+    operators read them for the bucket sizes, the totals and the rows."""
+    rows = decoded_students(spark, tables_dir, with_time=True).withColumn("key_age", F.col("age"))
+    return materialized(rows, "keyed-students")
 
 
 def rolling_reduce_students(spark: SparkSession, tables_dir: str,
-                            bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """The running student reduce per age key, one output row per message."""
-    rows, sample = _keyed_pair(spark, tables_dir)
-    out = rolling.rolling_reduce(rows, ["key_age"], ARRIVAL, bucket_rows=bucket_rows,
-                                 stats_input=sample, stats_fraction=STATS_SAMPLE)
-    return out.select(*_ROLL_OUT, *STUDENT)
-
+                            bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS,
+                            lines_dir: str | None = None) -> DataFrame:
+    """The running student reduce per age key, one output row per message.
 
-def print_rolling_reduce(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every running-reduce output row as a ``Student{...}`` line."""
-    path = out_dir or fresh_dir(spark, "rolling-reduce-lines")
-    rolling_reduce_students(spark, tables_dir).select(student_line().alias("value")) \
-        .write.text(path)
-    return spark.read.text(path)
+    Every output row is also printed as a whole ``Student{...}`` line to ``lines_dir``.
+    """
+    rows = _keyed(spark, tables_dir)
+    out = rolling.rolling_reduce(rows, ["key_age"], ARRIVAL, bucket_rows=bucket_rows).select(*_ROLL_OUT, *STUDENT)
+    # The text of a key grows with the square of its rows, but each line repeats the one
+    # before, which zstd finds over long distances.
+    out.select(student_line().alias("line")).write.option("compression", "zstd").parquet(
+        lines_dir or fresh_dir(spark, "rolling-reduce-lines"))
+    return out
 
 
 def _first_fields(fields):
@@ -263,9 +246,9 @@ def _first_fields(fields):
 def _rolling_with_first(spark, tables_dir, agg: rolling.Running, value_field: str,
                         bucket_rows: int):
     others = [f for f in STUDENT if f != value_field]
-    rows, sample = _keyed_pair(spark, tables_dir)
+    rows = _keyed(spark, tables_dir)
     out = rolling.running(rows, ["key_age"], ARRIVAL, [agg, _first_fields(others)],
-                          bucket_rows=bucket_rows, stats_input=sample, stats_fraction=STATS_SAMPLE)
+                          bucket_rows=bucket_rows)
     cols = {f: F.col(f"_first.{f}") for f in others}
     cols[value_field] = F.col(agg.name)
     return out.select(*_ROLL_OUT, *[cols[f].alias(f) for f in STUDENT])
@@ -297,9 +280,9 @@ _HELD = ["partition", "offset", *STUDENT]
 
 
 def _rolling_held(spark, tables_dir, held_expr, bucket_rows):
-    rows, sample = _keyed_pair(spark, tables_dir)
+    rows = _keyed(spark, tables_dir)
     out = rolling.running(rows, ["key_age"], ARRIVAL, [rolling.Running("_held", "min", held_expr)],
-                          bucket_rows=bucket_rows, stats_input=sample, stats_fraction=STATS_SAMPLE)
+                          bucket_rows=bucket_rows)
     return out.select(*_ROLL_OUT, F.col("_held.partition").alias("held_partition"),
                       F.col("_held.offset").alias("held_offset"),
                       *[F.col(f"_held.{f}").alias(f) for f in STUDENT])
@@ -329,10 +312,9 @@ def rolling_max_by_age(spark: SparkSession, tables_dir: str,
 def rolling_max_by_name(spark: SparkSession, tables_dir: str,
                         bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The whole row with the largest name so far (by code point, null smallest)."""
-    rows, sample = _keyed_pair(spark, tables_dir)
+    rows = _keyed(spark, tables_dir)
     held = rolling.Running("_held", "max", rolling.largest_row(rows, "name", ARRIVAL, _HELD))
-    out = rolling.running(rows, ["key_age"], ARRIVAL, [held], bucket_rows=bucket_rows,
-                          stats_input=sample, stats_fraction=STATS_SAMPLE)
+    out = rolling.running(rows, ["key_age"], ARRIVAL, [held], bucket_rows=bucket_rows)
     return out.select(*_ROLL_OUT, F.col("_held.partition").alias("held_partition"),
                       F.col("_held.offset").alias("held_offset"), *[F.col(f"_held.{f}").alias(f) for f in STUDENT])
 
@@ -360,15 +342,10 @@ def student_age_changes(spark: SparkSession, tables_dir: str,
     message is an exclusive running maximum over the arrival order, so a
     student with very many messages is still split over several tasks.
     """
-    raw = read_table(spark, tables_dir, "student_topic")
-    cols = [*MESSAGE_KEY, "timestamp", *STUDENT]
-
-    def positive(frame):
-        return only_decoded(decode_students(frame), cols).where(F.col("id") > 0)
+    rows = materialized(decoded_students(spark, tables_dir, with_time=True).where(F.col("id") > 0)
+                        .select("id", *MESSAGE_KEY, "timestamp", "age"), "student-ages")
     prev = rolling.Running("_prev", "max", F.struct(*ARRIVAL, "age"), exclusive=True)
-    out = rolling.running(positive(raw), ["id"], ARRIVAL, [prev], bucket_rows=bucket_rows,
-                          stats_input=positive(raw.sample(fraction=STATS_SAMPLE, seed=7)),
-                          stats_fraction=STATS_SAMPLE)
+    out = rolling.running(rows, ["id"], ARRIVAL, [prev], bucket_rows=bucket_rows)
     return (out.where(F.col("_prev").isNotNull() & (F.col("age") != F.col("_prev.age")))
             .select("id", *MESSAGE_KEY, "timestamp", F.col("_prev.age").alias("previous_age"),
                     "age", (F.col("age") - F.col("_prev.age")).alias("change"),

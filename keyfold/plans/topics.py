@@ -109,13 +109,14 @@ def consumer_lag(commits: DataFrame, rows: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("_rows"))
     targets = (groups.join(ends, "topic")
                .join(positions, ["group_id", "topic", "partition"], "left"))
-    # Rows at or past each group's position: every partition row meets the
-    # (few) groups reading it through a broadcast of the small target table.
-    counted = (join_small(rows.select(*PARTITION, "offset"),
-                          targets.select("group_id", *PARTITION, "committed_offset"), PARTITION)
-               .where(F.col("committed_offset").isNotNull() &
-                      (F.col("offset") >= F.col("committed_offset")))
-               .groupBy("group_id", *PARTITION).agg(F.count(F.lit(1)).alias("_pending")))
+    # The positions of all groups cut a partition into intervals.  A message is
+    # counted once, in its interval; a group then sums those from its position on.
+    marks = positions.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("_marks"))
+    passed = F.array_max(F.filter("_marks", lambda mark: mark <= F.col("offset")))
+    intervals = (join_small(rows.select(*PARTITION, "offset"), marks, PARTITION)
+                 .groupBy(*PARTITION, passed.alias("_from")).agg(F.count(F.lit(1)).alias("_messages")))
+    counted = (positions.join(intervals, PARTITION).where(F.col("_from") >= F.col("committed_offset"))
+               .groupBy("group_id", *PARTITION).agg(F.sum("_messages").alias("_pending")))
     out = targets.join(counted, ["group_id", *PARTITION], "left")
     return out.select("group_id", "topic", "partition", "end_offset", "committed_offset",
                       (F.col("end_offset") - F.col("committed_offset")).alias("lag"),

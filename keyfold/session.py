@@ -55,6 +55,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and read it back.
+
+    For results that several steps read: costly work such as decoding runs once,
+    and each step reads only the columns it needs.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     if path.startswith("file://"):

@@ -1,13 +1,13 @@
 """A user-defined source that holds its own connection per reader.
 
 ``StudentRowsSource`` is a Python data source (``spark.read.format(...)``)
-over a Parquet table.  ``partitions`` splits the table into row ranges, one
-per reader; each reader opens its own handle on the table when it starts,
-reads only its range in Arrow batches, and closes the handle when it
+over a Parquet table, a file or a folder of files.  ``partitions`` deals runs of
+row groups to readers; each reader opens its own handle on its file when it
+starts, hands over its rows in Arrow batches, and closes the handle when it
 finishes, fails or is cancelled.  Errors opening the table are raised, not
-swallowed.  Every row belongs to exactly one range, whatever the number of
-readers.  Spark schedules the readers as tasks; typing and trimming happen
-afterwards with ordinary column expressions.
+swallowed.  Every row group belongs to exactly one reader.  Spark schedules the
+readers as tasks; typing and trimming happen afterwards with ordinary column
+expressions.
 """
 
 from __future__ import annotations
@@ -19,22 +19,37 @@ SCHEMA = "id bigint, name string, password string, age int"
 FORMAT = "student_rows"
 
 
+def _place(path: str):
+    """The filesystem and inner path of a local path or a URI, such as one of an
+    object store that every executor can reach."""
+    from pyarrow import fs
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+
 def _open(path: str):
-    """Open the table: a local path, or a URI through a pyarrow filesystem
-    (so every executor can reach it, e.g. an object store)."""
     import pyarrow.parquet as pq
-    if "://" in path and not path.startswith("file://"):
-        from pyarrow import fs
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        return pq.ParquetFile(filesystem.open_input_file(inner))
-    return pq.ParquetFile(path[len("file://"):] if path.startswith("file://") else path)
+    filesystem, inner = _place(path)
+    return pq.ParquetFile(filesystem.open_input_file(inner))
+
 
+def _files(path: str) -> list[str]:
+    """The data files of a table, without hidden ones and markers."""
+    from pyarrow import fs
+    filesystem, inner = _place(path)
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+        return [path]
+    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
+    names = [f.path[len(inner.rstrip("/")) + 1:] for f in found if f.is_file]
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if not any(x[0] in "._" for x in name.split("/"))]
 
-class RowRange(InputPartition):
-    def __init__(self, start: int, stop: int):
-        super().__init__((start, stop))
-        self.start = start
-        self.stop = stop
+
+class RowGroups(InputPartition):
+    def __init__(self, path: str, groups: list[int]):
+        super().__init__((path, groups))
+        self.path = path
+        self.groups = groups
 
 
 class StudentRowsReader(DataSourceReader):
@@ -43,46 +58,29 @@ class StudentRowsReader(DataSourceReader):
         self.readers = readers
 
     def partitions(self):
-        handle = _open(self.path)
-        try:
-            total = handle.metadata.num_rows
-        finally:
-            handle.close()
-        n = max(1, min(self.readers, total or 1))
-        bounds = [total * i // n for i in range(n + 1)]
-        return [RowRange(bounds[i], bounds[i + 1]) for i in range(n)]
-
-    def read(self, partition: RowRange):
-        handle = _open(self.path)
-        try:
-            # Only the row groups that overlap this reader's range are read.
-            groups, first, position = [], None, 0
-            for i in range(handle.metadata.num_row_groups):
-                n = handle.metadata.row_group(i).num_rows
-                if position + n > partition.start and position < partition.stop:
-                    groups.append(i)
-                    first = position if first is None else first
-                position += n
-            if not groups:
-                return
-            position = first
-            for batch in handle.iter_batches(row_groups=groups,
-                                             columns=["id", "name", "password", "age"]):
-                lo, hi = position, position + batch.num_rows
-                position = hi
-                if hi <= partition.start:
-                    continue
-                if lo >= partition.stop:
-                    break
-                part = batch.slice(max(partition.start - lo, 0),
-                                   min(partition.stop, hi) - max(partition.start, lo))
-                yield from zip(*[part.column(i).to_pylist() for i in range(4)])
-        finally:
-            handle.close()
+        """About ``readers`` partitions with similar numbers of row groups, and at least
+        one for each file that has rows."""
+        sizes = {}
+        for path in _files(self.path):
+            with _open(path) as handle:
+                sizes[path] = handle.metadata.num_row_groups
+        run = max(1, -(-sum(sizes.values()) // self.readers))
+        parts = [RowGroups(path, list(range(first, min(first + run, n))))
+                 for path, n in sizes.items() for first in range(0, n, run)]
+        return parts or [RowGroups(self.path, [])]
+
+    def read(self, partition: RowGroups):
+        import pyarrow as pa
+        if not partition.groups:
+            return
+        schema = pa.schema([("id", pa.int64()), ("name", pa.string()), ("password", pa.string()), ("age", pa.int32())])
+        with _open(partition.path) as handle:
+            for batch in handle.iter_batches(row_groups=partition.groups, columns=schema.names):
+                yield from pa.Table.from_batches([batch]).select(schema.names).cast(schema).to_batches()
 
 
 class StudentRowsSource(DataSource):
-    """Options: ``path`` (a Parquet file) and ``readers`` (default 8)."""
+    """Options: ``path`` (a Parquet file or folder) and ``readers`` (default 8)."""
 
     @classmethod
     def name(cls) -> str:
