@@ -52,9 +52,8 @@ def low32(c) -> Column:
 
 def student_line(id_col="id", name="name", password="password", age="age") -> Column:
     """``Student{id=1, name='a', password='b', age=18}``; null text is ``null``."""
-    return F.format_string(
-        "Student{id=%d, name='%s', password='%s', age=%d}",
-        _col(id_col), _col(name), _col(password), _col(age))
+    return java_concat(F.lit("Student{id="), id_col, F.lit(", name='"), name, F.lit("', password='"), password,
+                       F.lit("', age="), age, F.lit("}"))
 
 
 def double_text(c) -> Column:
@@ -69,14 +68,18 @@ def double_text(c) -> Column:
     def reads_back(form: str) -> Column:
         shorter = F.format_string(form, value)
         return F.when(shorter.try_cast("double") == value, shorter)
-    short = F.coalesce(reads_back("%.14e"), reads_back("%.15e"))
-    # Trailing zeros go, but one digit stays after the point.
-    plain = F.regexp_replace(short.try_cast("decimal(38,19)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
-    power = F.concat(F.regexp_extract(short, r"^(-?[0-9]\.[0-9]+?)0*e", 1), F.lit("E"),
-                     F.regexp_extract(short, "e(.*)$", 1).cast("int").cast("string"))
     size = F.abs(value)
-    return (F.when((F.length(text) <= 16) | F.isnan(value) | (size == float("inf")), text)
-            .otherwise(F.coalesce(F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(power), text)))
+
+    def java_form(short: Column) -> Column:
+        # Trailing zeros go, but one digit stays after the point.
+        plain = F.regexp_replace(short.try_cast("decimal(38,19)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        power = F.concat(F.regexp_extract(short, r"^(-?[0-9]\.[0-9]+?)0*e", 1), F.lit("E"),
+                         F.regexp_extract(short, "e(.*)$", 1).cast("int").cast("string"))
+        return F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(power)
+    # An array of one binds the shorter form, so it is worked out once.
+    found = F.transform(F.array(F.coalesce(reads_back("%.14e"), F.when(F.length(text) > 17, reads_back("%.15e")))), java_form)
+    return F.when((F.length(text) <= 16) | F.isnan(value) | (size == float("inf")), text).otherwise(
+        F.coalesce(F.get(found, F.lit(0)), text))
 
 
 def map_text(m, value_text=lambda value: value.cast("string")) -> Column:
