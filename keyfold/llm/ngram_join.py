@@ -93,7 +93,7 @@ def divide_skip(sets: list[np.ndarray], share: Fraction, apart: np.ndarray | Non
     ``share`` is the Jaccard similarity that links two sets.  With ``apart``
     (a side for each set) only sets of different sides are compared.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
     sizes, n = sizes[order], len(sets)
     owner = np.repeat(np.arange(n), sizes)
@@ -191,7 +191,8 @@ def _in_blocks(members: DataFrame, payload: DataFrame, sets_of, share: Fraction)
                 continue
             every = pd.concat(waiting, ignore_index=True)
             last = (every[key] == every[key].iloc[-1]).all(axis=1)
-            yield search(every[~last])
+            if not last.all():
+                yield search(every[~last])
             waiting, held = [every[last]], every["held"][last].sum()
         if waiting:
             yield search(pd.concat(waiting, ignore_index=True))

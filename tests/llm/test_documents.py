@@ -79,6 +79,19 @@ def test_blocks_cut_into_pieces_lose_no_link(docs, monkeypatch):
     assert by_id(ngram_join.link_documents(docs, 3, 90)) == whole
 
 
+def test_a_block_longer_than_a_batch_is_searched_whole(spark, monkeypatch):
+    near = spark.createDataFrame([(i, LONG + f" end{i}") for i in range(12)], "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        found = ngram_join.link_documents(near, 3, 90).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(12), 0)
+
+
 def test_exact_copies(docs):
     groups = {}
     for i, text in enumerate(TEXTS):
