@@ -21,6 +21,7 @@ Blocks beyond a size are cut into pieces, and every pair of pieces is searched.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -37,10 +38,12 @@ from keyfold.llm.words import mix, shingle_sets
 COMMON_SHARE = 1000
 # Shingles that one search holds at a time.
 BLOCK_SHINGLES = 1_000_000
-# Shingles in a sample, and the similarity of samples below which texts can't link:
-# for a pair at 80% the chance to fall below is under one in 10**12.
+# Shingles in a sample, more for low thresholds, and the highest similarity of samples
+# that is asked for.
 SAMPLE_SHINGLES = 48
 SAMPLE_SHARE = Fraction(1, 5)
+# A pair at the threshold is lost with a chance of less than one in so many.
+SAMPLE_TRUST = 10**12
 
 
 def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -86,6 +89,22 @@ def _overlap(n: int, share: Fraction) -> int:
     return -(-n * share.numerator // share.denominator)
 
 
+def _sampling(share: Fraction) -> tuple[int, Fraction]:
+    """The size of samples, and their similarity below which texts can't link.
+
+    Among the first shingles of two texts together, each is in both with a chance of
+    ``share``, and then in both samples.
+    """
+    size, bar = SAMPLE_SHINGLES, min(SAMPLE_SHARE, share / 4)
+    both, every = share.numerator, share.denominator
+    while True:
+        need = _overlap(2 * size, bar / (1 + bar))
+        lost = sum(math.comb(size, k) * both**k * (every - both) ** (size - k) for k in range(need))
+        if lost * SAMPLE_TRUST < every**size:
+            return size, bar
+        size *= 2
+
+
 def divide_skip(sets: list[np.ndarray], share: Fraction, apart: np.ndarray | None = None) -> np.ndarray:
     """For each set the position of one member of its group, the same for all
     sets that are linked directly or through others.
@@ -211,6 +230,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     never links.  Other columns are not read.
     """
     share = Fraction(percent, 100)
+    sample_size, sample_share = _sampling(share)
     texts = docs.select(column(docs, id_column).cast("long").alias("doc_id"),
                         F.coalesce(column(docs, text_column), F.lit("")).cast("binary").alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
@@ -222,8 +242,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                 rows = []
                 for s in shingle_sets(run, width):
                     some = mix(s)
-                    if len(some) > SAMPLE_SHINGLES:
-                        some = np.partition(some, SAMPLE_SHINGLES)[:SAMPLE_SHINGLES]
+                    if len(some) > sample_size:
+                        some = np.partition(some, sample_size)[:sample_size]
                     n = len(s)
                     first = s[: 0]
                     if n:
@@ -248,8 +268,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     shared = (entries.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least < most").select("shingle", "least"))
     near = entries.join(shared, "shingle").select("doc_id", F.col("least").alias("block")).distinct()
-    maybe = _in_blocks(near.withColumn("held", F.lit(SAMPLE_SHINGLES)), filled.select("doc_id", F.col("sample").alias("payload")),
-                       lambda samples: [np.unique(x).astype(np.uint64) for x in samples], SAMPLE_SHARE)
+    maybe = _in_blocks(near.withColumn("held", F.lit(sample_size)), filled.select("doc_id", F.col("sample").alias("payload")),
+                       lambda samples: [np.unique(x).astype(np.uint64) for x in samples], sample_share)
     blocks = components(maybe)
     members = blocks.select(F.col("a").alias("doc_id"), F.col("b").alias("block")).union(
         blocks.select("b", "b").distinct())

@@ -92,6 +92,15 @@ def test_a_block_longer_than_a_batch_is_searched_whole(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(12), 0)
 
 
+def test_long_texts_link_at_low_similarity(spark):
+    rows = []
+    for pair in range(12):
+        words = [f"w{pair}x{i}" for i in range(200)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:60]))]
+    found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 1, 30).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_exact_copies(docs):
     groups = {}
     for i, text in enumerate(TEXTS):
