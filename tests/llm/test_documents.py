@@ -194,11 +194,17 @@ def whole_tree(texts):
 
 def test_bytes_after_a_context_sum_to_one():
     _, tree = whole_tree([b"abracadabra abracadabra\n", b"alakazam\n"])
-    for context in (b"dabra", b"zzzzz", b"xxlak"):
+    for context in (b"adabra", b"zzzzzz", b"xxxlak"):
         pairs = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert (10 ** tree.score(pairs)).sum() == pytest.approx(1, abs=1e-9)
 
 
+def test_the_sixth_byte_back_counts():
+    _, tree = whole_tree([b"1abcde2\n", b"3abcde4\n"] * 20)
+    seen, unseen = tree.score(np.array([int.from_bytes(x, "big") for x in (b"1abcde2", b"3abcde2")]))
+    assert seen > unseen + 0.5
+
+
 def test_spread_tree_and_rare_pairs_score_as_one_tree_does(docs, monkeypatch):
     # Nearly every pair and word is then found by the join.
     monkeypatch.setattr(context_tree, "COMMON_PAIRS", 50)
@@ -208,7 +214,7 @@ def test_spread_tree_and_rare_pairs_score_as_one_tree_does(docs, monkeypatch):
     _, tree = whole_tree(plain[::2])
     rows = by_id(context_tree.score_documents(docs, F.col("doc_id") % 2 == 0))
     for i, text in enumerate(plain):
-        assert rows[i].score == pytest.approx(tree.score(context_tree._grams([text])[0]).sum(), rel=1e-6)
+        assert rows[i].score == pytest.approx(tree.score(context_tree._grams([text])[0]).sum(), rel=1e-9)
     test_scores_are_probabilities_and_match_the_word_model(docs)
 
 
