@@ -39,7 +39,8 @@ LOOSE = [
 ]
 KINDS = ["email", "ip", "card", "phone", "secret"]
 # What a text must hold for a pattern to be tried.
-_NEEDS = {"email": r"@|[\[(](?i:at)[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]{2}", "phone": r"[0-9]{2}", "secret": r"[0-9]"}
+_NEEDS = {"email": r"@|[\[(](?i:at)[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]",
+          "phone": r"\+[0-9]|[0-9]{2}", "secret": r"[0-9]"}
 # A private-use character cuts a text at its matches; one in the text itself is
 # swapped for its neighbour, which no pattern treats differently.
 _CUT, _SWAP = "\ue000", "\ue001"

@@ -175,6 +175,13 @@ def test_base_spans_of_personal_data(docs):
     assert set(expected) <= set(row.spans.split(","))
 
 
+def test_numbers_with_every_digit_apart_are_found(spark):
+    # Both numbers are made up for the test.
+    texts = ["4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "+4 9 3 0 1 2 3 4 5"]
+    found = pii.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(m) for m in r.base] for r in found} == {0: [(2, 0, 31)], 1: [(3, 0, 18)]}
+
+
 def test_scores_are_probabilities_and_match_the_word_model(docs):
     rows = by_id(context_tree.score_documents(docs, F.col("doc_id") % 2 == 0))
     tokens = {i: (t or "").encode().lower().split() + [None] for i, t in enumerate(TEXTS)}
