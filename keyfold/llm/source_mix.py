@@ -115,17 +115,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         (whole * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).cast("long").alias("taken"))
 
 
-def take_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def take_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             source_column: str = "source", **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
     A document of which the mix takes a part counts as taken if that is at least
-    half.  Rows without an id are left out.
+    half.  Rows without an id are told apart by their text and source.
     """
-    mixed = mix_sources(docs, id_column=id_column, **options).where("size > 0")
+    own, text, source = (column(docs, c) for c in (id_column, text_column, source_column))
+    key = F.struct(own.alias("id"), F.when(own.isNull(), F.xxhash64(text, source)).alias("content"))
+    keyed = docs.select(key.alias("doc_id"), text.alias("text"), source.alias("source"))
+    mixed = mix_sources(keyed, **options).where("size > 0")
     copies = mixed.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("n"))
     wanted = copies.where("n > 0").select(F.col("doc_id").alias("wanted_id"), F.sequence(F.lit(1), "n").alias("copies"))
     rows = docs.select(F.struct(*[column(docs, c).alias(f"c{i}") for i, c in enumerate(docs.columns)]).alias("row"),
-                       column(docs, id_column).alias("own_id"))
+                       key.alias("own_id"))
     return (rows.join(wanted, F.col("own_id") == F.col("wanted_id")).select("row", F.explode("copies"))
             .select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)]))
 

@@ -156,6 +156,13 @@ def test_mix_meets_its_targets(docs):
     assert by_id(source_mix.mix_sources(docs, block=1)) == rows
 
 
+def test_rows_without_an_id_are_mixed_like_others(spark):
+    texts = [f"{LONG} {i}" for i in range(6)]
+    docs = spark.createDataFrame([(None if i % 2 else i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    taken = source_mix.take_mix(docs, share=2, repeats=2).collect()
+    assert Counter(r.text for r in taken) == dict.fromkeys(texts, 2)
+
+
 def test_highest_quotients_get_the_blocks():
     weights, most = np.array([53, 24, 23]), np.array([99, 99, 99])
     quotients = sorted(((w / (2 * k + 1), i) for i, w in enumerate(weights) for k in range(50)), reverse=True)
