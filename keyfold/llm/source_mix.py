@@ -85,8 +85,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         size = frame["source_size"].to_numpy()
         weight = np.array([float(weights[i % len(weights)]) for i in range(len(frame))])
         target = capped_targets(size, weight, share * size.sum(), repeats)
-        return frame.assign(source_no=np.arange(len(frame)), target=target,
-                            blocks=sainte_lague(target, round(target.sum() / block), repeats * size // block),
+        # A source at its limit is used whole; the others share the remaining blocks.
+        full, most = target >= repeats * size, -(-repeats * size // block)
+        dealt = sainte_lague(np.where(full, 0, target), round(target[~full].sum() / block), most)
+        return frame.assign(source_no=np.arange(len(frame)), target=target, blocks=np.where(full, most, dealt),
                             shards=-(-size // SHARD_WORDS) + 1)
 
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size")).groupBy()
@@ -100,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         """Of one source's shards."""
         frame = frame.sort_values("shard", ignore_index=True)
         size = frame["shard_size"].to_numpy()
-        got = sainte_lague(size, int(frame["blocks"].iloc[0]), -(-repeats * size // block))
+        blocks, most = int(frame["blocks"].iloc[0]), -(-repeats * size // block)
+        got = most if blocks * block >= repeats * size.sum() else sainte_lague(size, blocks, most)
         return frame[["source_no", "shard", "shard_size"]].assign(quota=np.minimum(got * block, repeats * size))
 
     shards = (placed.groupBy("source_no", "shard", "blocks").agg(F.sum("size").alias("shard_size"))

@@ -163,6 +163,13 @@ def test_rows_without_an_id_are_mixed_like_others(spark):
     assert Counter(r.text for r in taken) == dict.fromkeys(texts, 2)
 
 
+def test_small_sources_are_used_up_to_their_limit(spark):
+    docs = spark.createDataFrame([(0, "one two three", "a"), (1, "four five", "a"), (2, LONG, "b")], "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in source_mix.mix_sources(docs).collect()}
+    assert (rows[0].taken, rows[1].taken) == (6, 4)
+    assert abs(rows[2].taken - rows[2].target) <= 8
+
+
 def test_highest_quotients_get_the_blocks():
     weights, most = np.array([53, 24, 23]), np.array([99, 99, 99])
     quotients = sorted(((w / (2 * k + 1), i) for i, w in enumerate(weights) for k in range(50)), reverse=True)
