@@ -35,7 +35,7 @@ LOOSE = [
     ("phone", r"(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])"),
     ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[\[(](?i:at)[\])])\x20?[A-Za-z0-9-]{1,63}"
               r"(?:\x20?(?:\.|[\[(](?i:dot)[\])])\x20?[A-Za-z0-9-]{1,63}){1,4}"),
-    ("secret", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{20,128}+(?![A-Za-z0-9_+/-])"),
+    ("secret", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+"),
 ]
 KINDS = ["email", "ip", "card", "phone", "secret"]
 # What a text must hold for a pattern to be tried.

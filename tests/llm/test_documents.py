@@ -196,6 +196,13 @@ def test_numbers_with_every_digit_apart_are_found(spark):
     assert {r.doc_id: [tuple(m) for m in r.base] for r in found} == {0: [(2, 0, 31)], 1: [(3, 0, 18)]}
 
 
+def test_long_secrets_are_candidates(spark):
+    # The token is made up for the test.
+    docs = spark.createDataFrame([(0, "token = " + "aZ" * 100 + "7 end")], "doc_id long, text string")
+    loose = pii.candidates(docs).first().loose
+    assert [(m.start, m.end, m.proven) for m in loose if m.proven] == [(8, 209, True)]
+
+
 def test_scores_are_probabilities_and_match_the_word_model(docs):
     rows = by_id(context_tree.score_documents(docs, F.col("doc_id") % 2 == 0))
     tokens = {i: (t or "").encode().lower().split() + [None] for i, t in enumerate(TEXTS)}
