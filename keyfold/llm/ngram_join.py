@@ -38,10 +38,8 @@ from keyfold.llm.words import mix, shingle_sets
 COMMON_SHARE = 1000
 # Shingles that one search holds at a time.
 BLOCK_SHINGLES = 1_000_000
-# Shingles in a sample, more for low thresholds, and the highest similarity of samples
-# that is asked for.
-SAMPLE_SHINGLES = 48
-SAMPLE_SHARE = Fraction(1, 5)
+# Shingles in a sample, more for low thresholds.
+SAMPLE_SHINGLES = 96
 # A pair at the threshold is lost with a chance of less than one in so many.
 SAMPLE_TRUST = 10**12
 
@@ -72,6 +70,10 @@ def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
                 if sum(map(len, seen)) > BLOCK_SHINGLES:
                     keys, counts = merged()
                     seen = []
+                    if len(keys) > 2 * BLOCK_SHINGLES:
+                        # Far from the share so far; one that turns frequent later counts from there.
+                        keep = counts > n / COMMON_SHARE / 2
+                        keys, counts = keys[keep], counts[keep]
         if seen and sum(map(len, seen)) + len(keys):
             keys, counts = merged()
         often = counts >= max(3, n / COMMON_SHARE)
@@ -95,13 +97,18 @@ def _sampling(share: Fraction) -> tuple[int, Fraction]:
     Among the first shingles of two texts together, each is in both with a chance of
     ``share``, and then in both samples.
     """
-    size, bar = SAMPLE_SHINGLES, min(SAMPLE_SHARE, share / 4)
+    size = SAMPLE_SHINGLES
     both, every = share.numerator, share.denominator
     while True:
-        need = _overlap(2 * size, bar / (1 + bar))
-        lost = sum(math.comb(size, k) * both**k * (every - both) ** (size - k) for k in range(need))
-        if lost * SAMPLE_TRUST < every**size:
-            return size, bar
+        need = lost = 0
+        while True:
+            lost += math.comb(size, need) * both**need * (every - both) ** (size - need)
+            if lost * SAMPLE_TRUST >= every**size:
+                break
+            need += 1
+        # With a low bar, unrelated texts would meet too often.
+        if 4 * need * every >= size * both:
+            return size, Fraction(need, 2 * size - need)
         size *= 2
 
 
@@ -200,19 +207,26 @@ def _in_blocks(members: DataFrame, payload: DataFrame, sets_of, share: Fraction)
         return pd.DataFrame({"a": ids, "b": ids[group]})[ids != ids[group]]
 
     def blocks(frames):
-        waiting, held = [], 0
+        """Whole blocks, as many at a time as reach the limit together.  An Arrow batch can
+        hold far more, so it is cut where blocks end."""
+        waiting, held, last = [], 0, None
         for frame in frames:
             if not len(frame):
                 continue
-            waiting.append(frame)
-            held += frame["held"].sum()
-            if held < BLOCK_SHINGLES:
-                continue
-            every = pd.concat(waiting, ignore_index=True)
-            last = (every[key] == every[key].iloc[-1]).all(axis=1)
-            if not last.all():
-                yield search(every[~last])
-            waiting, held = [every[last]], every["held"][last].sum()
+            keys = frame[key].to_numpy()
+            begins = np.flatnonzero(np.concatenate([[last is None or (keys[0] != last).any()],
+                                                    (keys[1:] != keys[:-1]).any(axis=1)]))
+            last, at = keys[-1], 0
+            before = np.concatenate([[0], np.cumsum(frame["held"].to_numpy(np.int64))])
+            while True:
+                full = begins[(begins >= at) & (held + before[begins] - before[at] >= BLOCK_SHINGLES)]
+                end = full[0] if len(full) else len(frame)
+                waiting.append(frame[at:end])
+                held += before[end] - before[at]
+                if not len(full):
+                    break
+                yield search(pd.concat(waiting, ignore_index=True))
+                waiting, held, at = [], 0, end
         if waiting:
             yield search(pd.concat(waiting, ignore_index=True))
 
