@@ -29,9 +29,9 @@ from keyfold.llm.common import by_bytes, column, in_part, read, stored
 from keyfold.llm.words import hash_words
 
 DEPTH = 6
-# A pair or word with at least this share of all is looked up inside the tasks, so
-# there are at most so many; a join finds the others.
-COMMON_PAIRS = 1 << 22
+# So many of the most frequent pairs and words at most are looked up inside the tasks; a
+# join finds the others.
+COMMON_PAIRS = 1 << 21
 COMMON_WORDS = 1 << 18
 # Distinct pairs or words that a task counts before it passes them on.
 TALLY_KEYS = 3_000_000
@@ -46,7 +46,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     for i in range(0, len(x), 100_000):
         some = x[i: i + 100_000]
         y = some + 8
-        out[i: i + 100_000] = ((y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+        out[i: i + 100_000] = ((y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
                                - np.log(np.prod([some + j for j in range(8)], axis=0)))
     return out
 
@@ -201,24 +201,30 @@ def _count(texts: DataFrame) -> DataFrame:
     """Rows (word, key, learned, seen): how often each word hash and each context
     and byte pair occurs in the texts to learn from, and in all texts."""
     def tally(frames):
-        tallies = {(word, learn): _Tally() for word in (False, True) for learn in (False, True)}
+        # The last bit of a counted pair tells whether its text is one to learn from.
+        pairs, words = _Tally(), _Tally()
 
-        def taken(word, learn):
-            for keys, counts in tallies[word, learn].take():
-                yield pd.DataFrame({"word": word, "key": keys, "learned": counts if learn else 0, "seen": counts})
+        def taken(word):
+            for keys, counts in (words if word else pairs).take():
+                learned = counts
+                if not word:
+                    keys, learned, counts = _sums(keys >> 1, counts * (keys & 1), counts)
+                yield pd.DataFrame({"word": word, "key": keys, "learned": learned, "seen": counts})
 
         for frame in frames:
-            for learn, part in frame.groupby("learn"):
-                for _, run in by_bytes(part["text"]):
-                    tallies[False, learn].add(_grams([_normal(t) for t in run])[0])
-                    if learn:
-                        tallies[True, learn].add(hash_words(run)[0].view(np.int64))
-                        tallies[True, learn].add(np.full(len(run), _END_WORD, np.int64))
-            for at, one in tallies.items():
+            learn = frame["learn"].to_numpy(bool)
+            for at, run in by_bytes(frame["text"]):
+                some = learn[at: at + len(run)]
+                grams, begin = _grams([_normal(t) for t in run])
+                pairs.add(grams << 1 | np.repeat(some, np.diff(begin, append=len(grams))))
+                hashes, first, _ = hash_words(run)
+                words.add(hashes[np.repeat(some, np.diff(first))].view(np.int64))
+                words.add(np.full(some.sum(), _END_WORD, np.int64))
+            for word, one in enumerate((pairs, words)):
                 if len(one.keys) > TALLY_KEYS:
-                    yield from taken(*at)
-        for at in tallies:
-            yield from taken(*at)
+                    yield from taken(bool(word))
+        yield from taken(False)
+        yield from taken(True)
 
     return (texts.select("learn", "text").mapInPandas(tally, "word boolean, key long, learned long, seen long")
             .groupBy("word", "key").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
@@ -278,10 +284,21 @@ def score_pairs(counts: DataFrame) -> DataFrame:
 
 class _Common:
     """Values of frequent keys: a hash table with one key a slot, and a sorted list
-    for those that found their slot taken."""
+    for those that found their slot taken.
+
+    Keys are taken by how often they are ``seen``, in steps of a fifth, as long as there
+    are at most ``most`` together.
+    """
 
-    def __init__(self, table: DataFrame):
-        found = table.select("key", "worth").toArrow().to_pandas().sort_values("key")
+    def __init__(self, table: DataFrame, most: int):
+        step = F.floor(4 * F.log2("seen"))
+        held, least = 0, math.inf
+        for row in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):
+            held += row["count"]
+            if held > most:
+                break
+            least = row["step"]
+        found = table.where(step >= F.lit(least)).select("key", "worth").toArrow().to_pandas().sort_values("key")
         self.keys, self.worth = found["key"].to_numpy(np.int64), found["worth"].to_numpy(float)
         self.bits = max(10, len(self.keys).bit_length() + 1)
         self.slots = np.full(1 << self.bits, -1, np.int32)
@@ -321,10 +338,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     below = float(total + known + 1)
     words = words.select("key", "seen", F.log10((F.col("learned") + 1) / F.lit(below)).alias("worth"))
     pairs = stored(score_pairs(counts.where("not word")), "pair-scores")
-    all_pairs = int(pairs.agg(F.sum("seen")).first()[0] or 0)
-    # No more than COMMON_PAIRS pairs and COMMON_WORDS words can have so large a share.
-    sent = spark.sparkContext.broadcast((_Common(pairs.where(F.col("seen") * COMMON_PAIRS >= all_pairs)),
-                                         _Common(words.where(F.col("seen") * COMMON_WORDS >= total))))
+    sent = spark.sparkContext.broadcast((_Common(pairs, COMMON_PAIRS), _Common(words, COMMON_WORDS)))
 
     def score(frames):
         often_pairs, often_words = sent.value
