@@ -54,7 +54,7 @@ class PrefixCounts:
 
         The first entry is for the space alone.
         """
-        marked = " " + word
+        marked = " " + word.replace("▁", " ")
         counts, last = [0], [""]
         for end in range(1, len(marked) + 1):
             for start in range(max(0, end - self.longest), end):

@@ -1,7 +1,7 @@
 """Encoding of texts word by word, with frequent words encoded once.
 
 The supported vocabularies never join a single space to the character before
-it.  A text cut before such spaces therefore encodes to the codes of its parts
+it, unless that is white space or U+2581, which can stand for a space.  A text cut before such spaces therefore encodes to the codes of its parts
 in a row, and a worker needs to encode a repeated part only once.
 """
 
@@ -14,7 +14,8 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r"(?<=[^\s\u2581]) (?=[^\s\u2581])")
+_LOOSE = re.compile(r"^[\s\u2581]|[\s\u2581]$")
 # How the vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,7 +39,7 @@ class WordCodes(dict):
 
     def __missing__(self, word: str):
         # None marks a word cut at a space beside other white space.
-        even = word and not word[0].isspace() and not word[-1].isspace()
+        even = word and not _LOOSE.search(word)
         value = self.encode(self.lead + word) if even else None
         if len(self) < self.limit and len(word) < 64:
             self[word] = value
@@ -48,7 +49,7 @@ class WordCodes(dict):
         """The values of a text's parts in order."""
         first, *rest = text.split(" ")
         values = list(map(self.__getitem__, rest))
-        if None in values or first != first.strip() or rest and not first:
+        if None in values or _LOOSE.search(first) or rest and not first:
             first, *rest = parts(text)
             values = [self.encode(self.lead + w) if (v := self[w]) is None else v for w in rest]
         return [self.encode(first), *values]
