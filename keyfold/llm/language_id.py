@@ -23,7 +23,7 @@ from keyfold.llm.common import column, in_part, read
 
 BUCKET_BITS = 15
 NO_LANGUAGE = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 _rng = np.random.default_rng(5)
 # ASCII other than letters separates words; letters count in lower case.
@@ -46,6 +46,11 @@ def subwords(text: bytes) -> np.ndarray:
     return (both ^ (both >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as a half sign are none."""
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text))
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -90,7 +95,7 @@ class LanguageModel:
 
     def predict(self, text: bytes) -> tuple[str, float, bool]:
         """Language, probability, and whether the prediction is accepted."""
-        if not _LETTER.search(text.decode("utf-8", "replace")):
+        if not has_letter(text.decode("utf-8", "replace")):
             return NO_LANGUAGE, 0.0, False
         chance = _softmax(self.scores[subwords(text)].mean(axis=0) * self.scale)
         best = int(chance.argmax())
@@ -108,8 +113,14 @@ def train(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id",
     """
     labelled = docs.select(column(docs, id_column).alias("id"), column(docs, language_column).alias("lang"),
                            column(docs, text_column).alias("text")).where("lang is not null and text is not null")
+    # Four times the rows asked for fall below the bound, so that in effect never too few do,
+    # and the rows that meet in one task stay as few however many there are.
+    bounds = [(r["lang"], int(min(2**63 - 1, -2**63 + 2**64 * 4 * per_language // r["count"])))
+              for r in labelled.groupBy("lang").count().collect()]
+    below = F.broadcast(docs.sparkSession.createDataFrame(bounds, "lang string, bound long"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.select("id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = (labelled.select("id", "lang").join(below, "lang").where(F.xxhash64("id") <= F.col("bound"))
+              .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("id", "lang").distinct())
 
     def shares(frames):
@@ -174,7 +185,7 @@ def keep_identified(docs: DataFrame, text_column: str = "text", id_column: str =
         known = sent.value
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(at).to_pylist()]
-            yield batch.filter(pa.array([known.predict(t)[2] if known else bool(_LETTER.search(t.decode()))
+            yield batch.filter(pa.array([known.predict(t)[2] if known else has_letter(t.decode())
                                          for t in texts], pa.bool_()))
 
     # Plain names on the way, as column names may hold dots.
