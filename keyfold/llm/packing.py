@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from keyfold.llm.common import by_bytes, column, read, stored
 from keyfold.llm.tokens import byte_pair_ids, vocabulary_path
 
-# Parts in which pieces of one length are numbered side by side.
-NUMBERING_PARTS = 64
+# Pieces of one length that one task numbers, about.
+NUMBERED_TOGETHER = 100_000
 
 
 def plan_packs(lengths: dict[int, int], room: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -103,10 +103,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, room: int = 2048, end_id: i
         docs.select(column(docs, id_column).cast("long").alias("doc_id"),
                     F.coalesce(column(docs, text_column), F.lit("")).cast("binary").alias("text"))
         .mapInPandas(cut, schema), "token-pieces")
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(NUMBERING_PARTS)))
-    counts = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(plan_packs(histogram, room))
+    # One row for each length, of which there are at most `room`.
+    parts = F.broadcast(docs.sparkSession.createDataFrame(
+        [(length, 1 + n // NUMBERED_TOGETHER) for length, n in histogram.items()], "length long, parts long"))
+    pieces = pieces.join(parts, "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")))
+    counts = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
