@@ -62,6 +62,18 @@ def fingerprint(paths: Iterable[str]) -> int:
 BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
 
 
+def layout_of(paths: Iterable[str]) -> Layout | None:
+    """The layout with exactly these fields.  If there is none, as when a table of turns has
+    a column called ``prompt``, the first of those that use most of them; None if no
+    layout finds all its fields."""
+    paths = set(paths)
+    key = fingerprint(paths)
+    if key not in BY_FINGERPRINT:
+        BY_FINGERPRINT[key] = max((layout for layout in LAYOUTS if layout.paths() <= paths),
+                                  key=lambda layout: (not layout.fixed, len(layout.paths())), default=None)
+    return BY_FINGERPRINT[key]
+
+
 def _schema_paths(kind: T.DataType, at: str = "") -> Iterable[str]:
     if isinstance(kind, T.StructType):
         for field in kind.fields:
@@ -93,7 +105,7 @@ def turns_of(records: DataFrame, id_column: str, order_column: str | None = None
     The table's field paths select the layout; other columns are ignored.  A table
     of single turns needs ``order_column``.  Null texts and roles count as empty.
     """
-    layout = BY_FINGERPRINT.get(fingerprint(_schema_paths(records.schema)))
+    layout = layout_of(_schema_paths(records.schema))
     if layout is None:
         raise ValueError(f"no layout has the fields of {records.schema.simpleString()}")
     conv = column(records, id_column).alias("conv_id")
@@ -116,14 +128,17 @@ def turns_of_json(records: DataFrame, id_column: str, json_column: str) -> DataF
     """Rows (conv_id, turn, role, text) of JSON records, each of its own layout.
 
     A record that is no JSON object, or of no known layout, gives one row with a
-    null turn and role and its JSON text.
+    null turn and role and its JSON text; so does one whose list of turns holds
+    anything but objects.
     """
     def turns(text: str):
         try:
             record = json.loads(text)
         except (TypeError, ValueError):
             record = None
-        layout = BY_FINGERPRINT.get(fingerprint(_value_paths(record))) if isinstance(record, dict) else None
+        layout = layout_of(_value_paths(record)) if isinstance(record, dict) else None
+        if layout and layout.turns and not all(isinstance(one, dict) for one in record[layout.turns]):
+            layout = None
         if layout is None:
             yield None, None, text
             return

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -18,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm import (context_tree, exact_dedup, language_id, ngram_join, packing, pii, source_mix, token_counts)
-from keyfold.llm.tokens import vocabulary_path
+from keyfold.llm.tokens import piece_counts, piece_model, vocabulary_path
 
 WORDS = "the quick brown fox jumps over a lazy dog while nine grey owls watch from an old oak".split()
 LONG = " ".join(WORDS[i * i % 17] + str(i % 29) for i in range(400))
@@ -79,6 +80,21 @@ def test_blocks_cut_into_pieces_lose_no_link(docs, monkeypatch):
     assert by_id(ngram_join.link_documents(docs, 3, 90)) == whole
 
 
+def test_a_batch_of_many_blocks_is_searched_in_parts(spark, monkeypatch):
+    search = ngram_join.divide_skip
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 3000)
+    rows = [(10 * i + j, LONG.replace("o", str(i)) + f" end{j}") for i in range(30) for j in range(2)]
+    held = len(shingles(LONG + " end", 3))
+
+    def counted(sets, *rest):
+        assert sum(map(len, sets)) < 3000 + 2 * held
+        return search(sets, *rest)
+
+    monkeypatch.setattr(ngram_join, "divide_skip", counted)
+    found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_a_block_longer_than_a_batch_is_searched_whole(spark, monkeypatch):
     near = spark.createDataFrame([(i, LONG + f" end{i}") for i in range(12)], "doc_id long, text string")
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
@@ -128,6 +144,19 @@ def test_token_counts_of_texts_and_prefixes(docs):
         assert counter.inside(word)[1:] == [len(model.encode(marked[1:i])) for i in range(2, len(marked) + 1)]
 
 
+def test_tokens_of_random_texts_are_those_of_the_library():
+    model, counts = piece_model(vocabulary_path("piece_bpe_32k.model")), piece_counts(vocabulary_path("piece_bpe_32k.model"))
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choice(["▁", " ", " ", "3", "a", "the", "é", "\n", "日", ".", "\u00a0", "<s>"]) for _ in range(draw.randrange(1, 9)))
+        assert sum(counts.of(text)) == len(model.encode(text)), repr(text)
+
+
+def test_frequent_lengths_are_numbered_in_more_parts(docs, monkeypatch):
+    monkeypatch.setattr(packing, "NUMBERED_TOGETHER", 2)
+    test_packed_pieces_hold_every_id_once(docs)
+
+
 def test_packed_pieces_hold_every_id_once(docs):
     import tokenizers
     path = vocabulary_path("byte_bpe_50k.json")
@@ -220,6 +249,64 @@ def whole_tree(texts):
     return keys, context_tree.Levels.of_pairs(keys, n, top=0).mix()
 
 
+class PlainTree:
+    """Context-tree weighting as its definition reads, one node at a time."""
+
+    def __init__(self, texts, depth=6):
+        self.depth, self.counts, self.after, self.known = depth, Counter(), {}, {}
+        for text in texts:
+            padded = b"\n" * depth + text
+            for i in range(depth, len(padded)):
+                bits = f"{padded[i]:08b}"
+                for n in range(depth + 1):
+                    context = padded[i - n: i]
+                    if n:
+                        self.after.setdefault(context[1:], set()).add(context)
+                    for b in range(8):
+                        self.counts[context, bits[:b], bits[b]] += 1
+
+    def evidence(self, context, bits):
+        """The node's own estimate of all its bits, and that mixed with what lies below."""
+        if (context, bits) not in self.known:
+            ones, zeros = self.counts[context, bits, "1"], self.counts[context, bits, "0"]
+            alone = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+            mixed = alone
+            if len(context) < self.depth:
+                below = sum(self.evidence(longer, bits)[1] for longer in self.after.get(context, ()))
+                high = max(alone, below)
+                mixed = high + math.log((math.exp(alone - high) + math.exp(below - high)) / 2)
+            self.known[context, bits] = alone, mixed
+        return self.known[context, bits]
+
+    def chance(self, context, bits, bit):
+        done, left = 0.0, 1.0
+        for n in range(self.depth + 1):
+            here = context[len(context) - n:]
+            ones, zeros = self.counts[here, bits, "1"], self.counts[here, bits, "0"]
+            if not ones + zeros:
+                break
+            guess = ((ones if bit == "1" else zeros) + 0.5) / (ones + zeros + 1)
+            alone, mixed = self.evidence(here, bits)
+            weight = math.exp(alone - mixed) / 2
+            found = done + left * guess
+            done, left = done + left * weight * guess, left * (1 - weight)
+        return found if self.counts[b"", bits, "1"] + self.counts[b"", bits, "0"] else 0.5
+
+    def score(self, text):
+        padded = b"\n" * self.depth + text
+        return sum(math.log10(self.chance(padded[i - self.depth: i], f"{padded[i]:08b}"[:b], f"{padded[i]:08b}"[b]))
+                   for i in range(self.depth, len(padded)) for b in range(8))
+
+
+def test_scores_are_those_of_the_definition(spark):
+    texts = ["abracadabra abra", "Alakazam  abra", "banana bandana", "abra banana", "zebra é", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = [b" ".join((t or "").lower().encode().split()) + b"\n" for t in texts]
+    tree = PlainTree(plain[:3])
+    for r in context_tree.score_documents(table, F.col("doc_id") < 3).collect():
+        assert r.score == pytest.approx(tree.score(plain[r.doc_id]), rel=1e-9)
+
+
 def test_bytes_after_a_context_sum_to_one():
     _, tree = whole_tree([b"abracadabra abracadabra\n", b"alakazam\n"])
     for context in (b"adabra", b"zzzzzz", b"xxxlak"):
@@ -257,10 +344,15 @@ def test_languages_of_held_out_texts(spark, small):
 def test_texts_without_letters_have_no_language(docs):
     rows = by_id(language_id.identify(docs))
     for i, text in enumerate(TEXTS):
-        assert (rows[i].lang_pred == "und") == (not re.search(r"[^\W\d_]", text or ""))
+        assert (rows[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= rows[i].score <= 1
 
 
+def test_numerals_are_no_letters():
+    assert not language_id.has_letter("½ ² ① Ⅷ 12_")
+    assert language_id.has_letter("½ ß") and language_id.has_letter("日")
+
+
 def test_empty_tables(none):
     path = vocabulary_path("byte_bpe_50k.json")
     for result in (ngram_join.link_documents(none), exact_dedup.duplicate_groups(none), exact_dedup.drop_duplicates(none),

@@ -5,6 +5,7 @@ All vectors and chats are made up.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -76,3 +77,31 @@ def test_unknown_records_are_kept_as_text(spark):
     table = spark.createDataFrame([(1, "{}"), (2, None), (3, "[1")], "id long, record string")
     rows = chat_format.turns_of_json(table, "id", "record").collect()
     assert sorted((r.conv_id, r.turn, r.text) for r in rows) == [(1, None, "{}"), (2, None, None), (3, None, "[1")]
+
+
+@pytest.mark.parametrize("odd", ["b", None, ["c"]])
+def test_a_list_with_other_things_than_turns_is_kept_as_text(spark, odd):
+    text = json.dumps({"messages": [{"role": "user", "content": "a"}, odd]})
+    rows = chat_format.turns_of_json(spark.createDataFrame([(5, text)], "id long, record string"), "id", "record").collect()
+    assert [(r.turn, r.text) for r in rows] == [(None, text)]
+
+
+def test_columns_of_other_layouts_do_not_hide_the_turns(spark):
+    table = spark.createDataFrame([(1, 0, "human", "a", "b", "c")], "conv_id long, turn long, role string, text string, prompt string, output string")
+    assert [tuple(r) for r in chat_format.turns_of(table, "conv_id", "turn").collect()] == [(1, 0, "user", "a")]
+
+
+def test_digests_are_of_roles_and_texts(spark):
+    rows = [(c, i, role, text) for c in (1, 2, None) for i, (role, text) in enumerate(
+        (role, text) for text in TRICKY for role in ("user", "assistant"))] + [(3, 0, None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat_format.digest_chats(chat_format.format_turns(chat_format.turns_of(table, "conv_id", "turn"))).collect()}
+    for conv in (1, 2, 3, None):
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        r = found[conv]
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(learned))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    none = table.where("false")
+    assert chat_format.digest_chats(chat_format.format_turns(chat_format.turns_of(none, "conv_id", "turn"))).collect() == []
