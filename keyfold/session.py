@@ -9,14 +9,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Number of tasks over which rows are spread as they are read; unset, files are read as
+# Spark splits them.  For tables of few large row groups, each of which one task reads.
+READERS_CONF = "spark.keyfold.readers"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``, a file or a folder.
 
-    Filters and column choices of the caller reach the scan.
+    Filters and column choices of the caller reach the scan, also with ``READERS_CONF``,
+    which moves the needed columns only, before any decoding.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    readers = spark.conf.get(READERS_CONF, None)
+    return table.repartition(int(readers)) if readers else table
 
 
 def _is_local(spark: SparkSession) -> bool:
