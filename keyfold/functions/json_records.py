@@ -31,8 +31,13 @@ REASONS = ("null", "empty", "malformed", "not_object", "repeated_field", "bad_nu
 METRIC_REASONS = ("null", "empty", "malformed", "not_object", "repeated_field",
                   "bad_name", "bad_timestamp", "bad_fields", "bad_tags")
 
-_INT_TEXT = r"^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
 _NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+# What the parser makes of a number with a fraction or an exponent, or text that looks so.
+_REWRITTEN = r'^(?:-?[0-9]+(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|"-?Infinity")\z'
+# Everything up to the next number outside a string, then that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+_WRITTEN = "\x01"
 _BLANK = r"(?U)^\s*$"
 # Text that may have been a number, a truth value, an object or an array in JSON.
 _NOT_PLAIN = r"^(-?[0-9]|true$|false$|\{|\[)"
@@ -115,21 +120,38 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
     return (staged
             .withColumn("reason", reason)
             .withColumn("id", F.coalesce(F.col("_id").try_cast("int"), F.lit(0)))
-            .withColumn("name", _as_written("name"))
-            .withColumn("password", _as_written("password"))
+            .withColumn("name", _as_written(F.col("_name"), "name"))
+            .withColumn("password", _as_written(F.col("_password"), "password"))
             .withColumn("age", F.coalesce(F.col("_age").try_cast("int"), F.lit(0)))
             .drop("_obj", "_fm", "_id", "_name", "_password", "_age", "_rep"))
 
 
-def _as_written(field: str) -> Column:
-    """A text field's value, where a number keeps its digits: the parser alone turns
+def _numbers_marked(field: str) -> Column:
+    """The text of a top-level field, where numbers are strings that begin with a mark and
+    keep their digits.  Costs two passes, so it is asked only where digits are in doubt."""
+    text = F.regexp_replace("text", _NEXT_NUMBER, r'$1"\\u0001$2"')
+    top = F.map_filter(F.from_json(text, "map<string,string>", STRICT_JSON), lambda k, v: F.lower(k) == field)
+    return F.get(F.map_values(top), F.lit(0))
+
+
+def _unless_number(value: Column, marked: Column) -> Column:
+    """``value``, or the digits of ``marked`` if it is a number: the parser alone turns
     ``1.50`` into ``1.5``."""
-    value = F.col(f"_{field}")
-    written = F.regexp_extract("text", rf'(?i)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    number = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike("[.eE]")
-    same = F.when(number, written.try_cast("double") == value.try_cast("double"))
-    in_doubt = F.when(same, ~F.exists(_json_types(F.col("text"), F.lit(field)), lambda t: t == "STRING"))
-    return F.when(in_doubt, written).otherwise(value)
+    return F.when(marked.startswith(_WRITTEN), F.substring(marked, 2, 2**31 - 1)).otherwise(value)
+
+
+def _as_written(value: Column, field: str) -> Column:
+    """A text field's value, where a number keeps its digits."""
+    return F.when(value.rlike(_REWRITTEN), _unless_number(value, _numbers_marked(field))).otherwise(value)
+
+
+def _tags_as_written() -> Column:
+    """The tags, where numbers keep their digits."""
+    in_doubt = F.exists(F.map_values("_tags"), lambda v: F.coalesce(v.rlike(_REWRITTEN), F.lit(False)))
+    # An array of one binds the marked tags, so they are parsed once.
+    fixed = F.transform(F.array(_nested_map(_numbers_marked("tags"))), lambda marked: F.transform_values(
+        "_tags", lambda k, v: _unless_number(v, F.try_element_at(marked, k))))
+    return F.when(in_doubt, F.get(fixed, F.lit(0))).otherwise(F.col("_tags"))
 
 
 def _int_text_ok(txt: Column, type_name: str) -> Column:
@@ -217,7 +239,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("event_time", F.timestamp_millis(ts_ms))
             .withColumn("fields", F.transform_values(
                 F.col("_fields_raw"), lambda k, x: F.when(x.rlike(_NUMBER_TEXT), x.try_cast("double"))))
-            .withColumn("tags", F.col("_tags"))
+            .withColumn("tags", _tags_as_written())
             .drop("_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
                   "_typed", "_fields_raw", "_tags"))
 

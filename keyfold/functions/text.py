@@ -56,11 +56,29 @@ def student_line(id_col="id", name="name", password="password", age="age") -> Co
                        F.lit("', age="), age, F.lit("}"))
 
 
+def _whole_text(size: Column) -> Column:
+    """A whole double from 1e16 to below 9e18 as ``d.dddE17``."""
+    whole = size.cast("bigint")
+
+    def rounded(digits: int) -> Column:
+        unit = F.pow(F.lit(10.0), F.length(whole.cast("string")) - digits).cast("bigint")
+        near = F.call_function("div", whole + F.call_function("div", unit, F.lit(2)), unit) * unit
+        return F.when(near.cast("double") == size, near.cast("string"))
+
+    def scientific(number: Column) -> Column:
+        rest = F.regexp_replace(F.substring(number, 2, 20), "(?<=.)0+$", "")
+        return F.concat(F.left(number, F.lit(1)), F.lit("."), rest, F.lit("E"), (F.length(number) - 1).cast("string"))
+
+    return F.get(F.transform(F.array(F.coalesce(rounded(15), rounded(16), rounded(17), whole.cast("string"))), scientific), F.lit(0))
+
+
 def double_text(c) -> Column:
     """A double as Java writes it, with the fewest digits that read back to it.
 
     The JVM itself writes a few values with too many (1.0E23 as
-    9.999999999999999E22), so long ones are tried with 15 and 16 digits.
+    9.999999999999999E22), so long ones are tried with 15, 16 and 17 digits.  Large whole
+    numbers are rounded from their exact value, since the JVM's text is rounded already.
+    Numbers below 1e-300 keep the JVM's text.
     """
     value = _col(c)
     text = value.cast("string")
@@ -77,8 +95,10 @@ def double_text(c) -> Column:
                          F.regexp_extract(short, "e(.*)$", 1).cast("int").cast("string"))
         return F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(power)
     # An array of one binds the shorter form, so it is worked out once.
-    found = F.transform(F.array(F.coalesce(reads_back("%.14e"), F.when(F.length(text) > 17, reads_back("%.15e")))), java_form)
-    return F.when((F.length(text) <= 16) | F.isnan(value) | (size == float("inf")), text).otherwise(
+    found = F.transform(F.array(F.coalesce(reads_back("%.14e"), F.when(F.length(text) > 17, F.coalesce(
+        reads_back("%.15e"), reads_back("%.16e"))))), java_form)
+    return F.when((F.length(text) <= 16) | F.isnan(value) | (size == float("inf")), text).when(
+        (size >= 1e16) & (size < 9e18), F.concat(F.when(value < 0, "-").otherwise(""), _whole_text(size))).otherwise(
         F.coalesce(F.get(found, F.lit(0)), text))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import decode_metrics, decode_students, only_decoded, student_line
 from keyfold.sinks.text import tagged
+from keyfold.sinks.whole_batches import append_whole
 from keyfold.streaming.runner import batch_path, run_batches
 
 STUDENT = ["id", "name", "password", "age"]
@@ -90,6 +91,30 @@ def fan_out_students(source: DataFrame, chain_dir: str, load_dir: str, decoded_d
     run_batches(source, _each_batch(work), checkpoint)
 
 
+def load_deliveries(source: DataFrame, table_dir: str, refused_dir: str, checkpoint: str) -> None:
+    """Load polled student messages delivery by delivery, which is all messages of one
+    partition and poll.
+
+    A delivery with a message that does not decode is refused as a whole and listed with
+    the first such message.  The source must deliver polls whole, so that no delivery is
+    spread over micro-batches.  Each micro-batch appears in the table in one step.
+    """
+    delivery = ["topic", "partition", "polled_at"]
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_students(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            refused = (decoded.where(F.col("reason").isNotNull()).groupBy(*delivery)
+                       .agg(F.min("offset").alias("offset"), F.min_by("reason", "offset").alias("reason"),
+                            F.count("*").alias("bad_messages")))
+            append_whole(decoded.where(F.col("reason").isNull()).join(refused, delivery, "left_anti")
+                         .select(*MESSAGE_KEY, "polled_at", *STUDENT), table_dir, batch_id)
+            append_whole(refused, refused_dir, batch_id)
+        finally:
+            decoded.unpersist()
+    run_batches(source, work, checkpoint)
+
+
 def tap_students(source: DataFrame, main_dir: str, log_dir: str, checkpoint: str) -> None:
     """Forward decoded students unchanged and log each as a text line."""
     def work(batch: DataFrame, batch_id: int) -> None:

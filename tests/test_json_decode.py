@@ -149,3 +149,25 @@ def test_metric_names_and_maps_have_their_json_types(spark):
     }
     rows = decode_metrics(topic_rows(spark, list(cases))).orderBy("offset").collect()
     assert {r.text: r.reason for r in rows} == cases
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    assert _decode(spark, [
+        '{"x":{"name":1.50},"name":1.5}', '{"name":1e400,"password":"1.50"}', '{"NAME":1e2,"password":-0.10}',
+        '{"s":"a: 7.0 \\" 8.0","name":7.00}', '{"name":"Infinity","password":"\\"Infinity\\""}',
+    ]) == [(None, 0, "1.5", None, 0), (None, 0, "1e400", "1.50", 0), (None, 0, "1e2", "-0.10", 0), (None, 0, "7.00", None, 0),
+           (None, 0, "Infinity", '"Infinity"', 0)]
+
+
+def test_digits_end_with_the_text(spark):
+    assert [r[0] for r in _decode(spark, ['{"id":"12\\n"}', '{"age":"7\\n"}'])] == ["bad_number"] * 2
+    rows = decode_metrics(topic_rows(spark, ['{"timestamp":"7\\n"}'])).collect()
+    assert rows[0]["reason"] == "bad_timestamp"
+
+
+def test_tags_keep_the_digits_of_numbers(spark):
+    message = '{"tags":{"v":1.10,"w":"1.10","e":1e2,"i":7,"b":true,"n":null,"t":"x 1.20"},"fields":{"v":2.50}}'
+    for text in (message, message.replace('"tags"', '"Tags"')):
+        row = decode_metrics(topic_rows(spark, [text])).first()
+        assert row["tags"] == {"v": "1.10", "w": "1.10", "e": "1e2", "i": "7", "b": "true", "n": None, "t": "x 1.20"}
+        assert row["fields"] == {"v": 2.5}

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from keyfold.functions import text
 from keyfold.functions import java_concat, java_trim, metric_line, student_line, wrap_int32
 
 
@@ -67,3 +71,24 @@ def test_pandas_filter_and_partition_sink(spark, tmp_path):
     ids = [json.loads(line)["id"] for f in sorted(os.listdir(folder))
            for line in open(os.path.join(folder, f))]
     assert sorted(ids) == list(range(0, 100, 7))
+
+
+def _shortest(value: float) -> str:
+    """The fewest digits that read back, laid out as Java does."""
+    sign, digits, power = Decimal(repr(value)).as_tuple()
+    while len(digits) > 1 and not digits[-1]:
+        digits, power = digits[:-1], power + 1
+    if 1e-3 <= abs(value) < 1e7:
+        plain = format(Decimal((sign, digits, power)), "f")
+        return plain if "." in plain else plain + ".0"
+    rest = "".join(map(str, digits[1:])) or "0"
+    return f"{'-' * sign}{digits[0]}.{rest}E{len(digits) + power - 1}"
+
+
+def test_doubles_have_the_fewest_digits(spark):
+    draw = random.Random(1)
+    values = [1.9726390119107946e17, 8.108140545029076e17, 1e23, 2e-3, -1e16, 9007199254740993.0]
+    values += [draw.uniform(-1, 1) * 10 ** draw.uniform(-5, 20) for _ in range(20_000)]
+    values += [draw.uniform(1e16, 9e18) for _ in range(10_000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", text.double_text("v").alias("t")).collect()
+    assert [(r.v, r.t) for r in rows if r.t != _shortest(r.v)] == []
