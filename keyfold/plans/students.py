@@ -411,6 +411,74 @@ def upsert_students_into_table(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.read.parquet(path)
 
 
+def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows that ``target`` lacks to hold each row of ``source`` at least as often.
+
+    Equal rows are counted, never paired; a null equals a null.  A row that is missing very
+    often is repeated in two steps, so no task holds a long list.
+    """
+    columns, step = source.columns, 1000
+    counts = source.select("*", F.lit(1).alias("_n")).unionByName(target.select(*columns, F.lit(-1).alias("_n")))
+    lacking = counts.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n > 0")
+    runs = lacking.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(step).cast("bigint"))))
+    return runs.withColumn("_copy", F.explode(F.sequence(
+        F.col("_from"), F.least(F.col("_from") + step, F.col("_n")) - 1))).select(*columns)
+
+
+def copy_student_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the source table's missing rows to a copy of the target, and return all of it."""
+    path = fresh_dir(spark, "copied-students")
+    target = read_table(spark, tables_dir, "student_sink").select(*STUDENT)
+    target.write.parquet(f"{path}/added=false")
+    source = normalize_student_table(spark, tables_dir).withColumn("id", F.col("id").cast("bigint"))
+    missing_rows(source, target).write.parquet(f"{path}/added=true")
+    schema = "id bigint, name string, password string, age int, added boolean"
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/added=false", f"{path}/added=true")
+
+
+COPY_STUDENT_TABLE_SQL = r"""
+WITH source AS (
+  SELECT CAST(COALESCE(id, 0) AS BIGINT) AS id,
+         regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name,
+         regexp_replace(password, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS password,
+         CAST(COALESCE(age, 0) AS INTEGER) AS age
+  FROM student_table),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id, name, password, age) AS n FROM source),
+held AS (SELECT *, row_number() OVER (PARTITION BY id, name, password, age) AS n FROM student_sink)
+SELECT id, name, password, age, false AS added FROM student_sink
+UNION ALL
+SELECT id, name, password, age, true FROM numbered s WHERE NOT EXISTS (
+  SELECT 1 FROM held t WHERE t.id IS NOT DISTINCT FROM s.id AND t.name IS NOT DISTINCT FROM s.name
+    AND t.password IS NOT DISTINCT FROM s.password AND t.age IS NOT DISTINCT FROM s.age AND t.n = s.n)
+"""
+
+
+def sessions_of(rows: DataFrame, idle_minutes: int = 30, bucket_rows: int = rolling.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """One row per id and session, which ends where no message follows for longer than
+    ``idle_minutes``.
+
+    The time before a message is a running maximum and a session's number a running
+    count, so an id with very many messages is spread over several tasks.
+    """
+    before = rolling.Running("_before", "max", F.col("timestamp"), exclusive=True)
+    timed = rolling.running(rows, ["id"], ARRIVAL, [before], seq="_place", bucket_rows=bucket_rows)
+    idle = (F.unix_micros("timestamp") - F.unix_micros("_before")) / 1e6
+    opens = F.col("_before").isNull() | (idle > idle_minutes * 60)
+    timed = materialized(timed.select("id", *ARRIVAL, F.when(opens, 1).otherwise(0).cast("bigint").alias("opens"),
+                                      F.when(opens, idle).alias("idle")), "session-starts")
+    numbered = rolling.running(timed, ["id"], ARRIVAL, [rolling.Running("session", "sum", F.col("opens"))],
+                               seq="_place", bucket_rows=bucket_rows)
+    return numbered.groupBy("id", "session").agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("messages"),
+        F.max("idle").alias("idle_seconds"))
+
+
+def student_sessions(spark: SparkSession, tables_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Every student's messages in sessions of activity."""
+    rows = decoded_students(spark, tables_dir, with_time=True).where(F.col("id") > 0).select("id", *ARRIVAL)
+    return sessions_of(materialized(rows, "student-times"), idle_minutes)
+
+
 def behind_earlier_polls(messages: DataFrame, minutes: int = 15) -> DataFrame:
     """Messages stamped more than ``minutes`` before the latest one that an earlier
     poll brought from the same partition."""

@@ -12,6 +12,7 @@ from sql_compare import assert_same
 CASES = [
     (students.find_sink_duplicates, students.FIND_SINK_DUPLICATES_SQL),
     (students.normalize_student_table, students.NORMALIZE_STUDENT_TABLE_SQL),
+    (students.copy_student_table, students.COPY_STUDENT_TABLE_SQL),
     (topics.latest_committed_offsets, topics.LATEST_COMMITTED_OFFSETS_SQL),
     (topics.offset_resets, topics.OFFSET_RESETS_SQL),
     (topics.topic_partition_stats, topics.TOPIC_PARTITION_STATS_SQL),
