@@ -33,6 +33,14 @@ METRIC_REASONS = ("null", "empty", "malformed", "not_object", "repeated_field",
 
 _INT_TEXT = r"^-?[0-9]+\z"
 _NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+# Messages as producers usually write them: all fields once and in order, no white space,
+# no escapes.  They are known to decode, so one typed parse reads them.
+_STRING = r'"[^"\\\x00-\x1f]*+"'
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_ENTRY, _TAG = rf"{_STRING}:{_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+", f"{_STRING}:{_STRING}"
+_USUAL_STUDENT = rf'^\{{"age":{_INTEGER},"id":{_INTEGER},"name":{_STRING},"password":{_STRING}\}}\z'
+_USUAL_METRIC = (rf'^\{{"fields":\{{(?:{_ENTRY}(?:,{_ENTRY})*+)?+\}},"name":{_STRING},'
+                 rf'"tags":\{{(?:{_TAG}(?:,{_TAG})*+)?+\}},"timestamp":{_INTEGER}\}}\z')
 # What the parser makes of a number with a fraction or an exponent, or text that looks so.
 _REWRITTEN = r'^(?:-?[0-9]+(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|"-?Infinity")\z'
 # Everything up to the next number outside a string, then that number.
@@ -67,9 +75,10 @@ def _is_single_value(text: Column) -> Column:
     return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == _mark(text)), F.lit(False))
 
 
-def _stage_object(df: DataFrame, fields) -> DataFrame:
-    """Add ``_obj`` (the top-level object), ``_rep`` (a field appears twice
-    ignoring case) and ``_fm`` (the fields with lower-cased keys).
+def _stage_object(df: DataFrame, fields, usual: str) -> DataFrame:
+    """Add ``_usual`` (the text matches that pattern) and for other texts ``_obj`` (the
+    top-level object), ``_rep`` (a field appears twice ignoring case) and ``_fm`` (the
+    fields with lower-cased keys).
 
     Each costly step gets its own column so that it runs once per message:
     Spark does not share a JSON parse written twice in one expression.
@@ -79,7 +88,8 @@ def _stage_object(df: DataFrame, fields) -> DataFrame:
     lower-cased only when nothing repeats, so they are unique.
     """
     text = F.col("text")
-    staged = (df.withColumn("_w", _wrapped(text))
+    staged = (df.withColumn("_usual", F.coalesce(text.rlike(usual), F.lit(False)))
+              .withColumn("_w", F.when(~F.col("_usual"), _wrapped(text)))
               .withColumn("_obj", F.when(
                   (F.size("_w") == 2) & F.map_contains_key(F.get("_w", F.lit(1)), _mark(text)), F.get("_w", F.lit(0))))
               .withColumn("_lk", F.when(F.col("_obj").isNotNull(), F.filter(
@@ -97,7 +107,7 @@ def _reason(value: Column, text: Column, obj: Column, repeated: Column, numbers_
             number_reason: str = "bad_number") -> Column:
     return (F.when(value.isNull(), F.lit("null"))
             .when(text.rlike(_BLANK), F.lit("empty"))
-            .when(obj.isNull(), F.when(_is_single_value(text), F.lit("not_object"))
+            .when(obj.isNull() & ~F.col("_usual"), F.when(_is_single_value(text), F.lit("not_object"))
                   .otherwise(F.lit("malformed")))
             .when(repeated, F.lit("repeated_field"))
             .when(~numbers_ok, F.lit(number_reason)))
@@ -111,10 +121,11 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
     The other input columns pass through unchanged.
     """
     v = F.col(value)
-    staged = _stage_object(topic.withColumn("text", utf8_text(v)), STUDENT_FIELDS)
+    staged = _stage_object(topic.withColumn("text", utf8_text(v)), STUDENT_FIELDS, _USUAL_STUDENT)
     obj = F.col("_obj")
     fm = F.col("_fm")
-    staged = staged.select("*", *[fm.getItem(f).alias(f"_{f}") for f in STUDENT_FIELDS])
+    staged = staged.withColumn("_typed", F.when(F.col("_usual"), F.from_json(F.col("text"), _STUDENT_SCHEMA, STRICT_JSON)))
+    staged = staged.select("*", *[F.coalesce(F.col("_typed").getField(f), fm.getItem(f)).alias(f"_{f}") for f in STUDENT_FIELDS])
     numbers_ok = _int_text_ok(F.col("_id"), "int") & _int_text_ok(F.col("_age"), "int")
     reason = _reason(v, F.col("text"), obj, F.col("_rep"), numbers_ok)
     return (staged
@@ -123,7 +134,7 @@ def decode_students(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("name", _as_written(F.col("_name"), "name"))
             .withColumn("password", _as_written(F.col("_password"), "password"))
             .withColumn("age", F.coalesce(F.col("_age").try_cast("int"), F.lit(0)))
-            .drop("_obj", "_fm", "_id", "_name", "_password", "_age", "_rep"))
+            .drop("_usual", "_typed", "_obj", "_fm", "_id", "_name", "_password", "_age", "_rep"))
 
 
 def _numbers_marked(field: str) -> Column:
@@ -158,16 +169,16 @@ def _int_text_ok(txt: Column, type_name: str) -> Column:
     return txt.isNull() | (txt.rlike(_INT_TEXT) & txt.try_cast(type_name).isNotNull())
 
 
-# The nested objects of a metric point, read in one pass when the message
-# spells their keys in lower case (the usual form).
-_NESTED_SCHEMA = "struct<fields:map<string,string>,tags:map<string,string>>"
+_STUDENT_SCHEMA = "struct<id:string,name:string,password:string,age:string>"
+# Metric points are read in one pass when the message spells their keys in lower case.
+_METRIC_SCHEMA = "struct<name:string,timestamp:string,fields:map<string,string>,tags:map<string,string>>"
 
 
 def _nested(key: str, text_col: str) -> Column:
     """A nested object as map<string,string>: from the typed pass when the
     message uses the lower-case key ``key``, else by parsing its text."""
     typed = F.col("_typed").getField(key)
-    use_typed = F.map_contains_key("_obj", key) & F.col("_typed").isNotNull()
+    use_typed = F.col("_usual") | (F.map_contains_key("_obj", key) & F.col("_typed").isNotNull())
     return F.when(use_typed, typed).otherwise(_nested_map(F.col(text_col)))
 
 
@@ -202,16 +213,16 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
     else a null entry.
     """
     v = F.col(value)
-    staged = _stage_object(topic.withColumn("text", utf8_text(v)), METRIC_FIELDS)
+    staged = _stage_object(topic.withColumn("text", utf8_text(v)), METRIC_FIELDS, _USUAL_METRIC)
     obj = F.col("_obj")
     fm = F.col("_fm")
-    staged = staged.select("*", fm.getItem("name").alias("_name"), fm.getItem("timestamp").alias("_ts"),
-                           fm.getItem("fields").alias("_fields_txt"),
-                           fm.getItem("tags").alias("_tags_txt"))
+    staged = staged.select("*", fm.getItem("fields").alias("_fields_txt"), fm.getItem("tags").alias("_tags_txt"))
     staged = (staged
               .withColumn("_typed", F.when(
-                  F.map_contains_key("_obj", "fields") | F.map_contains_key("_obj", "tags"),
-                  F.from_json(F.col("text"), _NESTED_SCHEMA, STRICT_JSON)))
+                  F.col("_usual") | F.map_contains_key("_obj", "fields") | F.map_contains_key("_obj", "tags"),
+                  F.from_json(F.col("text"), _METRIC_SCHEMA, STRICT_JSON)))
+              .withColumn("_name", F.when(F.col("_usual"), F.col("_typed.name")).otherwise(fm.getItem("name")))
+              .withColumn("_ts", F.when(F.col("_usual"), F.col("_typed.timestamp")).otherwise(fm.getItem("timestamp")))
               .withColumn("_fields_raw", _nested("fields", "_fields_txt"))
               .withColumn("_tags", _nested("tags", "_tags_txt")))
     ts_ok = _int_text_ok(F.col("_ts"), "bigint")
@@ -224,7 +235,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
         F.col("_tags").isNotNull() & _is_nested_object("tags", "_tags_txt") & flat_tags)
     reason = (F.when(v.isNull(), F.lit("null"))
               .when(F.col("text").rlike(_BLANK), F.lit("empty"))
-              .when(obj.isNull(), F.when(_is_single_value(F.col("text")), F.lit("not_object"))
+              .when(obj.isNull() & ~F.col("_usual"), F.when(_is_single_value(F.col("text")), F.lit("not_object"))
                     .otherwise(F.lit("malformed")))
               .when(F.col("_rep"), F.lit("repeated_field"))
               .when(~name_ok, F.lit("bad_name"))
@@ -240,7 +251,7 @@ def decode_metrics(topic: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("fields", F.transform_values(
                 F.col("_fields_raw"), lambda k, x: F.when(x.rlike(_NUMBER_TEXT), x.try_cast("double"))))
             .withColumn("tags", _tags_as_written())
-            .drop("_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
+            .drop("_usual", "_obj", "_fm", "_name", "_ts", "_fields_txt", "_tags_txt", "_rep",
                   "_typed", "_fields_raw", "_tags"))
 
 

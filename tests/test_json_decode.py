@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import topic_rows
+from keyfold.functions import json_records
 from keyfold.functions import (
     decode_metrics,
     decode_students,
@@ -171,3 +172,18 @@ def test_tags_keep_the_digits_of_numbers(spark):
         row = decode_metrics(topic_rows(spark, [text])).first()
         assert row["tags"] == {"v": "1.10", "w": "1.10", "e": "1e2", "i": "7", "b": "true", "n": None, "t": "x 1.20"}
         assert row["fields"] == {"v": 2.5}
+
+
+def test_usual_messages_decode_as_all_others_do(spark, monkeypatch):
+    base = '{"age":20,"id":7,"name":"a","password":"b"}'
+    near = [base, base.replace("20", "020"), base.replace('"b"', '"b",'), base.replace('"a"', '"a\\u0041"'), base + " ", base + "\n",
+            base.replace("7", "2147483648"), base.replace("7", "-0"), base.replace('"a"', '"1.50"'), base.replace('"a"', '"a\tb"')]
+    point = '{"fields":{"x":1.50,"y":2E3},"name":"mem","tags":{"h":"1"},"timestamp":5}'
+    odd = [point, point.replace("2E3", "2E3,"), point.replace("1.50", "1."), point.replace('{"x":1.50,"y":2E3}', "{}"),
+           point.replace('{"h":"1"}', "{}"), point.replace(":5}", ":99999999999999999999}"), point.replace('"mem"', '"5"'),
+           point.replace('"h":"1"', '"h":"[1","i":"1.50"'), point.replace('"x":1.50', '"x":"1.50"')]
+    first = _decode(spark, near), decode_metrics(topic_rows(spark, odd)).drop("timestamp").collect()
+    assert first[0][0] == (None, 7, "a", "b", 20) and first[1][0]["fields"] == {"x": 1.5, "y": 2000.0}
+    for pattern in ("_USUAL_STUDENT", "_USUAL_METRIC"):
+        monkeypatch.setattr(json_records, pattern, r"never\A")
+    assert (_decode(spark, near), decode_metrics(topic_rows(spark, odd)).drop("timestamp").collect()) == first
