@@ -1,13 +1,13 @@
 """A user-defined source that holds its own connection per reader.
 
 ``StudentRowsSource`` is a Python data source (``spark.read.format(...)``)
-over a Parquet table, a file or a folder of files.  ``partitions`` deals runs of
-row groups to readers; each reader opens its own handle on its file when it
-starts, hands over its rows in Arrow batches, and closes the handle when it
-finishes, fails or is cancelled.  Errors opening the table are raised, not
-swallowed.  Every row group belongs to exactly one reader.  Spark schedules the
-readers as tasks; typing and trimming happen afterwards with ordinary column
-expressions.
+over a Parquet table, a file or a folder of files.  ``partitions`` lists the files and
+deals their bytes evenly to readers, without opening any.  Each reader opens its own
+handle on a file, takes the row groups that begin in its bytes, hands over their rows in
+Arrow batches, and closes the handle when it finishes, fails or is cancelled.  Errors
+opening the table are raised, not swallowed.  Every row group belongs to exactly one
+reader.  Spark schedules the readers as tasks; typing and trimming happen afterwards
+with ordinary column expressions.
 """
 
 from __future__ import annotations
@@ -34,22 +34,49 @@ def _open(path: str):
     return pq.ParquetFile(filesystem.open_input_file(inner))
 
 
-def _files(path: str) -> list[str]:
-    """The data files of a table, without hidden ones and markers."""
+def _files(path: str) -> list[tuple[str, int]]:
+    """The data files of a table with their sizes, without hidden ones and markers."""
     from pyarrow import fs
     filesystem, inner = _place(path)
-    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
-        return [path]
+    info = filesystem.get_file_info(inner)
+    if info.type == fs.FileType.NotFound:
+        raise FileNotFoundError(path)
+    if info.type != fs.FileType.Directory:
+        return [(path, info.size)]
     found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
-    names = [f.path[len(inner.rstrip("/")) + 1:] for f in found if f.is_file]
-    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if not any(x[0] in "._" for x in name.split("/"))]
+    names = sorted((f.path[len(inner.rstrip("/")) + 1:], f.size) for f in found if f.is_file)
+    return [(f"{path.rstrip('/')}/{name}", size) for name, size in names if not any(x[0] in "._" for x in name.split("/"))]
 
 
-class RowGroups(InputPartition):
-    def __init__(self, path: str, groups: list[int]):
-        super().__init__((path, groups))
-        self.path = path
-        self.groups = groups
+class FileRanges(InputPartition):
+    """Ranges of bytes, each as (path, begin, end)."""
+
+    def __init__(self, ranges: list[tuple[str, int, int]]):
+        super().__init__(ranges)
+        self.ranges = ranges
+
+
+def deal(files: list[tuple[str, int]], readers: int) -> list[list[tuple[str, int, int]]]:
+    """Cut files (path, size) into at most ``readers`` lists of ranges with equal numbers of bytes."""
+    room = max(1, -(-sum(size for _, size in files) // readers))
+    dealt, free = [], 0
+    for path, size in files:
+        begin = 0
+        while begin < size:
+            if not free:
+                dealt.append([])
+                free = room
+            end = min(size, begin + free)
+            dealt[-1].append((path, begin, end))
+            free -= end - begin
+            begin = end
+    return dealt
+
+
+def _begin(group) -> int:
+    """The first byte of a row group."""
+    chunk = group.column(0)
+    return min(at for at in (chunk.dictionary_page_offset, chunk.data_page_offset) if at)
 
 
 class StudentRowsReader(DataSourceReader):
@@ -58,25 +85,17 @@ class StudentRowsReader(DataSourceReader):
         self.readers = readers
 
     def partitions(self):
-        """About ``readers`` partitions with similar numbers of row groups, and at least
-        one for each file that has rows."""
-        sizes = {}
-        for path in _files(self.path):
-            with _open(path) as handle:
-                sizes[path] = handle.metadata.num_row_groups
-        run = max(1, -(-sum(sizes.values()) // self.readers))
-        parts = [RowGroups(path, list(range(first, min(first + run, n))))
-                 for path, n in sizes.items() for first in range(0, n, run)]
-        return parts or [RowGroups(self.path, [])]
+        return [FileRanges(ranges) for ranges in deal(_files(self.path), self.readers)] or [FileRanges([])]
 
-    def read(self, partition: RowGroups):
+    def read(self, partition: FileRanges):
         import pyarrow as pa
-        if not partition.groups:
-            return
         schema = pa.schema([("id", pa.int64()), ("name", pa.string()), ("password", pa.string()), ("age", pa.int32())])
-        with _open(partition.path) as handle:
-            for batch in handle.iter_batches(row_groups=partition.groups, columns=schema.names):
-                yield from pa.Table.from_batches([batch]).select(schema.names).cast(schema).to_batches()
+        for path, begin, end in partition.ranges:
+            with _open(path) as handle:
+                groups = [i for i in range(handle.metadata.num_row_groups)
+                          if begin <= _begin(handle.metadata.row_group(i)) < end]
+                for batch in handle.iter_batches(row_groups=groups, columns=schema.names) if groups else ():
+                    yield from pa.Table.from_batches([batch]).select(schema.names).cast(schema).to_batches()
 
 
 class StudentRowsSource(DataSource):

@@ -37,7 +37,7 @@ class PollReader(DataSourceStreamReader):
 
     def _times(self) -> dict[str, list[tuple[int, int]]]:
         """The first and last poll of every row group by file."""
-        for path in _files(self.path):
+        for path, _ in _files(self.path):
             if path in self.groups:
                 continue
             with _open(path) as handle:

@@ -4,7 +4,8 @@ The watermark trails the largest event time seen in earlier micro-batches
 by a caller-chosen delay.  Aggregations run in append mode, so a window is
 written once, when the watermark passes its end, and its state is dropped.
 The stream-stream join watermarks both sides and joins on the window, which
-lets Spark evict join state once a window can no longer match.
+lets Spark evict join state once a window can no longer match.  Adaptive execution does
+not split skewed joins of streams, so the join deals out busy hosts itself.
 """
 
 from __future__ import annotations
@@ -38,7 +39,14 @@ def window_stats_stream(points: DataFrame, delay: str = "4 hours", size: str = "
 
 
 def window_join_stream(cpu: DataFrame, mem: DataFrame, delay: str = "4 hours",
-                       size: str = "10 seconds") -> DataFrame:
+                       size: str = "10 seconds", spread: int = 4) -> DataFrame:
+    """Pairs of CPU and memory points of one host in one window.
+
+    A live stream brings few windows at a time, so all points of a busy host would meet in
+    one task.  Its CPU points are dealt to ``spread`` places instead, each of which gets all
+    of its memory points, so the state holds those ``spread`` times.  A checkpoint
+    belongs to one value of ``spread``.
+    """
     def side(df, prefix, field, name):
         return (df.withWatermark("event_time", delay)
                 .select(F.col("host_ip").alias(f"{prefix}_host"),
@@ -47,10 +55,12 @@ def window_join_stream(cpu: DataFrame, mem: DataFrame, delay: str = "4 hours",
                         F.col("partition").alias(f"{prefix}_partition"),
                         F.col("offset").alias(f"{prefix}_offset"),
                         F.col("fields").getItem(field).alias(name)))
-    left = side(cpu, "cpu", "usage_user", "usage_user")
-    right = side(mem, "mem", "used_percent", "used_percent")
+    dealt = F.pmod(F.xxhash64("cpu_topic", "cpu_partition", "cpu_offset"), F.lit(spread).cast("bigint"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<bigint>"))
+    left = side(cpu, "cpu", "usage_user", "usage_user").withColumn("cpu_place", dealt)
+    right = side(mem, "mem", "used_percent", "used_percent").withColumn("mem_place", everywhere)
     joined = left.join(right, (F.col("cpu_host") == F.col("mem_host")) &
-                       (F.col("cpu_w") == F.col("mem_w")))
+                       (F.col("cpu_w") == F.col("mem_w")) & (F.col("cpu_place") == F.col("mem_place")))
     return joined.select(F.col("cpu_host").alias("host_ip"),
                          F.col("cpu_w.start").alias("window_start"),
                          "cpu_topic", "cpu_partition", "cpu_offset", "mem_topic", "mem_partition",

@@ -111,3 +111,16 @@ def test_user_source_reads_folders_and_row_groups(spark, tmp_path):
     for readers in (1, 4, 50):
         got = streams.custom_source_scan(spark, str(tmp_path), readers=readers).collect()
         assert sorted(map(tuple, got), key=lambda r: r[0]) == [(i, str(i), None, i) for i in range(30)]
+
+
+def test_user_source_deals_bytes_without_opening_files():
+    from keyfold.sources.custom import deal
+    files = [("a", 10), ("b", 0), ("c", 3), ("d", 90), ("e", 1)]
+    for readers in (1, 3, 7, 500):
+        dealt = deal(files, readers)
+        assert 0 < len(dealt) <= readers
+        held = [sum(end - begin for _, begin, end in ranges) for ranges in dealt]
+        assert max(held) <= -(-104 // readers)
+        taken = [(path, byte) for ranges in dealt for path, begin, end in ranges for byte in range(begin, end)]
+        assert taken == [(path, byte) for path, size in files for byte in range(size)]
+    assert deal([], 4) == []
