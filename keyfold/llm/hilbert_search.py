@@ -5,6 +5,10 @@ sorts them along a Hilbert curve, so that near vectors are often near in the
 order.  The order is cut into equal ranges, which Spark spreads over tasks.  A query
 is compared exactly with every vector in its own and the two neighbouring ranges.
 The best of all orderings are merged.
+
+How many orderings and how narrow ranges it takes depends on the vectors: few and narrow
+ones where they form clusters, more comparisons than a full scan has where they are random
+in many dimensions.  A sample is searched exactly to choose the cheapest.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from keyfold.llm.common import column, read, stored
 
 # Vectors that the projections and range limits are fitted on.
 SAMPLE = 20_000
+# Vectors of the sample whose nearest others are compared with those that orderings find.
+TRIED = 400
+# Numbers of ranges to choose from.
+RANGES = (30, 60, 120, 240, 480, 960)
 # Vectors that one search task compares with.
 TASK_VECTORS = 20_000
 
@@ -47,11 +55,50 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def limits(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Keys that cut a sample into ranges of about equal numbers."""
+    return np.unique(np.sort(keys)[np.arange(1, ranges) * len(keys) // ranges])
+
+
+def cheapest(sample: np.ndarray, keys: np.ndarray, k: int, recall: float) -> tuple[int, int, float]:
+    """The number of orderings and of ranges that find the share ``recall`` of the sample's own
+    ``k`` nearest vectors with the fewest comparisons, and the share of all vectors that
+    a query is compared with, added over the orderings.
+
+    ``keys`` has a column for each ordering.  Where no choice finds enough, all orderings
+    are taken with the widest ranges.  A whole table has nearer neighbours than its
+    sample, and these are found more often.
+    """
+    n, number = keys.shape
+    tried, k = min(n, TRIED), min(k, n - 1)
+    if k < 1:
+        return number, RANGES[0], 1.0
+    scores = sample[:tried] @ sample.T
+    scores[np.arange(tried), np.arange(tried)] = -np.inf
+    near = np.argpartition(scores, n - k, axis=1)[:, n - k:]
+    options = []
+    for ranges in RANGES:
+        place = np.stack([np.searchsorted(limits(one, ranges), one, side="right") for one in keys.T], axis=1)
+        together = np.abs(place[:tried, None] - place[near]) <= 1
+        found = np.logical_or.accumulate(together, axis=2).mean(axis=(0, 1))
+        held = np.stack([np.convolve(np.bincount(one, minlength=ranges), [1, 1, 1], "same")[one[:tried]] for one in place.T])
+        share = np.cumsum(held.mean(axis=1)) / n
+        options += [(found[i] < recall, share[i], i + 1, ranges) for i in range(number)
+                    if found[i] >= recall or (ranges == RANGES[0] and i + 1 == number)]
+    _, share, number, ranges = min(options)
+    return number, ranges, float(share)
+
+
 class Orderings:
     """Shifted Hilbert orderings, each cut into ranges of about equal numbers of
-    vectors by a sample."""
+    vectors by a sample.
+
+    With ``ranges`` there are ``number`` orderings of that many ranges; without, at most
+    ``number``, chosen by ``cheapest``.
+    """
 
-    def __init__(self, sample: np.ndarray, number: int, ranges: int, directions: int = 8, bits: int = 4, seed: int = 1):
+    def __init__(self, sample: np.ndarray, number: int, ranges: int | None = None, k: int = 20, recall: float = 0.95,
+                 directions: int = 8, bits: int = 4, seed: int = 1):
         rng = np.random.default_rng(seed)
         size = sample.shape[1]
         self.bits = bits
@@ -59,11 +106,16 @@ class Orderings:
         for _ in range(number):
             way = np.linalg.qr(rng.normal(size=(size, size)))[0][:, : min(directions, size)]
             shift = rng.random(way.shape[1])
-            steps = np.quantile(sample @ way, np.linspace(0, 1, 257), axis=0) if len(sample) else np.zeros((257, way.shape[1]))
+            steps = np.quantile(sample @ way, np.linspace(0, 1, 257), axis=0)
             self.ways.append([way, shift, steps, None])
-            keys = np.sort(self._keys(sample, self.ways[-1]))
-            at = np.arange(1, ranges) * len(keys) // ranges
-            self.ways[-1][3] = np.unique(keys[at]) if len(keys) else keys
+        keys = np.stack([self._keys(sample, way) for way in self.ways], axis=1)
+        self.share = None
+        if ranges is None:
+            number, ranges, self.share = cheapest(sample, keys, k, recall)
+        self.count = ranges
+        self.ways = self.ways[:number]
+        for way, one in zip(self.ways, keys.T):
+            way[3] = limits(one, ranges)
 
     def _keys(self, vectors: np.ndarray, way: list) -> np.ndarray:
         turned = vectors @ way[0]
@@ -76,7 +128,7 @@ class Orderings:
         return np.stack([np.searchsorted(way[3], self._keys(vectors, way), side="right") for way in self.ways], axis=1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int = 16, ranges: int = 30,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int = 16, ranges: int | None = None,
             id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Rows (query_id, rank, vec_id, score): the ``k`` vectors found nearest to each
     query by inner product, nearest first, equal ones by id.
@@ -84,8 +136,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int =
     Vectors that are null, empty, all zero or hold null or non-finite components
     take no part; all others must have one length.  Equal vectors are searched
     once, so any number of copies costs no more than one; a query never finds its
-    own id.  Other columns are not read.  ``ranges`` sets the share of vectors that
-    an ordering compares with a query, three ranges of the whole.
+    own id.  Other columns are not read.  An ordering compares a query with three of its
+    ``ranges``.  Unless they are given, a sample tells how many ranges and orderings
+    find about 95% of the nearest vectors at the least cost; ``orderings`` is the most.
     """
     spark = vectors.sparkSession
     v = column(vectors, vector_column)
@@ -101,9 +154,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int =
                       .withColumn("rep", F.col("ids")[0]), "distinct-vectors")
     total = distinct.count()
     sample = distinct.select("vector").orderBy(F.xxhash64("rep")).limit(SAMPLE).toPandas()["vector"]
-    order = spark.sparkContext.broadcast(
-        Orderings(np.stack(sample), orderings, ranges) if total else None)
-    parts = max(1, -(-3 * total // ranges // TASK_VECTORS))
+    fitted = Orderings(np.stack(sample), orderings, ranges, k) if total else None
+    order = spark.sparkContext.broadcast(fitted)
+    parts = max(1, -(-3 * total // fitted.count // TASK_VECTORS)) if total else 1
 
     queries = rows.where("query").select("id", "vector").distinct().join(distinct.select("vector", "rep"), "vector")
     asked = stored(queries.select("id", "rep"), "vector-queries")

@@ -45,6 +45,20 @@ def test_recall_with_narrow_ranges(spark):
     assert hits / (150 * 20) >= 0.9
 
 
+def test_clustered_vectors_take_fewer_comparisons_than_a_full_scan(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(100, 32))
+    all_ = centres[rng.integers(0, 100, 4000)] + 0.2 * rng.normal(size=(4000, 32))
+    all_ = (all_ / np.linalg.norm(all_, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    assert hilbert_search.Orderings(all_, 16).share <= 0.5
+    table = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(all_)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in hilbert_search.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    scores = all_ @ all_.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum((i, int(j)) in found for i in range(0, 4000, 20) for j in np.argsort(-scores[i])[:20])
+    assert hits / (200 * 20) >= 0.9
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert hilbert_search.nearest(table, F.lit(True)).collect() == []
