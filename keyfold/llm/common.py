@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from keyfold.session import fresh_dir
 
-# Text that one vectorised step inside a task handles at a time.
-CHUNK_BYTES = 1 << 20
+# Text that one vectorised step inside a task handles at a time.  Its arrays take up to
+# a hundred times as much, which the worker's process keeps.
+CHUNK_BYTES = 1 << 18
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

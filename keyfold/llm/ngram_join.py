@@ -36,7 +36,7 @@ from keyfold.llm.words import mix, shingle_sets
 
 # Shingles in more than one of so many texts count as common.
 COMMON_SHARE = 1000
-# Shingles that one search holds at a time.
+# Shingles that one search holds at a time.  Small blocks are searched together up to a quarter of it.
 BLOCK_SHINGLES = 1_000_000
 # Shingles in a sample, more for low thresholds.
 SAMPLE_SHINGLES = 96
@@ -219,7 +219,7 @@ def _in_blocks(members: DataFrame, payload: DataFrame, sets_of, share: Fraction)
             last, at = keys[-1], 0
             before = np.concatenate([[0], np.cumsum(frame["held"].to_numpy(np.int64))])
             while True:
-                full = begins[(begins >= at) & (held + before[begins] - before[at] >= BLOCK_SHINGLES)]
+                full = begins[(begins >= at) & (held + before[begins] - before[at] >= BLOCK_SHINGLES // 4)]
                 end = full[0] if len(full) else len(frame)
                 waiting.append(frame[at:end])
                 held += before[end] - before[at]

@@ -99,4 +99,5 @@ def byte_pair_ids(path: str) -> WordCodes:
         return array.array("I", model.encode_ordinary(text) if plain else
                            model.encode(text, allowed_special="all")).tobytes()
 
-    return WordCodes(encode)
+    # A worker's process keeps the words, so they take memory beside its later tasks.
+    return WordCodes(encode, limit=100_000)

@@ -16,7 +16,7 @@ _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # the next short texts free the table of a long one
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to 2**bits - 1 of the base and of its inverse."""
     both = []
@@ -39,7 +39,7 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (one more entry than texts), and the words' lengths."""
     joined = b" ".join(texts) + b" "
     raw = np.frombuffer(joined, np.uint8)
-    power, inverse = _powers(max(20, len(raw).bit_length()))
+    power, inverse = _powers(max(19, len(raw).bit_length()))
     space = _SPACE[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
