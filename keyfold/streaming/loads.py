@@ -130,12 +130,13 @@ def tap_students(source: DataFrame, main_dir: str, log_dir: str, checkpoint: str
 
 
 def print_lines(source: DataFrame, rows_dir: str, text_dir: str, checkpoint: str,
-                writers: Optional[int] = None) -> None:
+                writers: Optional[int] = None, writer_bytes: Optional[int] = None) -> None:
     """Write each non-null message value as a text line.
 
     With ``writers`` the lines are written by that many tasks and tagged
     ``N> `` when there is more than one; the rows folder records the
-    subtask of every message.
+    subtask of every message.  With ``writer_bytes`` there are more writers where
+    each would otherwise get more text than that.
     """
     from keyfold.functions.text import utf8_text
 
@@ -143,6 +144,9 @@ def print_lines(source: DataFrame, rows_dir: str, text_dir: str, checkpoint: str
         lines = (batch.where(F.col("value").isNotNull())
                  .select(*MESSAGE_KEY, utf8_text("value").alias("line")))
         n = writers
+        if n is not None and writer_bytes is not None:
+            size = batch.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+            n = max(n, -(-size // writer_bytes))
         if n is not None:
             lines = lines.repartition(n)
         subtask, text = tagged("line", n or 1)

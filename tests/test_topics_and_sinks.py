@@ -32,7 +32,13 @@ def test_printed_topics(spark, tiny):
     assert got2 == want2
     tagged_rows = streams.print_metric_topic_tagged(spark, tiny, writers=3).collect()
     assert {r["subtask"] for r in tagged_rows} <= {1, 2, 3}
-    assert len(tagged_rows) == sum(1 for r in table if r["topic"] == "metric3" and r["value"] is not None)
+    want3 = [r["value"] for r in table if r["topic"] == "metric3" and r["value"] is not None]
+    assert len(tagged_rows) == len(want3)
+    # More text gets more writers, unless their number is given.
+    share = sum(map(len, want3)) // 10
+    many = streams.print_metric_topic_tagged(spark, tiny, writer_bytes=share).collect()
+    assert len(many) == len(want3) and len({r["subtask"] for r in many}) in (10, 11)
+    assert {r["subtask"] for r in streams.print_metric_topic_tagged(spark, tiny).collect()} == {1, 2, 3, 4}
 
 
 def test_published_students_decode_back(spark, tiny):
