@@ -70,7 +70,7 @@ class LanguageModel:
         held = rng.random(len(texts)) < 0.2 if len(texts) >= 50 else np.zeros(len(texts), bool)
         for epoch in range(epochs):
             for i in rng.permutation(np.flatnonzero(~held)):
-                buckets, shares = texts[i]
+                buckets, shares = texts[i][0], texts[i][1].astype(float)
                 mean = shares @ embedding[buckets]
                 error = _softmax(mean @ weights)
                 error[truth[i]] -= 1
@@ -83,7 +83,7 @@ class LanguageModel:
         self.scores = embedding @ weights
         self.scale, self.least = 1.0, 0.0
         if held.any():
-            raw = np.array([shares @ self.scores[buckets] for (buckets, shares), h in zip(texts, held) if h])
+            raw = np.array([shares.astype(float) @ self.scores[buckets] for (buckets, shares), h in zip(texts, held) if h])
             known = truth[held]
             loss = {s: -np.log(_softmax(raw * s)[np.arange(len(raw)), known] + 1e-12).mean()
                     for s in 2.0 ** np.arange(-4, 3)}
@@ -139,7 +139,7 @@ def train(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id",
     # `chosen` has at most `per_language` rows for each language.
     sample = (labelled.join(F.broadcast(chosen), ["id", "lang"]).withColumn("text", F.col("text").cast("binary"))
               .mapInPandas(shares, "id long, n int, lang string, buckets array<int>, shares array<float>")
-              .toPandas().sort_values(["lang", "id", "n"]))
+              .toArrow().to_pandas().sort_values(["lang", "id", "n"]))
     sample = sample[sample["buckets"].str.len() > 0]
     if not len(sample):
         return None
