@@ -39,7 +39,7 @@ class _Staged:
         try:
             for batch in iterator:
                 if writer is None:
-                    fs.create_dir(f"{base}/{self.staged}", recursive=True)
+                    self.prepare(fs, f"{base}/{self.staged}")
                     writer = pq.ParquetWriter(f"{base}/{self.staged}/{name}", batch.schema, filesystem=fs)
                 writer.write_batch(batch)
         finally:
@@ -47,12 +47,16 @@ class _Staged:
                 writer.close()
         return Written(name if writer is not None else None)
 
+    def prepare(self, fs, folder: str) -> None:
+        fs.create_dir(folder, recursive=True)
+
     def publish(self, messages, batch: int) -> None:
         from pyarrow.fs import FileSelector
         fs, base = _filesystem(self.path)
         staged, final = f"{base}/{self.staged}", f"{base}/batch_id={batch}"
         done = {m.file for m in messages if m is not None and m.file}
         if not done:
+            self.discard()
             return
         if fs.get_file_info(final).type.name != "NotFound":
             self.discard()  # committed before a restart
@@ -72,6 +76,11 @@ class BatchWriter(_Staged, DataSourceArrowWriter):
     def __init__(self, path: str, batch: int):
         super().__init__(path)
         self.batch = batch
+        fs, base = _filesystem(path)
+        fs.create_dir(f"{base}/{self.staged}", recursive=True)
+
+    def prepare(self, fs, folder: str) -> None:
+        """Nothing: a task that outlives a failed write must not make its folder again."""
 
     def commit(self, messages) -> None:
         self.publish(messages, self.batch)
