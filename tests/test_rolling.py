@@ -88,6 +88,24 @@ def test_reduce_matches_python_fold(spark, records, bucket_rows):
     assert _reduce(spark, records, bucket_rows) == _python_fold(records)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [rolling.BROADCAST_BYTES, -1])
+def test_running_texts_are_held_once_a_key(spark, monkeypatch, broadcast_bytes):
+    """What is stored grows with the rows, not with the square of a key's rows."""
+    monkeypatch.setattr(rolling, "PART_ROWS", 7)
+    monkeypatch.setattr(rolling, "RUN_ROWS", 3)
+    records = [(i, None if i % 9 == 4 else f"né{i}", f"p{i}", i % 2) for i in range(40)]
+    want = _python_fold(records)
+    reduced = rolling.running_texts(_frame(spark, records), ["key_age"], ORDER, bucket_rows=5,
+                                    broadcast_bytes=broadcast_bytes)
+    for in_order in (False, True):
+        got = reduced.read(in_order).orderBy("offset").collect()
+        assert [(r["key_age"], r["seq"], r["id"], r["name"], r["password"], r["age"]) for r in got] == want
+    assert [r["name"] for r in reduced.rows.orderBy("offset").collect()] == [r[1] for r in records]
+    last = {key: name for key, _, _, name, _, _ in want}
+    texts = {bytes(r["_w_name"]).decode() for r in reduced.texts.collect()}
+    assert texts == set(last.values())
+
+
 SCORES = [(1, 5), (2, 3), (3, 3), (4, 9), (5, 9)]
 
 
