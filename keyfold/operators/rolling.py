rolling_count_by_host: place rows in buckets cheaply, move them once

Symptom: once the points need several buckets, each one costs several times as much CPU and is shuffled up to three times.
Evidence: on a copy with 13.5 million points, Spark's event log shows 612 of 762 CPU seconds in a lambda over 65 split points, run several times for each row in both passes, and 1200 MB of shuffle: rows were dealt by a constant key and bucket, again by bucket, and again for a join with small counts.
Fix: a row's place among the split points is found once, by built-ins that run in generated code; rows are dealt by bucket only; the counts per host and bucket are stored, so that Spark knows they are small and broadcasts them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 679 s, shuffle 0.73 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 638 -> 545 MB; at 6 GB of input CPU 5286 -> 3042 s, shuffle 4.66 -> 3.07 GB, spill 2.06 -> 0.57 GB, read 4.19 -> 4.24 GB, longest task 115 -> 70 s, peak JVM execution memory of a task 1309 -> 973 MB; with hot keys, at 1 GB of input CPU 1186 -> 698 s, shuffle 0.73 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 638 -> 545 MB.

@@ -144,8 +144,10 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     summary = stats.agg(F.sum(held).alias("bytes"), F.sum("_rnb").alias("buckets")).first()
     n_buckets = int(summary["buckets"] or 0)
     side = F.broadcast(stats) if int(summary["bytes"] or 0) <= BROADCAST_BYTES else stats
-    # Position among the split points, with the share of the way to the next one.
-    passed = F.size(F.filter("_rq", lambda point: point < F.col("_rv")))
+    # Position among the split points, with the share of the way to the next one.  Sorting the value
+    # in runs as generated code, and a column of its own runs it once for each row.
+    sorted_in = F.sort_array(F.concat("_rq", F.array("_rv")))
+    passed = F.col("_rs")
     low, high = F.get("_rq", passed - 1), F.get("_rq", passed)
     position = (F.when(passed == 0, 0.0).when(passed > SPLIT_POINTS, float(SPLIT_POINTS))
                 .otherwise(passed - 1 + (F.col("_rv") - low) / (high - low)))
@@ -153,8 +155,9 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     bucket = F.when(F.col("_rnb").isNull() | (F.col("_rnb") <= 1), F.lit(0)).otherwise(
         F.least(F.greatest(raw, F.lit(0)), F.col("_rnb") - 1)).cast("bigint")
     out = (keyed(df).join(side, KEY, "left")
+           .withColumn("_rs", F.coalesce(F.array_position(sorted_in, F.col("_rv")) - 1, F.lit(0)).cast("int"))
            .withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
-           .drop("_rv", "_rq", "_rnb"))
+           .drop("_rv", "_rs", "_rq", "_rnb"))
     return out, n_buckets
 
 
@@ -612,36 +615,33 @@ def running_counts(df: DataFrame, group: Sequence[str], order: Sequence, group_s
     its position among the rows of its ``group``.  Rows are bucketed once
     along the global order; within a bucket both positions come from
     windows over one exchange (the group window partitions by bucket and
-    group, which the bucket partitioning already satisfies).  Per-bucket
-    counts, overall and per group, become exclusive prefixes in two small
-    tables that are checked and joined back.  A hot group is split over the
-    buckets like everything else.
+    group, which the bucket partitioning already satisfies).  Counts per bucket
+    and group are stored, so that Spark knows their size when it joins the
+    prefixes made of them: small ones are broadcast and the rows stay where they are.
+    A hot group is split over the buckets like everything else.
     """
+    from keyfold.session import materialized
     order_cols = _order_cols(order)
     bucketed, _ = assign_buckets(df, [], _ordering_number(df, order[0]), bucket_rows,
                                  stats_input=stats_input, stats_fraction=stats_fraction)
-    g = F.struct(*[F.col(c) for c in group])
-    exchanged = bucketed.withColumn("_rg", g).repartition(KEY, BUCKET)
-    w_all = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
-    w_grp = Window.partitionBy(KEY, BUCKET, "_rg").orderBy(*order_cols)
-    local = exchanged.select("*", F.row_number().over(w_all).alias("_la"),
-                             F.row_number().over(w_grp).alias("_lg"))
-
-    # Rows per (group, bucket), combined where they are read; the overall
+    # All rows have the same key here, and the windows need whole buckets in one task.
+    w_all = Window.partitionBy(BUCKET).orderBy(*order_cols)
+    w_grp = Window.partitionBy(BUCKET, *group).orderBy(*order_cols)
+    local = bucketed.drop(KEY).repartition(BUCKET).select(
+        "*", F.row_number().over(w_all).alias("_la"), F.row_number().over(w_grp).alias("_lg"))
+
+    # Rows per group and bucket, combined where they are read; the overall
     # per-bucket counts are summed from them.
-    grp_totals = bucketed.withColumn("_rg", g).groupBy("_rg", BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.unboundedPreceding
-    grp_prefix = grp_totals.select(
-        F.col("_rg").alias("_gk"), F.col(BUCKET).alias("_gb"),
-        F.coalesce(F.sum("_n").over(Window.partitionBy("_rg").orderBy(BUCKET)
-                                    .rowsBetween(before, -1)), F.lit(0)).alias("_pg"))
-    all_prefix = (grp_totals.groupBy(BUCKET).agg(F.sum("_n").alias("_n"))
-                  .select(F.col(BUCKET).alias("_ab"),
-                          F.coalesce(F.sum("_n").over(Window.orderBy(BUCKET).rowsBetween(before, -1)),
-                                     F.lit(0)).alias("_pa")))
-    # Both prefix tables are joined without hints; adaptive execution
-    # broadcasts them when their measured size is small.
+    totals = materialized(bucketed.groupBy(BUCKET, *group).agg(F.count(F.lit(1)).alias("_n")), "bucket-counts")
+
+    def before(*keys: str) -> Column:
+        w_prev = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(w_prev), F.lit(0))
+    grp_prefix = totals.select(F.col(BUCKET).alias("_gb"), *[F.col(c).alias(f"_g_{c}") for c in group], before(*group).alias("_pg"))
+    all_prefix = (totals.groupBy(BUCKET).agg(F.sum("_n").alias("_n"))
+                  .select(F.col(BUCKET).alias("_ab"), before().alias("_pa")))
+    same_group = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group]
     joined = (local.join(all_prefix, F.col(BUCKET) == F.col("_ab"))
-              .join(grp_prefix, (F.col("_rg") == F.col("_gk")) & (F.col(BUCKET) == F.col("_gb"))))
+              .join(grp_prefix, [F.col(BUCKET) == F.col("_gb"), *same_group]))
     return joined.select(*df.columns, (F.col("_pg") + F.col("_lg")).cast("bigint").alias(group_seq),
                          (F.col("_pa") + F.col("_la")).cast("bigint").alias(all_seq))

@@ -197,3 +197,25 @@ def test_buckets_stay_even_when_some_rows_lie_decades_away(spark):
     bucketed, planned = assign_buckets(rows, ["k"], F.col("at"), bucket_rows=500)
     sizes = [r["count"] for r in bucketed.groupBy(BUCKET).count().collect()]
     assert planned == 20 and sum(sizes) == 10_000 and max(sizes) <= 1000
+
+
+def test_running_counts_with_null_groups_and_times_over_many_buckets(spark):
+    times = [None, None, 3, 3, 3, 4, 9, 9, 12, 40, 41, 41, 41, 900, -5]
+    rows = [(None if i % 4 == 0 else f"h{i % 3}", t, i) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "host string, at bigint, offset bigint")
+    seen, want = {}, []
+    for place, (host, at, offset) in enumerate(sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2])), 1):
+        seen[host] = seen.get(host, 0) + 1
+        want.append((offset, seen[host], place))
+    for bucket_rows in (1, 4, 100):
+        out = rolling.running_counts(df, ["host"], ["at", "offset"], "n", "place", bucket_rows=bucket_rows)
+        assert sorted(map(tuple, out.select("offset", "n", "place").collect())) == sorted(want)
+    assert rolling.running_counts(df.limit(0), ["host"], ["at", "offset"], "n", "place").count() == 0
+
+
+def test_running_counts_move_each_row_once(spark):
+    df = spark.range(1000).select(F.col("id").alias("at"), (F.col("id") % 7).cast("string").alias("host"))
+    out = rolling.running_counts(df, ["host"], ["at"], "n", "place", bucket_rows=100)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Sort-merge joins would move the rows again, and lambda functions run outside generated code.
+    assert plan.count("REPARTITION_BY_COL") == 1 and "SortMergeJoin" not in plan and "lambda" not in plan
