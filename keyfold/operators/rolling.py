metric_running_max_by_host: sketch only keys that are split

Symptom: running aggregates over many keys spill to disk before they start on the rows.
Evidence: to plan buckets, each task kept a quantile sketch for every key; from 128 keys on Spark sorts the task's rows instead. On a copy with 25 million measurements in 64,000 keys, its event log shows all spill there: 3356 MB in memory, 169 MB on disk.
Fix: rows are counted per key first, and only keys that need several buckets get a sketch. Buckets and results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1364 -> 1097 s, shuffle 3.55 -> 3.14 GB, spill 0.51 -> 0.00 GB, read 1.40 -> 1.36 GB, longest task 52 -> 51 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6940 -> 5064 s, shuffle 37.86 -> 18.76 GB, spill 2.76 -> 0.80 GB, read 8.43 -> 8.21 GB, longest task 82 -> 83 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 1314 -> 1058 s, shuffle 3.55 -> 3.14 GB, spill 0.51 -> 0.00 GB, read 1.40 -> 1.36 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,9 +8,9 @@ sort and scan it alone.
 
 ``running`` splits each key into *buckets* of consecutive rows instead:
 
-1. A small per-key aggregate (count and quantiles of the first order column)
-   decides how many buckets a key needs (``ceil(rows / bucket_rows)``) and where
-   they end, so the bucket id is a monotone function of that column.  Small keys get one bucket; a hot key is split.
+1. Small per-key aggregates (a count, and for keys of several buckets quantiles of the
+   first order column) decide how many buckets a key needs (``ceil(rows / bucket_rows)``)
+   and where they end, so the bucket id is a monotone function of that column.  Small keys get one bucket; a hot key is split.
 2. A window over ``(key, bucket)`` computes the bucket-local running values.
    This is the only full-data shuffle.
 3. Per-bucket totals (a second read of the input, combined before its small
@@ -20,7 +20,7 @@ sort and scan it alone.
    ``greatest``).  Adaptive execution broadcasts the prefix table when its
    measured size is small, and shuffles it otherwise.
 
-The input is read three times, so callers store costly inputs first
+The input is read three times, and once more if a key is split, so callers store costly inputs first
 (``session.materialized``).
 
 Any aggregate that combines associatively works: counts, sums, minima,
@@ -115,10 +115,11 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     """Add the key struct ``_rk`` and an order-preserving bucket id ``_rb``.
 
     Returns the frame and the number of buckets the statistics plan for.
-    The per-key statistics are checkpointed and their bytes measured, so the
-    decision to broadcast them rests on their actual size.  Buckets end at
-    quantiles of the order value, so bursts and outliers in time leave them
-    even.
+    Rows are counted per key; the few keys with more than ``bucket_rows`` are
+    split.  Their buckets end at quantiles of the order value, so bursts and
+    outliers in time leave them even.  The counts are checkpointed and the
+    bytes of split keys measured, so the decision to broadcast those rests on
+    their actual size.
 
     The statistics only steer the balance, never the result: any bucket id
     that does not decrease along the order gives the same output.  So they
@@ -133,17 +134,24 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
 
     source = keyed(stats_input if stats_input is not None else df)
     rows = F.count(F.lit(1)) / F.lit(float(stats_fraction))
-    stats = (source.groupBy(KEY)
-             .agg(rows.alias("_rn"), F.percentile_approx("_rv", [i / SPLIT_POINTS for i in range(SPLIT_POINTS + 1)], 10_000).alias("_rq"))
-             .withColumn("_rnb", F.greatest(F.lit(1), F.ceil(F.col("_rn") / F.lit(bucket_rows))).cast("bigint"))
-             .select(KEY, F.when(F.col("_rnb") > 1, F.col("_rq")).alias("_rq"), "_rnb"))
     from keyfold.session import work_dir
     work_dir(df.sparkSession)
-    stats = stats.checkpoint(eager=True)
-    held = F.octet_length(F.col(KEY).cast("string")) + F.coalesce(F.size("_rq"), F.lit(0)) * 8 + 64
-    summary = stats.agg(F.sum(held).alias("bytes"), F.sum("_rnb").alias("buckets")).first()
+    counts = (source.groupBy(KEY)
+              .agg(F.greatest(F.lit(1), F.ceil(rows / F.lit(bucket_rows))).cast("bigint").alias("_rnb")).checkpoint(eager=True))
+    split = F.col("_rnb") > 1
+    held = F.octet_length(F.col(KEY).cast("string")) + SPLIT_POINTS * 8 + 64
+    summary = counts.agg(F.sum(F.when(split, held)).alias("bytes"), F.sum("_rnb").alias("buckets")).first()
     n_buckets = int(summary["buckets"] or 0)
-    side = F.broadcast(stats) if int(summary["bytes"] or 0) <= BROADCAST_BYTES else stats
+
+    def joinable(per_key: DataFrame) -> DataFrame:
+        return F.broadcast(per_key) if int(summary["bytes"] or 0) <= BROADCAST_BYTES else per_key
+    # Tasks hold few quantile sketches at a time and sort their rows for more, so only keys that are split get one.
+    stats = counts.where(split).withColumn("_rq", F.lit(None).cast("array<double>"))
+    if summary["bytes"]:
+        points = F.percentile_approx("_rv", [i / SPLIT_POINTS for i in range(SPLIT_POINTS + 1)], 10_000)
+        stats = (source.select(KEY, "_rv").join(joinable(counts.where(split)), KEY)
+                 .groupBy(KEY).agg(points.alias("_rq"), F.first("_rnb").alias("_rnb")).checkpoint(eager=True))
+    side = joinable(stats)
     # Position among the split points, with the share of the way to the next one.  Sorting the value
     # in runs as generated code, and a column of its own runs it once for each row.
     sorted_in = F.sort_array(F.concat("_rq", F.array("_rv")))

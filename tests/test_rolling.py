@@ -219,3 +219,23 @@ def test_running_counts_move_each_row_once(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     # Sort-merge joins would move the rows again, and lambda functions run outside generated code.
     assert plan.count("REPARTITION_BY_COL") == 1 and "SortMergeJoin" not in plan and "lambda" not in plan
+
+
+def test_only_split_keys_get_split_points(spark, monkeypatch):
+    df = spark.range(1200).select(F.when(F.col("id") >= 200, F.col("id") % 2 - 1).otherwise(F.col("id")).alias("k"), "id")
+    plain, stored = type(df).checkpoint, []
+
+    def checkpoint(self, *how, **options):
+        stored.append(self)
+        return plain(self, *how, **options)
+    monkeypatch.setattr(type(df), "checkpoint", checkpoint)
+    bucketed, planned = rolling.assign_buckets(df, ["k"], F.col("id"), bucket_rows=100)
+    # Half of the last 1000 rows have the key -1 and half the key 0, which has one row more.
+    assert planned == 199 + 5 + 6 and bucketed.select("k", rolling.BUCKET).distinct().count() == planned
+    sketched = ["percentile_approx" in frame._jdf.queryExecution().analyzed().toString() for frame in stored]
+    assert [(frame.count(), s) for frame, s in zip(stored, sketched)] == [(201, False), (2, True)]
+
+    stored.clear()
+    bucketed, planned = rolling.assign_buckets(df, ["k"], F.col("id"), bucket_rows=1000)
+    assert planned == 201 and bucketed.where(F.col(rolling.BUCKET) == 0).count() == 1200
+    assert [frame.count() for frame in stored] == [201]
